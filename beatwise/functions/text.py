@@ -35,7 +35,7 @@ def clean_category(c: Column | str) -> Column:
 
 def clean_number(c: Column | str, data_type: str) -> Column:
     """Text or number to ``data_type``; unparseable text becomes NULL, NaN becomes NULL."""
-    v = F.try_cast(clean_text(c), data_type) if isinstance(c, str) else _as_column(c)
+    v = clean_text(c).try_cast(data_type) if isinstance(c, str) else _as_column(c)
     if data_type in ("double", "float"):
         return F.when(~F.isnan(v), v)
     return v
@@ -45,7 +45,7 @@ def clean_typed(c: Column | str, data_type: str, source_type: str) -> Column:
     """Clean a numeric column that may arrive as text or already typed."""
     col = _as_column(c)
     if source_type == "string":
-        v = F.try_cast(clean_text(col), data_type)
+        v = clean_text(col).try_cast(data_type)
     else:
         v = col.cast(data_type)
     if data_type in ("double", "float"):

@@ -7,6 +7,8 @@ scans, feed lines) and yields the same 27-column schema.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -103,7 +105,7 @@ def _kept_column(name: str, source_type: str) -> Column:
     return clean_text(F.col(name))
 
 
-def clean_incidents(raw: DataFrame) -> DataFrame:
+def clean_incidents(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Raw victim rows (typed or text) to the 27-column clean table, one row per input row.
 
     Names are lower-cased and the 20 kept columns selected in order; text is
@@ -111,13 +113,16 @@ def clean_incidents(raw: DataFrame) -> DataFrame:
     lower-cased; dates are month/day/year; times become seconds since
     midnight; the murder flag accepts R's logical spellings; NaN coordinates
     become NULL.  Calendar columns derive from the clean date and time.
+    Columns named in ``carry`` (lower case) are passed through first.
     """
     df = lowercase_names(raw)
+    carry = list(carry)
     types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     missing = [c for c in KEPT_COLUMNS if c not in types]
     if missing:
         raise ValueError(f"raw table lacks columns {missing}")
     kept = df.select(
+        *carry,
         *[
             _kept_column(c, types[c]).cast(CLEAN_SCHEMA[c].dataType).alias(c)
             for c in KEPT_COLUMNS
@@ -125,6 +130,7 @@ def clean_incidents(raw: DataFrame) -> DataFrame:
     )
     calendar = calendar_columns(F.col("occur_date"), F.col("occur_time"))
     return kept.select(
+        *carry,
         *KEPT_COLUMNS,
         *[calendar[c].cast(CLEAN_SCHEMA[c].dataType).alias(c) for c in CALENDAR_COLUMNS],
     )

@@ -64,29 +64,35 @@ def latest_version(spark: SparkSession, root: str) -> int | None:
     return versions[-1] if versions else None
 
 
-def read_snapshot(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
-    """The committed snapshot ``version`` (default: latest) of the table at ``root``."""
+def read_snapshot(
+    spark: SparkSession, root: str, version: int | None = None, part: str = "data"
+) -> DataFrame | None:
+    """Table ``part`` of the committed snapshot ``version`` (default: latest) at ``root``."""
     if version is None:
         version = latest_version(spark, root)
     if version is None:
         return None
-    return spark.read.parquet(f"{root}/v{version}")
+    return spark.read.parquet(f"{root}/v{version}/{part}")
 
 
-def write_snapshot(df: DataFrame, root: str, version: int) -> DataFrame:
-    """Write ``df`` as snapshot ``version`` of the table at ``root`` and commit it.
+def write_snapshot(
+    df: DataFrame, root: str, version: int, extras: dict[str, DataFrame] | None = None
+) -> DataFrame:
+    """Write ``df`` (and any ``extras`` tables) as snapshot ``version`` at ``root`` and commit it.
 
-    Data goes to ``root/v<version>`` first (overwrite, so a retried attempt
-    replaces a half-written one); the commit marker is written last, so
-    readers only ever see complete snapshots.  Returns the committed table.
+    Data goes to ``root/v<version>/data`` (and ``root/v<version>/<name>``)
+    first, in overwrite mode so a retried attempt replaces a half-written
+    one; the commit marker is written last, so readers only ever see
+    complete snapshots and their extras together.  Returns the committed data.
     """
     spark = df.sparkSession
-    data_path = f"{root}/v{version}"
-    df.write.mode("overwrite").parquet(data_path)
+    df.write.mode("overwrite").parquet(f"{root}/v{version}/data")
+    for name, extra in (extras or {}).items():
+        extra.write.mode("overwrite").parquet(f"{root}/v{version}/{name}")
     spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode(
         "overwrite"
     ).parquet(f"{root}/_commits/v{version}")
-    return spark.read.parquet(data_path)
+    return spark.read.parquet(f"{root}/v{version}/data")
 
 
 def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
