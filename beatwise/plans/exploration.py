@@ -26,6 +26,7 @@ from beatwise.operators.panel import (
 )
 from beatwise.operators.quantiles import approx_percentile_table, percentile_table
 from beatwise.plans.inputs import clean_victims, counted_victims, registry
+from beatwise.sources.store import materialize
 
 BASELINE_YEARS = (2019, 2021)
 RECENT_YEARS = (2022, 2024)
@@ -149,6 +150,11 @@ def monthly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_panel(spark, data_dir)
 
 
+def shared_change_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change panel checkpointed, for jobs that read it several times."""
+    return materialize(change_panel(spark, data_dir))
+
+
 def change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact 50/75/80/90/95/99th percentiles of month-to-month change (zeros and falls included)."""
     return percentile_table(
@@ -171,7 +177,7 @@ def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def change_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of month-to-month change, unit bins centred on whole numbers, closed on the right."""
-    changes = change_panel(spark, data_dir).where(F.col("monthly_change").isNotNull())
+    changes = shared_change_panel(spark, data_dir).where(F.col("monthly_change").isNotNull())
     binned = changes.select(F.ceil(F.col("monthly_change") - 0.5).cast("long").alias("bin"))
     counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
     lo = counts.agg(F.min("bin")).scalar()
@@ -218,7 +224,7 @@ def exploration_threshold(panel: DataFrame) -> DataFrame:
 
 def increase_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and percent of precinct-months whose change reaches the 80th percentile of all changes."""
-    rows = change_panel(spark, data_dir).where(F.col("monthly_change").isNotNull())
+    rows = shared_change_panel(spark, data_dir).where(F.col("monthly_change").isNotNull())
     threshold = rows.agg(F.percentile(F.col("monthly_change"), INCREASE_QUANTILE)).scalar()
     flagged = rows.select(
         (rounded(F.col("monthly_change")) >= rounded(threshold)).alias("meaningful_increase")

@@ -21,7 +21,7 @@ from beatwise.operators.panel import (
     observed_month_panel,
 )
 from beatwise.plans.inputs import counted_victims
-from beatwise.sources.store import job_folder
+from beatwise.sources.store import job_folder, materialize
 
 SERIES_KEYS = ["precinct", "boro"]
 PANEL_COLUMNS = [
@@ -62,8 +62,13 @@ def feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def labelled_sets(spark: SparkSession, data_dir: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Labelled training and test rows of the feature panel."""
-    return increase_model.split_and_label(feature_panel(spark, data_dir), strict=strict)
+    """Labelled training and test rows of the feature panel.
+
+    The panel (one row per series and month) is checkpointed once, so the
+    cutoff, the threshold and both sets read it instead of rescanning events.
+    """
+    panel = materialize(feature_panel(spark, data_dir))
+    return increase_model.split_and_label(panel, strict=strict)
 
 
 def model_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +119,7 @@ def feature_scaling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     anywhere in the feature panel, plus ``unknown``; their statistics follow
     from the level counts, so no indicator column is ever materialised.
     """
-    panel = feature_panel(spark, data_dir)
+    panel = materialize(feature_panel(spark, data_dir))
     train, _ = increase_model.split_and_label(panel)
     train = increase_model.with_nominal_text(train)
     n = train.agg(F.count(F.lit(1))).scalar()
@@ -161,12 +166,6 @@ def feature_scaling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return numeric.unionByName(indicators)
 
 
-def _fit_and_score(spark: SparkSession, data_dir: str, model_path: str | None = None):
-    train, test = labelled_sets(spark, data_dir)
-    fitted = increase_model.fit_increase_model(train, model_path)
-    return fitted, increase_model.score(fitted, test)
-
-
 PREDICTION_COLUMNS = [
     "precinct",
     "boro",
@@ -178,6 +177,12 @@ PREDICTION_COLUMNS = [
 ]
 
 
+def _fit_and_score(spark: SparkSession, data_dir: str, model_path: str | None = None):
+    train, test = labelled_sets(spark, data_dir)
+    fitted = increase_model.fit_increase_model(train, model_path)
+    return fitted, materialize(increase_model.score(fitted, test).select(*PREDICTION_COLUMNS))
+
+
 def predict_increases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic increase model on training months and score every test month.
 
@@ -226,7 +231,7 @@ def heuristic_scores(test: DataFrame) -> DataFrame:
 def heuristic_score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts and metrics of the fixed trend score on the model test months."""
     _, test = labelled_sets(spark, data_dir)
-    scored = heuristic_scores(test)
+    scored = materialize(heuristic_scores(test))
     return evaluation.metric_table(
         scored, "meaningful_increase", "pred_class", "score", with_counts=True
     )
@@ -235,7 +240,7 @@ def heuristic_score_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def heuristic_score_roc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC curve of the fixed trend score on the model test months."""
     _, test = labelled_sets(spark, data_dir)
-    return evaluation.roc_curve(heuristic_scores(test), "meaningful_increase", "score")
+    return evaluation.roc_curve(materialize(heuristic_scores(test)), "meaningful_increase", "score")
 
 
 def approx_heuristic_auc(spark: SparkSession, data_dir: str) -> DataFrame:

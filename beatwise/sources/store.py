@@ -43,6 +43,18 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     sc.setCheckpointDir(checkpoint_root(spark))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the shared checkpoint folder and return it with its lineage cut.
+
+    Used for small intermediate tables (per-entity panels, scored test rows)
+    that several later steps and scalar subqueries read, so the event-level
+    scan behind them runs once, and a lost executor recovers from the
+    checkpoint rather than from the source.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _committed_versions(spark: SparkSession, root: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -127,6 +139,7 @@ __all__ = [
     "ensure_checkpoint_dir",
     "job_folder",
     "latest_version",
+    "materialize",
     "path_exists",
     "read_snapshot",
     "write_snapshot",
