@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from beatwise.functions.dates import weekday_name
 from beatwise.operators.panel import monthly_counts, yearly_counts
-from beatwise.plans.inputs import clean_victims, counted_victims
+from beatwise.plans.inputs import clean_victims, counted_victims, with_clean
 
 
 def _frequency(df: DataFrame, col: str) -> DataFrame:
@@ -209,3 +209,113 @@ def approx_distinct_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("year").cast("int"),
         F.col("distinct_incidents").cast("long"),
     )
+
+
+# Reference SQL (DuckDB) stating what each job returns, used by the tests.
+VICTIMS_PER_BOROUGH_SQL = with_clean("SELECT boro, count(*) AS n FROM clean_incidents GROUP BY boro")
+VICTIMS_PER_YEAR_SQL = with_clean("SELECT year, count(*) AS n FROM clean_incidents GROUP BY year")
+VICTIMS_PER_PRECINCT_SQL = with_clean("SELECT precinct, count(*) AS n FROM clean_incidents GROUP BY precinct")
+PRECINCT_MONTH_COUNTS_SQL = with_clean(
+    """
+    SELECT precinct, year, month_number, make_date(year, month_number, 1) AS month_date,
+           count(*) AS shootings
+    FROM counted GROUP BY precinct, year, month_number
+    """
+)
+PRECINCT_YEAR_COUNTS_SQL = with_clean(
+    "SELECT precinct, year, count(*) AS shootings FROM counted GROUP BY precinct, year"
+)
+SUSPECT_GROUPS_SQL = with_clean(
+    """
+    SELECT perp_age_group, perp_sex, count(DISTINCT incident_key) AS incidents, count(*) AS rows
+    FROM clean_incidents GROUP BY perp_age_group, perp_sex
+    """
+)
+VICTIM_GROUPS_SQL = with_clean(
+    """
+    SELECT vic_age_group, vic_sex, count(*) AS victims,
+           count(*) FILTER (WHERE statistical_murder_flag) AS fatal,
+           count(*) / (SELECT count(*) FROM clean_incidents) AS share
+    FROM clean_incidents GROUP BY vic_age_group, vic_sex
+    """
+)
+PLACE_TYPES_SQL = with_clean(
+    """
+    SELECT location_desc, count(*) AS n, count(*) FILTER (WHERE statistical_murder_flag) AS fatal,
+           count(*) / (SELECT count(*) FROM clean_incidents WHERE location_desc IS NOT NULL) AS share
+    FROM clean_incidents WHERE location_desc IS NOT NULL GROUP BY location_desc
+    """
+)
+WEEKDAY_HOUR_GRID_SQL = with_clean(
+    """
+    , cells AS (SELECT w.range AS weekday_number, h.range AS hour FROM range(1, 8) w, range(0, 24) h),
+    observed AS (
+      SELECT isodow(occur_date) AS weekday_number, hour, count(*) AS n
+      FROM clean_incidents WHERE occur_date IS NOT NULL AND occur_time IS NOT NULL GROUP BY ALL
+    )
+    SELECT dayname(DATE '2024-01-01' + CAST(c.weekday_number - 1 AS INT)) AS day_of_week,
+           CAST(c.weekday_number AS INT) AS weekday_number, CAST(c.hour AS INT) AS hour,
+           coalesce(o.n, 0) AS n
+    FROM cells c LEFT JOIN observed o ON o.weekday_number = c.weekday_number AND o.hour = c.hour
+    """
+)
+PRECINCT_YEAR_FATALITY_SQL = with_clean(
+    """
+    SELECT precinct, year, count(*) AS victims,
+           count(*) FILTER (WHERE statistical_murder_flag) AS fatal,
+           count(*) FILTER (WHERE statistical_murder_flag IS NULL) AS unknown_flag,
+           count(*) FILTER (WHERE statistical_murder_flag) / count(*) AS fatal_share
+    FROM counted GROUP BY precinct, year
+    """
+)
+MONTH_SEASONALITY_SQL = with_clean(
+    """
+    , dated AS (SELECT * FROM clean_incidents WHERE occur_date IS NOT NULL),
+    months AS (SELECT range AS month_number FROM range(1, 13)),
+    totals AS (SELECT month_number, count(*) AS total FROM dated GROUP BY month_number)
+    SELECT CAST(m.month_number AS INT) AS month_number,
+           monthname(make_date(2000, CAST(m.month_number AS INT), 1)) AS month,
+           coalesce(t.total, 0) AS total,
+           coalesce(t.total, 0) / (SELECT max(year) - min(year) + 1 FROM dated) AS average_per_year,
+           coalesce(t.total, 0) / (SELECT count(*) FROM dated) AS share
+    FROM months m LEFT JOIN totals t ON t.month_number = m.month_number
+    """
+)
+PRECINCT_YEAR_SHARE_SQL = with_clean(
+    """
+    , c AS (SELECT precinct, year, count(*) AS shootings FROM counted GROUP BY precinct, year)
+    SELECT precinct, year, shootings, sum(shootings) OVER (PARTITION BY year) AS city_total,
+           shootings / sum(shootings) OVER (PARTITION BY year) AS share
+    FROM c
+    """
+)
+PRECINCT_YEAR_INCIDENTS_SQL = with_clean(
+    """
+    , per_incident AS (
+      SELECT precinct, year, incident_key, count(*) AS r FROM counted GROUP BY precinct, year, incident_key
+    )
+    SELECT precinct, year, sum(r) AS victims, count(*) AS incidents,
+           count(*) FILTER (WHERE r >= 2) AS multi_victim_incidents, max(r) AS max_victims
+    FROM per_incident GROUP BY precinct, year
+    """
+)
+PRECINCT_LOCATIONS_SQL = with_clean(
+    """
+    SELECT precinct, count(*) AS rows,
+           count(*) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS located,
+           avg(latitude) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS mean_latitude,
+           avg(longitude) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS mean_longitude,
+           min(latitude) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS min_latitude,
+           max(latitude) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS max_latitude,
+           min(longitude) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS min_longitude,
+           max(longitude) FILTER (WHERE latitude IS NOT NULL AND longitude IS NOT NULL) AS max_longitude
+    FROM clean_incidents WHERE precinct IS NOT NULL GROUP BY precinct
+    """
+)
+TOP_PRECINCTS_PER_YEAR_SQL = with_clean(
+    """
+    , c AS (SELECT precinct, year, count(*) AS shootings FROM counted GROUP BY precinct, year),
+    r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY shootings DESC, precinct) AS rank FROM c)
+    SELECT year, CAST(rank AS INT) AS rank, precinct, shootings FROM r WHERE rank <= 10
+    """
+)
