@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from beatwise.operators import quality
 from beatwise.operators.cleaning import CLEAN_COLUMNS, check_clean_schema
-from beatwise.plans.inputs import clean_victims, raw_victims, registry
+from beatwise.plans.inputs import clean_victims, raw_victims, registry, with_clean
 from beatwise.sources.store import job_folder, write_snapshot
 from beatwise.sources.tables import table_profile as profile_columns
 
@@ -270,3 +270,126 @@ def victims_per_incident(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_key.groupBy("victims").agg(F.count(F.lit(1)).alias("incidents")).withColumn(
         "rows", F.col("victims") * F.col("incidents")
     )
+
+
+# Reference SQL (DuckDB) stating what each job returns, used by the tests.
+MISSING_PER_COLUMN_SQL = with_clean(
+    ", m AS (SELECT "
+    + ", ".join(f"count(*) FILTER (WHERE {c} IS NULL) AS {c}" for c in CLEAN_COLUMNS)
+    + " FROM clean_incidents)\n"
+    + "SELECT column_name, missing FROM (UNPIVOT m ON COLUMNS(*) INTO NAME column_name VALUE missing)"
+)
+DISTINCT_PER_COLUMN_SQL = with_clean(
+    ", d AS (SELECT "
+    + ", ".join(
+        f"{{'distinct_values': count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END), "
+        f"'distinct_non_null': count(DISTINCT {c})}} AS {c}"
+        for c in CLEAN_COLUMNS
+    )
+    + " FROM clean_incidents)\n"
+    + "SELECT column_name, v.distinct_values AS distinct_values, v.distinct_non_null AS distinct_non_null "
+    + "FROM (UNPIVOT d ON COLUMNS(*) INTO NAME column_name VALUE v)"
+)
+REPEATED_KEYS_SQL = with_clean(
+    "SELECT incident_key, count(*) AS n FROM clean_incidents GROUP BY incident_key HAVING count(*) > 1"
+)
+COPIED_ROWS_SQL = with_clean(
+    ", g AS (SELECT *, count(*) OVER (PARTITION BY "
+    + ", ".join(CLEAN_COLUMNS)
+    + ") AS copies FROM clean_incidents)\n"
+    + "SELECT "
+    + ", ".join(DUPLICATE_OUTPUT)
+    + " FROM g WHERE copies > 1"
+)
+SURPLUS_COPIES_SQL = with_clean(
+    "SELECT (SELECT count(*) FROM clean_incidents)"
+    " - (SELECT count(*) FROM (SELECT DISTINCT * FROM clean_incidents)) AS surplus_rows"
+)
+DATE_SUMMARY_SQL = with_clean(
+    """
+    , days AS (SELECT occur_date, occur_date - DATE '1970-01-01' AS day FROM clean_incidents)
+    SELECT min(occur_date) AS min,
+           DATE '1970-01-01' + CAST(floor(quantile_cont(day, 0.25)) AS INT) AS q1,
+           DATE '1970-01-01' + CAST(floor(quantile_cont(day, 0.5)) AS INT) AS median,
+           DATE '1970-01-01' + CAST(floor(avg(day)) AS INT) AS mean,
+           DATE '1970-01-01' + CAST(floor(quantile_cont(day, 0.75)) AS INT) AS q3,
+           max(occur_date) AS max,
+           count(*) FILTER (WHERE occur_date IS NULL) AS missing
+    FROM days
+    """
+)
+QUALITY_SUMMARY_SQL = with_clean(
+    """
+    SELECT count(*) AS records, count(DISTINCT incident_key) AS distinct_incident_keys,
+           min(occur_date) AS first_date, max(occur_date) AS last_date,
+           count(*) FILTER (WHERE statistical_murder_flag) AS fatal_records,
+           count(*) FILTER (WHERE occur_date IS NULL) AS missing_date,
+           count(*) FILTER (WHERE occur_time IS NULL) AS missing_time,
+           count(*) FILTER (WHERE boro IS NULL) AS missing_boro,
+           count(*) FILTER (WHERE precinct IS NULL) AS missing_precinct,
+           count(*) FILTER (WHERE latitude IS NULL) AS missing_latitude,
+           count(*) FILTER (WHERE longitude IS NULL) AS missing_longitude,
+           count(*) FILTER (WHERE latitude IS NULL OR longitude IS NULL) AS missing_either_coordinate,
+           count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM clean_incidents)) AS surplus_duplicates,
+           count(DISTINCT precinct) AS distinct_precincts, count(DISTINCT boro) AS distinct_boroughs,
+           min(latitude) AS min_latitude, max(latitude) AS max_latitude,
+           min(longitude) AS min_longitude, max(longitude) AS max_longitude
+    FROM clean_incidents
+    """
+)
+_ORDER_SQL = ", ".join(f"{c} ASC NULLS LAST" for c in CLEAN_ORDER)
+FIRST_ROWS_SQL = with_clean(
+    f", r AS (SELECT *, row_number() OVER (ORDER BY {_ORDER_SQL}) AS position FROM clean_incidents)\n"
+    "SELECT CAST(position AS INT) AS position, incident_key, occur_date, occur_time, boro, precinct,"
+    " statistical_murder_flag, vic_age_group, vic_sex, vic_race FROM r WHERE position <= 6"
+)
+SORTED_ROWS_SQL = with_clean(
+    f", r AS (SELECT *, row_number() OVER (ORDER BY {_ORDER_SQL}) AS position FROM clean_incidents)\n"
+    "SELECT position, incident_key, occur_date, occur_time, boro, precinct,"
+    " statistical_murder_flag, year, hour FROM r"
+)
+REGISTRY_ISSUES_SQL = with_clean(
+    """
+    , rows AS (
+      SELECT c.precinct, c.boro, c.occur_date, r.precinct IS NOT NULL AS known,
+             lower(r.boro) AS registry_boro, r.opened_on, r.closed_on
+      FROM clean_incidents c LEFT JOIN precinct_registry r ON r.precinct = c.precinct
+      WHERE c.precinct IS NOT NULL
+    ),
+    issues AS (
+      SELECT precinct, boro, 'unknown_precinct' AS issue FROM rows WHERE NOT known
+      UNION ALL
+      SELECT precinct, boro, 'boro_mismatch' FROM rows
+        WHERE known AND boro IS NOT NULL AND boro <> registry_boro
+      UNION ALL
+      SELECT precinct, boro, 'out_of_service' FROM rows
+        WHERE known AND occur_date IS NOT NULL
+          AND (occur_date < opened_on OR (closed_on IS NOT NULL AND occur_date > closed_on))
+    )
+    SELECT precinct, boro, issue, count(*) AS n FROM issues GROUP BY precinct, boro, issue
+    """
+)
+MIXED_BOROUGH_PRECINCTS_SQL = with_clean(
+    """
+    , pairs AS (
+      SELECT precinct, boro, count(*) AS n FROM clean_incidents
+      WHERE precinct IS NOT NULL AND boro IS NOT NULL GROUP BY precinct, boro
+    ),
+    mixed AS (SELECT precinct, sum(n) AS total FROM pairs GROUP BY precinct HAVING count(*) >= 2)
+    SELECT p.precinct, p.boro, p.n, p.n / m.total AS share FROM pairs p JOIN mixed m USING (precinct)
+    """
+)
+INCIDENT_SUMMARY_SQL = with_clean(
+    """
+    SELECT incident_key, count(*) AS victims, count(*) FILTER (WHERE statistical_murder_flag) AS fatal_victims,
+           min(occur_date) AS first_date, max(occur_date) AS last_date,
+           count(DISTINCT precinct) AS precincts, count(DISTINCT boro) AS boroughs
+    FROM clean_incidents GROUP BY incident_key
+    """
+)
+VICTIM_COUNT_DISTRIBUTION_SQL = with_clean(
+    """
+    , k AS (SELECT incident_key, count(*) AS victims FROM clean_incidents GROUP BY incident_key)
+    SELECT victims, count(*) AS incidents, victims * count(*) AS rows FROM k GROUP BY victims
+    """
+)

@@ -25,7 +25,7 @@ from beatwise.operators.panel import (
     zero_fill,
 )
 from beatwise.operators.quantiles import approx_percentile_table, percentile_table
-from beatwise.plans.inputs import clean_victims, counted_victims, registry
+from beatwise.plans.inputs import clean_victims, counted_victims, registry, with_clean
 from beatwise.sources.store import materialize
 
 BASELINE_YEARS = (2019, 2021)
@@ -281,3 +281,227 @@ def precinct_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("shootings") - prev).cast("long").alias("change"),
         F.when(prev != 0, (F.col("shootings") - prev) * 100.0 / prev).alias("percent_change"),
     )
+
+
+# Reference SQL (DuckDB) stating what each job returns, used by the tests.
+BASELINE_AVERAGE_SQL = with_clean(
+    """
+    , yearly AS (
+      SELECT precinct, year, count(*) AS n FROM counted WHERE year BETWEEN 2019 AND 2021 GROUP BY precinct, year
+    )
+    SELECT precinct, CAST(count(*) AS INT) AS years_with_records, avg(n) AS average_per_year
+    FROM yearly GROUP BY precinct
+    """
+)
+HOTSPOT_RANKING_SQL = with_clean(
+    """
+    , yearly AS (SELECT precinct, year, count(*) AS n FROM counted GROUP BY precinct, year),
+    base AS (SELECT precinct, avg(n) AS historical_avg FROM yearly WHERE year BETWEEN 2019 AND 2021 GROUP BY precinct),
+    recent AS (SELECT precinct, avg(n) AS recent_avg FROM yearly WHERE year BETWEEN 2022 AND 2024 GROUP BY precinct),
+    cand AS (
+      SELECT precinct, historical_avg, recent_avg, recent_avg - historical_avg AS shooting_change,
+             (recent_avg - historical_avg) * 100 / historical_avg AS percent_change
+      FROM base JOIN recent USING (precinct) WHERE historical_avg >= 10
+    ),
+    ranked AS (SELECT *, row_number() OVER (ORDER BY percent_change DESC, precinct) AS rank FROM cand)
+    SELECT precinct, historical_avg, recent_avg, shooting_change, percent_change, CAST(rank AS INT) AS rank,
+           CAST(CAST(round_even(percent_change, 0) AS BIGINT) AS VARCHAR) || '%' AS label
+    FROM ranked WHERE rank <= 15
+    """
+)
+_RISK_CTES = """
+    , active AS (SELECT DISTINCT precinct FROM counted WHERE year = 2024),
+    months AS (SELECT range AS m FROM range(1, 13)),
+    monthly AS (SELECT precinct, month_number AS m, count(*) AS n FROM counted WHERE year = 2024 GROUP BY ALL),
+    grid AS (
+      SELECT a.precinct, coalesce(x.n, 0) AS n
+      FROM active a CROSS JOIN months mo LEFT JOIN monthly x ON x.precinct = a.precinct AND x.m = mo.m
+    ),
+    stats AS (
+      SELECT precinct, sum(n) / 12.0 AS avg_monthly_shootings, sum(n) AS total_shootings,
+             max(n) AS max_monthly_shootings, stddev_samp(n) AS monthly_variability
+      FROM grid GROUP BY precinct
+    ),
+    cuts AS (
+      SELECT quantile_cont(avg_monthly_shootings, 0.25) AS q1, quantile_cont(avg_monthly_shootings, 0.5) AS q2,
+             quantile_cont(avg_monthly_shootings, 0.75) AS q3 FROM stats
+    ),
+    tiers AS (
+      SELECT s.*, CASE WHEN round(avg_monthly_shootings, 9) >= round(q3, 9) THEN 'Very High'
+                       WHEN round(avg_monthly_shootings, 9) >= round(q2, 9) THEN 'High'
+                       WHEN round(avg_monthly_shootings, 9) >= round(q1, 9) THEN 'Moderate'
+                       ELSE 'Low' END AS risk_level
+      FROM stats s, cuts
+    )
+"""
+RISK_TIERS_SQL = with_clean(_RISK_CTES + "SELECT * FROM tiers")
+RISK_CUTS_SQL = with_clean(_RISK_CTES + "SELECT q1, q2, q3 FROM cuts")
+TIER_SHARES_SQL = with_clean(
+    _RISK_CTES
+    + """
+    SELECT risk_level,
+           CAST(CASE risk_level WHEN 'Low' THEN 1 WHEN 'Moderate' THEN 2 WHEN 'High' THEN 3 ELSE 4 END AS INT)
+             AS level_order,
+           count(*) AS precincts, count(*) * 100.0 / (SELECT count(*) FROM tiers) AS percent
+    FROM tiers GROUP BY risk_level
+    """
+)
+TOP_RISK_SQL = with_clean(
+    _RISK_CTES
+    + """
+    , r AS (SELECT *, row_number() OVER (ORDER BY avg_monthly_shootings DESC, precinct) AS rank FROM tiers)
+    SELECT precinct, avg_monthly_shootings, total_shootings, risk_level, CAST(rank AS INT) AS rank,
+           regexp_replace(CAST(round_even(avg_monthly_shootings, 1) AS VARCHAR), '\\.0$', '') AS label
+    FROM r WHERE rank <= 25
+    """
+)
+BOROUGH_TIER_MIX_SQL = with_clean(
+    _RISK_CTES
+    + """
+    , mixed AS (
+      SELECT lower(p.boro) AS boro, t.risk_level FROM tiers t LEFT JOIN precinct_registry p USING (precinct)
+    ),
+    c AS (SELECT boro, risk_level, count(*) AS precincts FROM mixed GROUP BY ALL)
+    SELECT boro, risk_level, precincts, precincts / sum(precincts) OVER (PARTITION BY boro) AS share FROM c
+    """
+)
+TIER_MOVES_SQL = with_clean(
+    """
+    , active AS (SELECT DISTINCT precinct, year FROM counted),
+    months AS (SELECT range AS m FROM range(1, 13)),
+    monthly AS (SELECT precinct, year, month_number AS m, count(*) AS n FROM counted GROUP BY ALL),
+    grid AS (
+      SELECT a.precinct, a.year, coalesce(x.n, 0) AS n
+      FROM active a CROSS JOIN months mo
+      LEFT JOIN monthly x ON x.precinct = a.precinct AND x.year = a.year AND x.m = mo.m
+    ),
+    stats AS (SELECT precinct, year, sum(n) / 12.0 AS a FROM grid GROUP BY precinct, year),
+    cuts AS (
+      SELECT year, quantile_cont(a, 0.25) AS q1, quantile_cont(a, 0.5) AS q2, quantile_cont(a, 0.75) AS q3
+      FROM stats GROUP BY year
+    ),
+    tiers AS (
+      SELECT s.precinct, s.year,
+             CASE WHEN round(a, 9) >= round(q3, 9) THEN 'Very High' WHEN round(a, 9) >= round(q2, 9) THEN 'High'
+                  WHEN round(a, 9) >= round(q1, 9) THEN 'Moderate' ELSE 'Low' END AS risk_level
+      FROM stats s JOIN cuts USING (year)
+    )
+    SELECT CAST(t.year AS INT) AS year, f.risk_level AS from_level, t.risk_level AS to_level, count(*) AS precincts
+    FROM tiers t JOIN tiers f ON f.precinct = t.precinct AND f.year = t.year - 1
+    GROUP BY ALL
+    """
+)
+_CHANGE_CTES = """
+    , precincts AS (SELECT DISTINCT precinct FROM counted),
+    span AS (SELECT min(year) AS y0, max(year) AS y1 FROM counted),
+    months AS (
+      SELECT CAST(unnest(generate_series(make_date(y0, 1, 1), make_date(y1, 12, 1), INTERVAL 1 MONTH)) AS DATE)
+        AS month_date FROM span
+    ),
+    monthly AS (SELECT precinct, make_date(year, month_number, 1) AS month_date, count(*) AS n FROM counted GROUP BY ALL),
+    panel AS (
+      SELECT p.precinct, CAST(year(m.month_date) AS INT) AS year, CAST(month(m.month_date) AS INT) AS month_number,
+             m.month_date, coalesce(x.n, 0) AS shootings
+      FROM precincts p CROSS JOIN months m
+      LEFT JOIN monthly x ON x.precinct = p.precinct AND x.month_date = m.month_date
+    ),
+    changes AS (
+      SELECT *, shootings - lag(shootings) OVER (PARTITION BY precinct ORDER BY month_date) AS monthly_change
+      FROM panel
+    )
+"""
+CHANGE_PANEL_SQL = with_clean(_CHANGE_CTES + "SELECT * FROM changes")
+CHANGE_PERCENTILES_SQL = with_clean(
+    _CHANGE_CTES
+    + """
+    , q AS (SELECT quantile_cont(monthly_change, [0.5, 0.75, 0.8, 0.9, 0.95, 0.99]) AS v FROM changes)
+    SELECT CAST(unnest([50, 75, 80, 90, 95, 99]) AS INT) AS percentile, unnest(v) AS value FROM q
+    """
+)
+CHANGE_BINS_SQL = with_clean(
+    _CHANGE_CTES
+    + """
+    , binned AS (SELECT CAST(ceil(monthly_change - 0.5) AS BIGINT) AS bin FROM changes WHERE monthly_change IS NOT NULL),
+    bins AS (SELECT range AS bin FROM range((SELECT min(bin) FROM binned), (SELECT max(bin) FROM binned) + 1)),
+    c AS (SELECT bin, count(*) AS n FROM binned GROUP BY bin)
+    SELECT b.bin, b.bin - 0.5 AS xmin, b.bin + 0.5 AS xmax, coalesce(c.n, 0) AS n
+    FROM bins b LEFT JOIN c USING (bin)
+    """
+)
+CHANGE_SUMMARY_SQL = with_clean(
+    _CHANGE_CTES
+    + """
+    SELECT CAST(min(monthly_change) AS DOUBLE) AS min, quantile_cont(monthly_change, 0.25) AS q1,
+           quantile_cont(monthly_change, 0.5) AS median, avg(monthly_change) AS mean,
+           quantile_cont(monthly_change, 0.75) AS q3, CAST(max(monthly_change) AS DOUBLE) AS max,
+           count(*) FILTER (WHERE monthly_change IS NULL) AS missing
+    FROM changes
+    """
+)
+INCREASE_SHARES_SQL = with_clean(
+    _CHANGE_CTES
+    + """
+    , rows AS (SELECT monthly_change FROM changes WHERE monthly_change IS NOT NULL),
+    flagged AS (
+      SELECT round(monthly_change, 9) >= round((SELECT quantile_cont(monthly_change, 0.8) FROM rows), 9)
+        AS meaningful_increase FROM rows
+    )
+    SELECT meaningful_increase, count(*) AS precinct_months,
+           count(*) * 100.0 / (SELECT count(*) FROM rows) AS percent,
+           CASE WHEN meaningful_increase THEN 'Meaningful increase' ELSE 'No meaningful increase' END
+             AS classification
+    FROM flagged GROUP BY meaningful_increase
+    """
+)
+TRAILING_YEAR_SQL = with_clean(
+    _CHANGE_CTES
+    + """
+    , w AS (
+      SELECT precinct, month_date, shootings,
+             sum(shootings) OVER (PARTITION BY precinct ORDER BY month_date ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+               AS trailing_12_total,
+             CAST(count(*) OVER (PARTITION BY precinct ORDER BY month_date ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+               AS INT) AS months_in_window
+      FROM changes
+    )
+    SELECT *, trailing_12_total / months_in_window AS trailing_12_average FROM w
+    """
+)
+BOROUGH_TRAILING_YEAR_SQL = with_clean(
+    """
+    , rows AS (SELECT boro, date_trunc('month', occur_date) AS month_date FROM clean_incidents
+               WHERE boro IS NOT NULL AND occur_date IS NOT NULL),
+    months AS (
+      SELECT CAST(unnest(generate_series(min(month_date), max(month_date), INTERVAL 1 MONTH)) AS DATE) AS month_date
+      FROM rows
+    ),
+    boros AS (SELECT DISTINCT boro FROM rows),
+    c AS (SELECT boro, month_date, count(*) AS n FROM rows GROUP BY ALL),
+    panel AS (
+      SELECT b.boro, m.month_date, coalesce(c.n, 0) AS shootings
+      FROM boros b CROSS JOIN months m LEFT JOIN c ON c.boro = b.boro AND c.month_date = m.month_date
+    )
+    SELECT boro, month_date, shootings,
+           sum(shootings) OVER (PARTITION BY boro ORDER BY month_date ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+             AS trailing_12_total,
+           CAST(count(*) OVER (PARTITION BY boro ORDER BY month_date ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+             AS INT) AS months_in_window
+    FROM panel
+    """
+)
+YEAR_OVER_YEAR_SQL = with_clean(
+    """
+    , precincts AS (SELECT DISTINCT precinct FROM counted),
+    years AS (SELECT range AS year FROM range((SELECT min(year) FROM counted), (SELECT max(year) FROM counted) + 1)),
+    c AS (SELECT precinct, year, count(*) AS n FROM counted GROUP BY ALL),
+    panel AS (
+      SELECT p.precinct, CAST(y.year AS INT) AS year, coalesce(c.n, 0) AS shootings
+      FROM precincts p CROSS JOIN years y LEFT JOIN c ON c.precinct = p.precinct AND c.year = y.year
+    ),
+    l AS (SELECT *, lag(shootings) OVER (PARTITION BY precinct ORDER BY year) AS previous_year_shootings FROM panel)
+    SELECT precinct, year, shootings, previous_year_shootings, shootings - previous_year_shootings AS change,
+           CASE WHEN previous_year_shootings <> 0
+                THEN (shootings - previous_year_shootings) * 100.0 / previous_year_shootings END AS percent_change
+    FROM l
+    """
+)

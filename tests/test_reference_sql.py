@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from beatwise.plans import descriptive
+from beatwise.plans import audits, descriptive, exploration
 from frames import assert_rows_match
 
 CASES = [
@@ -30,6 +30,35 @@ CASES = [
     (descriptive.multi_victim_incidents, descriptive.PRECINCT_YEAR_INCIDENTS_SQL),
     (descriptive.precinct_centroids, descriptive.PRECINCT_LOCATIONS_SQL),
     (descriptive.yearly_top_precincts, descriptive.TOP_PRECINCTS_PER_YEAR_SQL),
+    (audits.null_profile, audits.MISSING_PER_COLUMN_SQL),
+    (audits.distinct_counts, audits.DISTINCT_PER_COLUMN_SQL),
+    (audits.repeated_incident_keys, audits.REPEATED_KEYS_SQL),
+    (audits.duplicate_rows, audits.COPIED_ROWS_SQL),
+    (audits.duplicate_count, audits.SURPLUS_COPIES_SQL),
+    (audits.occur_date_summary, audits.DATE_SUMMARY_SQL),
+    (audits.data_quality_report, audits.QUALITY_SUMMARY_SQL),
+    (audits.preview_rows, audits.FIRST_ROWS_SQL),
+    (audits.sorted_incidents, audits.SORTED_ROWS_SQL),
+    (audits.registry_conflicts, audits.REGISTRY_ISSUES_SQL),
+    (audits.precinct_boro_pairs, audits.MIXED_BOROUGH_PRECINCTS_SQL),
+    (audits.incident_rollup, audits.INCIDENT_SUMMARY_SQL),
+    (audits.victims_per_incident, audits.VICTIM_COUNT_DISTRIBUTION_SQL),
+    (exploration.period_average, exploration.BASELINE_AVERAGE_SQL),
+    (exploration.emerging_hotspots, exploration.HOTSPOT_RANKING_SQL),
+    (exploration.risk_classification, exploration.RISK_TIERS_SQL),
+    (exploration.risk_quartile_cuts, exploration.RISK_CUTS_SQL),
+    (exploration.risk_tier_distribution, exploration.TIER_SHARES_SQL),
+    (exploration.top_risk_precincts, exploration.TOP_RISK_SQL),
+    (exploration.borough_risk_mix, exploration.BOROUGH_TIER_MIX_SQL),
+    (exploration.tier_transitions, exploration.TIER_MOVES_SQL),
+    (exploration.monthly_changes, exploration.CHANGE_PANEL_SQL),
+    (exploration.change_quantiles, exploration.CHANGE_PERCENTILES_SQL),
+    (exploration.change_histogram, exploration.CHANGE_BINS_SQL),
+    (exploration.monthly_change_summary, exploration.CHANGE_SUMMARY_SQL),
+    (exploration.increase_summary, exploration.INCREASE_SHARES_SQL),
+    (exploration.rolling_12_month_counts, exploration.TRAILING_YEAR_SQL),
+    (exploration.borough_monthly_trend, exploration.BOROUGH_TRAILING_YEAR_SQL),
+    (exploration.precinct_year_over_year, exploration.YEAR_OVER_YEAR_SQL),
 ]
 
 SCALES = ["odd", "sf0.001"]
