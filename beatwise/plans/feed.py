@@ -28,7 +28,7 @@ from beatwise.operators.panel import monthly_counts
 from beatwise.plans.inputs import clean_victims
 from beatwise.sources import feed
 from beatwise.sources.store import job_folder, latest_version, path_exists, read_snapshot, write_snapshot
-from beatwise.sources.tables import FEED_LINES, read_table
+from beatwise.sources.tables import FEED_LINES, RAW_VICTIM_COLUMNS, read_table
 
 INGEST_OUTPUT = [
     "file_name",
@@ -179,3 +179,37 @@ def merge_feed_into_monthly_counts(spark: SparkSession, data_dir: str) -> DataFr
     root = job_folder(spark, "monthly_counts")
     return merge_feed_counts(spark, root, clean_victims(spark, data_dir), feed_lines(spark, data_dir))
 
+
+
+# Reference SQL (DuckDB) stating what each job returns, used by the tests.
+_LINE_CTES = """
+WITH t AS (
+  SELECT file_name, line_no, line, delivered_at, regexp_replace(line, '\\r$', '') AS text FROM feed_lines
+),
+j AS (
+  SELECT *,
+    length(regexp_replace(text, '(^|,)"([^"]|"")*("|$)', '\\1', 'g'))
+      - length(replace(regexp_replace(text, '(^|,)"([^"]|"")*("|$)', '\\1', 'g'), ',', '')) + 1 AS fields,
+    trim(CASE WHEN starts_with(text, '"')
+              THEN replace(regexp_extract(text, '^"((?:[^"]|"")*)"', 1), '""', '"')
+              ELSE split_part(text, ',', 1) END) AS first_field
+  FROM t
+),
+r AS (
+  SELECT *,
+    CASE WHEN line_no = 1 THEN NULL
+         WHEN regexp_full_match(text, '\\s*') THEN 'empty'
+         WHEN fields <> 21 THEN 'field_count'
+         WHEN NOT regexp_full_match(first_field, '[+-]?[0-9]+') THEN 'bad_key' END AS reason
+  FROM j
+)
+"""
+REJECTED_LINES_SQL = _LINE_CTES + "SELECT file_name, line_no, reason, line FROM r WHERE line_no <> 1 AND reason IS NOT NULL"
+FILE_MANIFEST_SQL = _LINE_CTES + (
+    "SELECT file_name, max(delivered_at) AS delivered_at, count(*) AS lines,"
+    " count(*) FILTER (WHERE line_no <> 1 AND reason IS NULL) AS accepted,"
+    " count(*) FILTER (WHERE line_no <> 1 AND reason IS NOT NULL) AS rejected,"
+    " coalesce(bool_or(line_no = 1 AND lower(regexp_replace(text, '^" + feed.BYTE_ORDER_MARK + "', '')) = '"
+    + ",".join(RAW_VICTIM_COLUMNS).lower()
+    + "'), FALSE) AS header_ok FROM r GROUP BY file_name"
+)

@@ -20,7 +20,7 @@ from beatwise.operators.panel import (
     monthly_counts,
     observed_month_panel,
 )
-from beatwise.plans.inputs import counted_victims
+from beatwise.plans.inputs import counted_victims, with_clean
 from beatwise.sources.store import job_folder, materialize
 
 SERIES_KEYS = ["precinct", "boro"]
@@ -247,3 +247,131 @@ def approx_heuristic_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC AUC of the fixed trend score from 10,000 score bins, with exact class totals."""
     _, test = labelled_sets(spark, data_dir)
     return evaluation.binned_roc_auc(heuristic_scores(test), "meaningful_increase", "score")
+
+
+# Reference SQL (DuckDB) stating what each job returns, used by the tests.
+_PANEL_CTES = """
+    , rows AS (SELECT precinct, boro, CAST(date_trunc('month', occur_date) AS DATE) AS m
+               FROM counted WHERE boro IS NOT NULL),
+    series AS (SELECT DISTINCT precinct, boro FROM rows),
+    months AS (SELECT CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS month_date FROM rows),
+    c AS (SELECT precinct, boro, m, count(*) AS n FROM rows GROUP BY ALL),
+    dense AS (
+      SELECT s.precinct, s.boro, mo.month_date, coalesce(c.n, 0) AS shootings
+      FROM series s CROSS JOIN months mo
+      LEFT JOIN c ON c.precinct = s.precinct AND c.boro = s.boro AND c.m = mo.month_date
+    ),
+    f AS (
+      SELECT *, lag(shootings, 1) OVER w AS prev, lag(shootings, 2) OVER w AS prev2,
+             CASE WHEN count(shootings) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) = 3
+                  THEN avg(shootings) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) END AS r3,
+             CASE WHEN count(shootings) OVER (w ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) = 6
+                  THEN avg(shootings) OVER (w ROWS BETWEEN 6 PRECEDING AND 1 PRECEDING) END AS r6,
+             CASE WHEN count(shootings) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) = 3
+                  THEN stddev_samp(shootings) OVER (w ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING) END AS sd3
+      FROM dense WINDOW w AS (PARTITION BY precinct, boro ORDER BY month_date)
+    ),
+    panel AS (
+      SELECT precinct, boro, month_date, CAST(year(month_date) AS INT) AS year,
+             CAST(month(month_date) AS INT) AS month_number, shootings,
+             prev AS previous_month_shootings, prev - prev2 AS previous_month_change,
+             shootings - prev AS monthly_change, r3 AS rolling_3_month_average,
+             r6 AS rolling_6_month_average, sd3 AS rolling_3_month_sd
+      FROM f
+      WHERE prev IS NOT NULL AND prev2 IS NOT NULL AND r3 IS NOT NULL AND r6 IS NOT NULL AND sd3 IS NOT NULL
+    ),
+    cut AS (SELECT CAST(max(month_date) - INTERVAL 23 MONTH AS DATE) AS cutoff FROM panel),
+    train AS (SELECT * FROM panel WHERE month_date < (SELECT cutoff FROM cut)),
+    test AS (SELECT * FROM panel WHERE month_date >= (SELECT cutoff FROM cut)),
+    threshold AS (SELECT quantile_cont(monthly_change, 0.8) AS t FROM train),
+    train_labelled AS (
+      SELECT *, CASE WHEN round(monthly_change, 9) >= round((SELECT t FROM threshold), 9) THEN 'yes' ELSE 'no' END
+        AS meaningful_increase FROM train
+    ),
+    test_labelled AS (
+      SELECT *, CASE WHEN round(monthly_change, 9) >= round((SELECT t FROM threshold), 9) THEN 'yes' ELSE 'no' END
+        AS meaningful_increase FROM test
+    ),
+    scored AS (
+      SELECT meaningful_increase,
+             0.5 + z / (2.0 * (abs(z) + 60)) AS score
+      FROM (SELECT meaningful_increase,
+                   CAST(round(rolling_6_month_average * 6) AS BIGINT) - 6 * previous_month_shootings AS z
+            FROM test_labelled)
+    )
+"""
+FEATURE_PANEL_SQL = with_clean(_PANEL_CTES + "SELECT * FROM panel")
+TRAINING_ROWS_SQL = with_clean(_PANEL_CTES + "SELECT * FROM train_labelled")
+TRAINING_ROWS_STRICT_SQL = with_clean(
+    _PANEL_CTES
+    + """
+    SELECT precinct, boro, month_date, monthly_change,
+           CASE WHEN round(monthly_change, 9) > round((SELECT t FROM threshold), 9) THEN 'yes' ELSE 'no' END
+             AS meaningful_increase
+    FROM train
+    """
+)
+TEST_ROWS_SQL = with_clean(_PANEL_CTES + "SELECT * FROM test_labelled")
+LABEL_SHARES_SQL = with_clean(
+    _PANEL_CTES
+    + """
+    SELECT meaningful_increase, count(*) AS n, count(*) * 100.0 / (SELECT count(*) FROM train) AS percent
+    FROM train_labelled GROUP BY meaningful_increase
+    """
+)
+TREND_SCORE_METRICS_SQL = with_clean(
+    _PANEL_CTES
+    + """
+    , cm AS (
+      SELECT count(*) FILTER (WHERE meaningful_increase = 'yes' AND score >= 0.5) AS tp,
+             count(*) FILTER (WHERE meaningful_increase = 'no' AND score >= 0.5) AS fp,
+             count(*) FILTER (WHERE meaningful_increase = 'yes' AND score < 0.5) AS fn,
+             count(*) FILTER (WHERE meaningful_increase = 'no' AND score < 0.5) AS tn
+      FROM scored
+    ),
+    by_score AS (
+      SELECT score, count(*) FILTER (WHERE meaningful_increase = 'yes') AS pos,
+             count(*) FILTER (WHERE meaningful_increase = 'no') AS neg
+      FROM scored GROUP BY score
+    ),
+    auc AS (
+      SELECT sum(pos * (coalesce(neg_below, 0) + 0.5 * neg)) / (sum(pos) * sum(neg)) AS v
+      FROM (SELECT *, sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS neg_below
+            FROM by_score)
+    ),
+    m AS (
+      SELECT tp, fp, fn, tn,
+             (tp + tn) / (tp + fp + fn + tn) AS accuracy,
+             CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+             CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall,
+             (SELECT v FROM auc) AS roc_auc
+      FROM cm
+    )
+    SELECT 'true_positive' AS metric, 'True positives' AS metric_name, CAST(tp AS DOUBLE) AS estimate FROM m
+    UNION ALL SELECT 'false_positive', 'False positives', fp FROM m
+    UNION ALL SELECT 'false_negative', 'False negatives', fn FROM m
+    UNION ALL SELECT 'true_negative', 'True negatives', tn FROM m
+    UNION ALL SELECT 'accuracy', 'Accuracy', accuracy FROM m
+    UNION ALL SELECT 'precision', 'Precision', precision FROM m
+    UNION ALL SELECT 'recall', 'Recall', recall FROM m
+    UNION ALL SELECT 'f_meas', 'F1 score',
+      CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) END FROM m
+    UNION ALL SELECT 'roc_auc', 'ROC AUC', roc_auc FROM m
+    """
+)
+TREND_SCORE_ROC_SQL = with_clean(
+    _PANEL_CTES
+    + """
+    , totals AS (SELECT count(*) FILTER (WHERE meaningful_increase = 'yes') AS p,
+                        count(*) FILTER (WHERE meaningful_increase = 'no') AS n FROM scored),
+    thresholds AS (SELECT DISTINCT score AS threshold FROM scored)
+    SELECT t.threshold,
+           CASE WHEN n > 0 THEN (SELECT count(*) FROM scored s WHERE s.meaningful_increase = 'no'
+                                   AND s.score < t.threshold) / n END AS specificity,
+           CASE WHEN p > 0 THEN (SELECT count(*) FROM scored s WHERE s.meaningful_increase = 'yes'
+                                   AND s.score >= t.threshold) / p END AS sensitivity
+    FROM thresholds t, totals
+    UNION ALL SELECT '-infinity'::DOUBLE, CASE WHEN n > 0 THEN 0.0 END, CASE WHEN p > 0 THEN 1.0 END FROM totals
+    UNION ALL SELECT 'infinity'::DOUBLE, CASE WHEN n > 0 THEN 1.0 END, CASE WHEN p > 0 THEN 0.0 END FROM totals
+    """
+)

@@ -13,7 +13,7 @@ from beatwise.operators.cleaning import CLEAN_COLUMNS, check_clean_schema, count
 from beatwise.operators.panel import monthly_counts
 from beatwise.operators.quantiles import bracketed_percentiles
 from beatwise.plans.audits import write_clean_table
-from beatwise.plans.inputs import clean_victims, raw_victims, revisions
+from beatwise.plans.inputs import clean_victims, raw_victims, revisions, with_clean
 from beatwise.sources.store import job_folder, latest_version, read_snapshot, write_snapshot
 
 # Revisions arriving more than this many hours after recording are late (30 days).
@@ -134,3 +134,119 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.agg(pairs.alias("pairs")).select(F.inline("pairs")).select(
         F.col("percentile").cast("double"), F.col("value").cast("double")
     )
+
+
+# Reference SQL (DuckDB) stating what each job returns, used by the tests.
+_REVISION_CTES = """
+    , rev AS (SELECT DISTINCT * FROM incident_revisions),
+    typed AS (SELECT *, upper(trim(change_type)) AS ct,
+                     coalesce(upper(trim(change_type)) IN ('UPDATE', 'RESTATE', 'DELETE'), FALSE) AS valid
+              FROM rev),
+    victim_keys AS (SELECT DISTINCT CAST(INCIDENT_KEY AS BIGINT) AS incident_key FROM incident_victims)
+"""
+REVISION_HISTORY_SQL = with_clean(
+    _REVISION_CTES
+    + """
+    SELECT t.incident_key, count(*) AS revisions, count(*) FILTER (WHERE valid) AS valid_revisions,
+           min(recorded_at) AS first_recorded_at, max(recorded_at) AS last_recorded_at,
+           coalesce(bool_or(valid AND ct = 'DELETE'), FALSE) AS deleted,
+           bool_or(k.incident_key IS NOT NULL) AS known
+    FROM typed t LEFT JOIN victim_keys k USING (incident_key)
+    GROUP BY t.incident_key
+    """
+)
+UNAPPLIABLE_REVISIONS_SQL = with_clean(
+    _REVISION_CTES
+    + """
+    SELECT revision_id, incident_key, change_type, 'unknown_incident' AS reason, received_at
+    FROM typed WHERE incident_key NOT IN (SELECT incident_key FROM victim_keys)
+    UNION ALL
+    SELECT revision_id, incident_key, change_type, 'bad_change_type', received_at FROM typed WHERE NOT valid
+    """
+)
+ARRIVAL_DELAYS_SQL = with_clean(
+    _REVISION_CTES
+    + """
+    , d AS (SELECT CAST(date_trunc('month', received_at) AS DATE) AS month_date,
+                   (epoch_us(received_at) - epoch_us(recorded_at)) / 3.6e9 AS delay_hours FROM typed)
+    SELECT month_date, count(*) AS revisions, quantile_cont(delay_hours, 0.5) AS median_delay_hours,
+           max(delay_hours) AS max_delay_hours, count(*) FILTER (WHERE delay_hours > 720) AS late_revisions
+    FROM d GROUP BY month_date
+    """
+)
+_APPLIED_CTES = (
+    _REVISION_CTES
+    + """
+    , changes AS (SELECT * FROM typed WHERE valid AND ct IN ('UPDATE', 'RESTATE')),
+    effects AS (
+      SELECT incident_key,
+        count(new_precinct) > 0 AS set_precinct,
+        first(new_precinct ORDER BY recorded_at DESC, revision_id DESC) FILTER (WHERE new_precinct IS NOT NULL) AS v_precinct,
+        count(new_boro) > 0 AS set_boro,
+        first(new_boro ORDER BY recorded_at DESC, revision_id DESC) FILTER (WHERE new_boro IS NOT NULL) AS v_boro,
+        count(new_occur_date) > 0 AS set_date,
+        first(new_occur_date ORDER BY recorded_at DESC, revision_id DESC) FILTER (WHERE new_occur_date IS NOT NULL) AS v_date,
+        count(new_occur_time) > 0 AS set_time,
+        first(new_occur_time ORDER BY recorded_at DESC, revision_id DESC) FILTER (WHERE new_occur_time IS NOT NULL) AS v_time,
+        count(new_murder_flag) > 0 AS set_flag,
+        first(new_murder_flag ORDER BY recorded_at DESC, revision_id DESC) FILTER (WHERE new_murder_flag IS NOT NULL) AS v_flag,
+        count(new_location_desc) > 0 AS set_place,
+        first(new_location_desc ORDER BY recorded_at DESC, revision_id DESC) FILTER (WHERE new_location_desc IS NOT NULL) AS v_place
+      FROM changes GROUP BY incident_key
+    ),
+    deleted AS (SELECT DISTINCT incident_key FROM typed WHERE valid AND ct = 'DELETE'),
+    merged AS (
+      SELECT c.incident_key,
+        CASE WHEN e.set_date THEN
+          CASE WHEN regexp_full_match(trim(e.v_date), '[0-9]{1,2}[/-][0-9]{1,2}[/-][0-9]{4}')
+            THEN CAST(try_strptime(replace(trim(e.v_date), '-', '/'), '%m/%d/%Y') AS DATE) END
+          ELSE c.occur_date END AS occur_date,
+        CASE WHEN e.set_time THEN
+          CASE WHEN regexp_full_match(trim(e.v_time), '[0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}')
+                AND CAST(split_part(trim(e.v_time), ':', 1) AS INT) <= 23
+                AND CAST(split_part(trim(e.v_time), ':', 2) AS INT) <= 59
+                AND CAST(split_part(trim(e.v_time), ':', 3) AS INT) <= 59
+            THEN CAST(split_part(trim(e.v_time), ':', 1) AS INT) * 3600
+               + CAST(split_part(trim(e.v_time), ':', 2) AS INT) * 60
+               + CAST(split_part(trim(e.v_time), ':', 3) AS INT) END
+          ELSE c.occur_time END AS occur_time,
+        CASE WHEN e.set_boro THEN lower(CASE WHEN trim(e.v_boro) IN ('', 'NA') THEN NULL ELSE trim(e.v_boro) END)
+          ELSE c.boro END AS boro,
+        CASE WHEN e.set_precinct THEN CAST(e.v_precinct AS INT) ELSE c.precinct END AS precinct,
+        CASE WHEN e.set_place THEN lower(CASE WHEN trim(e.v_place) IN ('', 'NA') THEN NULL ELSE trim(e.v_place) END)
+          ELSE c.location_desc END AS location_desc,
+        CASE WHEN e.set_flag THEN
+          CASE WHEN trim(e.v_flag) IN ('T', 'TRUE', 'true', 'True') THEN TRUE
+               WHEN trim(e.v_flag) IN ('F', 'FALSE', 'false', 'False') THEN FALSE END
+          ELSE c.statistical_murder_flag END AS statistical_murder_flag
+      FROM clean_incidents c LEFT JOIN effects e USING (incident_key)
+      WHERE c.incident_key NOT IN (SELECT incident_key FROM deleted)
+    ),
+    applied AS (
+      SELECT *, CAST(year(occur_date) AS INT) AS year, CAST(month(occur_date) AS INT) AS month_number,
+             CAST(weekofyear(occur_date) AS INT) AS week, dayname(occur_date) AS day_of_week,
+             CAST(floor(occur_time / 3600) AS INT) AS hour, coalesce(isodow(occur_date) >= 6, FALSE) AS weekend
+      FROM merged
+    )
+"""
+)
+APPLIED_REVISIONS_SQL = with_clean(
+    _APPLIED_CTES
+    + """
+    SELECT incident_key, occur_date, occur_time, boro, precinct, location_desc, statistical_murder_flag,
+           year, month_number, week, day_of_week, hour, weekend FROM applied
+    """
+)
+COUNT_CHANGES_SQL = with_clean(
+    _APPLIED_CTES
+    + """
+    , b AS (SELECT precinct, CAST(date_trunc('month', occur_date) AS DATE) AS month_date, count(*) AS n
+            FROM counted GROUP BY ALL),
+    a AS (SELECT precinct, CAST(date_trunc('month', occur_date) AS DATE) AS month_date, count(*) AS n
+          FROM applied WHERE precinct IS NOT NULL AND occur_date IS NOT NULL GROUP BY ALL)
+    SELECT coalesce(a.precinct, b.precinct) AS precinct, coalesce(a.month_date, b.month_date) AS month_date,
+           coalesce(b.n, 0) AS before, coalesce(a.n, 0) AS after, coalesce(a.n, 0) - coalesce(b.n, 0) AS difference
+    FROM a FULL OUTER JOIN b ON a.precinct = b.precinct AND a.month_date = b.month_date
+    WHERE coalesce(a.n, 0) <> coalesce(b.n, 0)
+    """
+)

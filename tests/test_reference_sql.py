@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from beatwise.plans import audits, descriptive, exploration
+from beatwise.plans import audits, descriptive, exploration, feed, modeling, revisions
 from frames import assert_rows_match
 
 CASES = [
@@ -59,6 +59,20 @@ CASES = [
     (exploration.rolling_12_month_counts, exploration.TRAILING_YEAR_SQL),
     (exploration.borough_monthly_trend, exploration.BOROUGH_TRAILING_YEAR_SQL),
     (exploration.precinct_year_over_year, exploration.YEAR_OVER_YEAR_SQL),
+    (modeling.feature_panel, modeling.FEATURE_PANEL_SQL),
+    (modeling.model_training_set, modeling.TRAINING_ROWS_SQL),
+    (modeling.model_training_set_strict, modeling.TRAINING_ROWS_STRICT_SQL),
+    (modeling.model_test_set, modeling.TEST_ROWS_SQL),
+    (modeling.outcome_class_distribution, modeling.LABEL_SHARES_SQL),
+    (modeling.heuristic_score_evaluation, modeling.TREND_SCORE_METRICS_SQL),
+    (modeling.heuristic_score_roc, modeling.TREND_SCORE_ROC_SQL),
+    (revisions.incident_revision_history, revisions.REVISION_HISTORY_SQL),
+    (revisions.orphan_revisions, revisions.UNAPPLIABLE_REVISIONS_SQL),
+    (revisions.late_revision_report, revisions.ARRIVAL_DELAYS_SQL),
+    (revisions.apply_incident_revisions, revisions.APPLIED_REVISIONS_SQL),
+    (revisions.revision_impact, revisions.COUNT_CHANGES_SQL),
+    (feed.feed_quarantine, feed.REJECTED_LINES_SQL),
+    (feed.feed_file_manifest, feed.FILE_MANIFEST_SQL),
 ]
 
 SCALES = ["odd", "sf0.001"]
