@@ -10,32 +10,53 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from beatwise.functions.text import clean_text
+from beatwise.functions.text import clean_text_sql, quote_name, sql_literal
 
 # Month/day/year with 1-2 digit month and day, "/" or "-" between, 4-digit year.
 MDY_PATTERN = r"^([0-9]{1,2})[/-]([0-9]{1,2})[/-]([0-9]{4})$"
-# Hour:minute:second, 1-2 digits each.
-HMS_PATTERN = r"^([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+# Hour:minute:second, 1-2 digits each, hour at most 23, minute and second at most 59.
+HMS_PATTERN = r"^([01]?[0-9]|2[0-3]):([0-5]?[0-9]):([0-5]?[0-9])$"
 
 
-def parse_mdy(c: Column | str) -> Column:
+def parse_mdy_sql(expr: str) -> str:
+    """SQL: month/day/year text to a date; any other shape or an impossible date gives NULL."""
+    t = clean_text_sql(expr)
+    iso = f"regexp_replace({t}, {sql_literal(MDY_PATTERN)}, '$3-$1-$2')"
+    return f"CASE WHEN {t} RLIKE {sql_literal(MDY_PATTERN)} THEN try_to_date({iso}, 'yyyy-M-d') END"
+
+
+def parse_hms_sql(expr: str) -> str:
+    """SQL: hour:minute:second text to seconds since midnight; out-of-range or other text gives NULL.
+
+    The pattern itself bounds each part, so one match decides validity and
+    the parts are read with the literal ``split_part``.
+    """
+    t = clean_text_sql(expr)
+    h, m, s = (f"CAST(split_part({t}, ':', {i}) AS INT)" for i in (1, 2, 3))
+    return f"CASE WHEN {t} RLIKE {sql_literal(HMS_PATTERN)} THEN {h} * 3600 + {m} * 60 + {s} END"
+
+
+def calendar_sql(d: str, seconds: str) -> dict[str, str]:
+    """SQL of the seven derived calendar columns from a date and seconds since midnight."""
+    return {
+        "year": f"year({d})",
+        "month": f"date_format({d}, 'MMMM')",
+        "month_number": f"month({d})",
+        "week": f"weekofyear({d})",
+        "day_of_week": f"date_format({d}, 'EEEE')",
+        "hour": f"CAST(floor({seconds} / 3600) AS INT)",
+        "weekend": f"coalesce(weekday({d}) >= 5, false)",
+    }
+
+
+def parse_mdy(c: str) -> Column:
     """Month/day/year text to a date; any other shape or an impossible date gives NULL."""
-    t = clean_text(c)
-    month = F.regexp_extract(t, MDY_PATTERN, 1)
-    day = F.regexp_extract(t, MDY_PATTERN, 2)
-    year = F.regexp_extract(t, MDY_PATTERN, 3)
-    iso = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(t.rlike(MDY_PATTERN), F.try_to_date(iso, "yyyy-MM-dd"))
+    return F.expr(parse_mdy_sql(quote_name(c)))
 
 
-def parse_hms(c: Column | str) -> Column:
+def parse_hms(c: str) -> Column:
     """Hour:minute:second text to seconds since midnight; out-of-range or other text gives NULL."""
-    t = clean_text(c)
-    h = F.regexp_extract(t, HMS_PATTERN, 1).cast("int")
-    m = F.regexp_extract(t, HMS_PATTERN, 2).cast("int")
-    s = F.regexp_extract(t, HMS_PATTERN, 3).cast("int")
-    ok = t.rlike(HMS_PATTERN) & (h <= 23) & (m <= 59) & (s <= 59)
-    return F.when(ok, h * 3600 + m * 60 + s)
+    return F.expr(parse_hms_sql(quote_name(c)))
 
 
 def month_name(d: Column) -> Column:
@@ -68,17 +89,9 @@ def month_start(d: Column) -> Column:
     return F.trunc(d, "month").cast("date")
 
 
-def calendar_columns(d: Column, seconds: Column) -> dict[str, Column]:
-    """The seven derived calendar columns of a clean incident row."""
-    return {
-        "year": F.year(d),
-        "month": month_name(d),
-        "month_number": F.month(d),
-        "week": F.weekofyear(d),
-        "day_of_week": weekday_name(d),
-        "hour": hour_of_day(seconds),
-        "weekend": weekend_flag(d),
-    }
+def calendar_columns(d: str = "occur_date", seconds: str = "occur_time") -> dict[str, Column]:
+    """The seven derived calendar columns of a clean incident row, from date and time column names."""
+    return {k: F.expr(v) for k, v in calendar_sql(quote_name(d), quote_name(seconds)).items()}
 
 
 def month_sequence(first: Column, last: Column) -> Column:

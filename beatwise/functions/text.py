@@ -22,45 +22,93 @@ def _as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def clean_text(c: Column | str) -> Column:
+def quote_name(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def sql_literal(value: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_list(values: Sequence[str]) -> str:
+    """Comma-separated SQL string literals."""
+    return ", ".join(sql_literal(v) for v in values)
+
+
+# SQL-text builders.  Each takes SQL expression text and returns SQL text,
+# so a whole cleaning projection is built in a few calls to the JVM; the
+# Column functions below wrap them for single columns.
+
+
+def clean_text_sql(expr: str) -> str:
+    """SQL: trim spaces; empty text and ``NA`` become NULL."""
+    t = f"trim(CAST({expr} AS STRING))"
+    return f"CASE WHEN {t} NOT IN ({sql_list(NULL_TOKENS)}) THEN {t} END"
+
+
+def clean_category_sql(expr: str) -> str:
+    """SQL: :func:`clean_text_sql`, then lower case."""
+    return f"lower({clean_text_sql(expr)})"
+
+
+def clean_typed_sql(expr: str, data_type: str, source_type: str) -> str:
+    """SQL: a numeric column that may arrive as text or typed; bad text and NaN become NULL."""
+    if source_type == "string":
+        v = f"try_cast({clean_text_sql(expr)} AS {data_type})"
+    else:
+        v = f"CAST({expr} AS {data_type})"
+    if data_type in ("double", "float"):
+        return f"CASE WHEN NOT isnan({v}) THEN {v} END"
+    return v
+
+
+def parse_flag_sql(
+    expr: str,
+    true_tokens: Sequence[str] = TRUE_TOKENS,
+    false_tokens: Sequence[str] = FALSE_TOKENS,
+) -> str:
+    """SQL: listed true tokens give true, false tokens false, anything else NULL."""
+    t = f"trim(CAST({expr} AS STRING))"
+    return (
+        f"CASE WHEN {t} IN ({sql_list(true_tokens)}) THEN true "
+        f"WHEN {t} IN ({sql_list(false_tokens)}) THEN false END"
+    )
+
+
+def clean_text(c: str) -> Column:
     """Trim spaces; empty text and ``NA`` become NULL."""
-    t = F.trim(_as_column(c).cast("string"))
-    return F.when(~t.isin(*NULL_TOKENS), t)
+    return F.expr(clean_text_sql(quote_name(c)))
 
 
-def clean_category(c: Column | str) -> Column:
+def clean_category(c: str) -> Column:
     """:func:`clean_text`, then lower case.  Placeholders such as ``(null)`` stay values."""
-    return F.lower(clean_text(c))
+    return F.expr(clean_category_sql(quote_name(c)))
 
 
 def clean_number(c: Column | str, data_type: str) -> Column:
     """Text or number to ``data_type``; unparseable text becomes NULL, NaN becomes NULL."""
-    v = clean_text(c).try_cast(data_type) if isinstance(c, str) else _as_column(c)
+    if isinstance(c, str):
+        return F.expr(clean_typed_sql(quote_name(c), data_type, "string"))
+    v = _as_column(c)
     if data_type in ("double", "float"):
         return F.when(~F.isnan(v), v)
     return v
 
 
-def clean_typed(c: Column | str, data_type: str, source_type: str) -> Column:
+def clean_typed(c: str, data_type: str, source_type: str) -> Column:
     """Clean a numeric column that may arrive as text or already typed."""
-    col = _as_column(c)
-    if source_type == "string":
-        v = clean_text(col).try_cast(data_type)
-    else:
-        v = col.cast(data_type)
-    if data_type in ("double", "float"):
-        return F.when(~F.isnan(v), v)
-    return v
+    return F.expr(clean_typed_sql(quote_name(c), data_type, source_type))
 
 
 def parse_flag(
-    c: Column | str,
+    c: str,
     true_tokens: Sequence[str] = TRUE_TOKENS,
     false_tokens: Sequence[str] = FALSE_TOKENS,
 ) -> Column:
     """Logical from text: listed true tokens give true, false tokens false, anything else NULL."""
-    t = F.trim(_as_column(c).cast("string"))
-    return F.when(t.isin(*true_tokens), F.lit(True)).when(t.isin(*false_tokens), F.lit(False))
+    return F.expr(parse_flag_sql(quote_name(c), true_tokens, false_tokens))
 
 
 def is_integer_text(c: Column | str) -> Column:

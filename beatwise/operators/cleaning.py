@@ -13,8 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from beatwise.functions.dates import calendar_columns, parse_hms, parse_mdy
-from beatwise.functions.text import clean_category, clean_text, clean_typed, parse_flag
+from beatwise.functions.dates import calendar_sql, parse_hms_sql, parse_mdy_sql
+from beatwise.functions.text import (
+    clean_category_sql,
+    clean_text_sql,
+    clean_typed_sql,
+    parse_flag_sql,
+    quote_name,
+)
 
 # Categorical text columns that are lower-cased after trimming.
 CATEGORY_COLUMNS = [
@@ -85,24 +91,19 @@ def lowercase_names(df: DataFrame) -> DataFrame:
     return df.toDF(*lowered)
 
 
-def _kept_column(name: str, source_type: str) -> Column:
+def _kept_sql(name: str, source_type: str) -> str:
+    col = quote_name(name)
     if name == "occur_date":
-        if source_type == "date":
-            return F.col(name)
-        return parse_mdy(F.col(name))
+        return col if source_type == "date" else parse_mdy_sql(col)
     if name == "occur_time":
-        if source_type in ("int", "integer"):
-            return F.col(name)
-        return parse_hms(F.col(name))
+        return col if source_type in ("int", "integer") else parse_hms_sql(col)
     if name == "statistical_murder_flag":
-        if source_type == "boolean":
-            return F.col(name)
-        return parse_flag(F.col(name))
+        return col if source_type == "boolean" else parse_flag_sql(col)
     if name in _NUMERIC:
-        return clean_typed(F.col(name), _NUMERIC[name], source_type)
+        return clean_typed_sql(col, _NUMERIC[name], source_type)
     if name in CATEGORY_COLUMNS:
-        return clean_category(F.col(name))
-    return clean_text(F.col(name))
+        return clean_category_sql(col)
+    return clean_text_sql(col)
 
 
 def clean_incidents(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -114,6 +115,11 @@ def clean_incidents(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     midnight; the murder flag accepts R's logical spellings; NaN coordinates
     become NULL.  Calendar columns derive from the clean date and time.
     Columns named in ``carry`` (lower case) are passed through first.
+
+    The projection is written as SQL expression text, so building it costs a
+    few calls to the JVM however many columns it cleans.  Calendar columns
+    are a second projection over the parsed date, which Catalyst keeps
+    separate (the date is used five times), so each row's date is parsed once.
     """
     df = lowercase_names(raw)
     carry = list(carry)
@@ -121,18 +127,24 @@ def clean_incidents(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     missing = [c for c in KEPT_COLUMNS if c not in types]
     if missing:
         raise ValueError(f"raw table lacks columns {missing}")
+    carried = [quote_name(c) for c in carry]
     kept = df.select(
-        *carry,
+        *[F.col(c) for c in carried],
         *[
-            _kept_column(c, types[c]).cast(CLEAN_SCHEMA[c].dataType).alias(c)
+            F.expr(
+                f"CAST({_kept_sql(c, types[c])} AS {CLEAN_SCHEMA[c].dataType.simpleString()}) AS {quote_name(c)}"
+            )
             for c in KEPT_COLUMNS
-        ]
+        ],
     )
-    calendar = calendar_columns(F.col("occur_date"), F.col("occur_time"))
+    calendar = calendar_sql(quote_name("occur_date"), quote_name("occur_time"))
     return kept.select(
-        *carry,
-        *KEPT_COLUMNS,
-        *[calendar[c].cast(CLEAN_SCHEMA[c].dataType).alias(c) for c in CALENDAR_COLUMNS],
+        *[F.col(c) for c in carried],
+        *[F.col(quote_name(c)) for c in KEPT_COLUMNS],
+        *[
+            F.expr(f"CAST({calendar[c]} AS {CLEAN_SCHEMA[c].dataType.simpleString()}) AS {quote_name(c)}")
+            for c in CALENDAR_COLUMNS
+        ],
     )
 
 

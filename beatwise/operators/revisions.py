@@ -51,7 +51,7 @@ def delay_hours(received: str = "received_at", recorded: str = "recorded_at") ->
     return (F.unix_micros(F.col(received)) - F.unix_micros(F.col(recorded))) / 3.6e9
 
 
-def _clean_new_value(field: str, value: Column) -> Column:
+def _clean_new_value(field: str, value: str) -> Column:
     target = REVISED_FIELDS[field]
     if target == "precinct":
         return clean_typed(value, "int", "string")
@@ -87,7 +87,7 @@ def incident_effects(revisions: DataFrame) -> DataFrame:
         *[
             F.struct(
                 F.col(field).isNotNull().alias("set"),
-                _clean_new_value(field, F.col(field)).cast(CLEAN_SCHEMA[REVISED_FIELDS[field]].dataType).alias("value"),
+                _clean_new_value(field, field).cast(CLEAN_SCHEMA[REVISED_FIELDS[field]].dataType).alias("value"),
             ).alias(field)
             for field in REVISED_FIELDS
         ],
@@ -107,7 +107,7 @@ def apply_revisions(clean: DataFrame, revisions: DataFrame) -> DataFrame:
     for field, target in REVISED_FIELDS.items():
         replaced[target] = F.when(F.col(f"{field}.set"), F.col(f"{field}.value")).otherwise(F.col(target))
     merged = joined.withColumns(replaced)
-    calendar = calendar_columns(F.col("occur_date"), F.col("occur_time"))
+    calendar = calendar_columns("occur_date", "occur_time")
     merged = merged.withColumns(
         {c: calendar[c].cast(CLEAN_SCHEMA[c].dataType) for c in CALENDAR_COLUMNS}
     )
