@@ -5,7 +5,10 @@ one row per entity and period crosses the network even when one entity holds
 a large share of the events.  Panels are then densified on that small table:
 each entity's month spine is generated with ``explode(sequence(...))`` whose
 bounds are scalar subqueries, so no cross join and no driver collect is
-needed, and zero rows are merged in with a union plus aggregate.
+needed, and zero rows are merged in with a union plus aggregate.  The sparse
+counts are checkpointed to the shared checkpoint folder before they are
+densified: bounds, key grid and zero fill all read them, and without the
+checkpoint each of those reads would rescan the event table.
 """
 
 from __future__ import annotations
@@ -16,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from beatwise.functions.dates import month_sequence, month_start
+from beatwise.sources.store import materialize
 
 
 def monthly_counts(rows: DataFrame, keys: Sequence[str], count_name: str = "shootings") -> DataFrame:
@@ -55,9 +59,15 @@ def month_panel(
 ) -> DataFrame:
     """Dense panel: every key tuple seen in ``counts`` times every month in the bounds.
 
-    ``first_month`` and ``last_month`` are month-start date columns, usually
-    scalar subqueries over the counts (``DataFrame.scalar``).
+    ``first_month`` and ``last_month`` are month-start date columns (literals
+    or scalar subqueries).  ``counts`` is checkpointed first.
     """
+    return _densify(materialize(counts), keys, first_month, last_month, value)
+
+
+def _densify(
+    counts: DataFrame, keys: Sequence[str], first_month: Column, last_month: Column, value: str
+) -> DataFrame:
     grid = counts.select(*keys).distinct().select(
         *keys, F.explode(month_sequence(first_month, last_month)).alias("month_date")
     )
@@ -66,16 +76,22 @@ def month_panel(
 
 def observed_month_panel(counts: DataFrame, keys: Sequence[str], value: str = "shootings") -> DataFrame:
     """Dense panel over the observed month range (earliest to latest month in ``counts``)."""
-    first = counts.agg(F.min("month_date")).scalar()
-    last = counts.agg(F.max("month_date")).scalar()
-    return month_panel(counts, keys, first, last, value)
+    counts = materialize(counts)
+    bounds = counts.agg(
+        F.struct(F.min("month_date").alias("lo"), F.max("month_date").alias("hi"))
+    ).scalar()
+    return _densify(counts, keys, bounds["lo"], bounds["hi"], value)
 
 
 def whole_year_panel(counts: DataFrame, keys: Sequence[str], value: str = "shootings") -> DataFrame:
     """Dense panel over whole calendar years, from January of the earliest year to December of the latest."""
-    first = F.make_date(counts.agg(F.min(F.year("month_date"))).scalar(), F.lit(1), F.lit(1))
-    last = F.make_date(counts.agg(F.max(F.year("month_date"))).scalar(), F.lit(12), F.lit(1))
-    return month_panel(counts, keys, first, last, value)
+    counts = materialize(counts)
+    years = counts.agg(
+        F.struct(F.min(F.year("month_date")).alias("lo"), F.max(F.year("month_date")).alias("hi"))
+    ).scalar()
+    first = F.make_date(years["lo"], F.lit(1), F.lit(1))
+    last = F.make_date(years["hi"], F.lit(12), F.lit(1))
+    return _densify(counts, keys, first, last, value)
 
 
 def single_year_panel(counts: DataFrame, keys: Sequence[str], year: int, value: str = "shootings") -> DataFrame:
