@@ -5,7 +5,9 @@ aggregate of ``count_if``; a zero denominator gives NULL.  ROC and AUC first
 group rows by distinct score (partial aggregation, so the rows themselves
 never move), then accumulate class totals over the ordered distinct scores;
 ties at one score earn half credit.  The distinct-score table is as large as
-the number of distinct scores, not the number of rows.
+the number of distinct scores, not the number of rows, and its running
+totals are computed range-partitioned (:func:`beatwise.operators.quality.running_sums`),
+so no step gathers the scores into one task.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatwise.operators.quality import running_sums
+
 # Metric keys and the display names reported beside them.
 METRIC_NAMES = {
     "true_positive": "True positives",
@@ -56,11 +60,7 @@ def score_classes(df: DataFrame, truth: str, score: str, positive: str = "yes")
 def roc_auc_value(df: DataFrame, truth: str, score: str, positive: str = "yes") -> Column:
     """Scalar subquery: P(random positive scores above random negative), ties half."""
     by_score = score_classes(df, truth, score, positive)
-    below = F.coalesce(
-        F.sum("neg").over(Window.orderBy("score").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0),
-    )
-    pairs = by_score.withColumn("neg_below", below)
+    pairs = running_sums(by_score, "score", {"neg_below": "neg"}, inclusive=False)
     return pairs.agg(
         _ratio(
             F.sum(F.col("pos") * F.col("neg_below") + 0.5 * F.col("pos") * F.col("neg")),
@@ -97,16 +97,11 @@ def binned_roc_auc(df: DataFrame, truth: str, score: str, positive: str = "yes",
 def roc_curve(df: DataFrame, truth: str, score: str, positive: str = "yes") -> DataFrame:
     """Exact ROC points: one per distinct score t (positive when score >= t), plus -Inf and +Inf."""
     by_score = score_classes(df, truth, score, positive)
-    at_or_above = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, 0)
     totals = by_score.agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     p_all = totals.select("P").scalar()
     n_all = totals.select("N").scalar()
-    points = by_score.select(
+    points = running_sums(by_score, "score", {"tp": "pos", "fp": "neg"}, descending=True).select(
         F.col("score").alias("threshold"),
-        F.sum("pos").over(at_or_above).alias("tp"),
-        F.sum("neg").over(at_or_above).alias("fp"),
-    ).select(
-        "threshold",
         _ratio(n_all - F.col("fp"), n_all).alias("specificity"),
         _ratio(F.col("tp"), p_all).alias("sensitivity"),
     )

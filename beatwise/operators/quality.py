@@ -134,3 +134,47 @@ def with_global_position(df: DataFrame, order: Sequence[str], partitions: int |
         .withColumn("position", (F.col("_offset") + F.col("_index") + 1).cast("long"))
         .drop("_id", "_part", "_index", "_offset")
     )
+
+
+def running_sums(
+    df: DataFrame,
+    order: str,
+    sums: dict[str, str],
+    descending: bool = False,
+    inclusive: bool = True,
+    partitions: int | None = None,
+) -> DataFrame:
+    """``df`` with running totals along a global order, computed without a single-task window.
+
+    ``sums`` maps each new column to the column it totals over the rows
+    before the current one in ``order`` (and the current row too when
+    ``inclusive``).  ``order`` must be unique per row, as it is for a table
+    grouped by that column.  Rows are range-partitioned on ``order`` and
+    checkpointed so partition ids are fixed; per-partition totals (one row
+    per partition) give each partition's offset, and a window within each
+    partition adds the local running total.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    key = F.col(order).desc_nulls_last() if descending else F.col(order).asc_nulls_last()
+    ranged = df.repartitionByRange(n_parts, key).withColumn("_part", F.spark_partition_id()).checkpoint(
+        eager=True
+    )
+    sources = sorted(set(sums.values()))
+    totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_total_{c}") for c in sources])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_part", *[F.coalesce(F.sum(f"_total_{c}").over(before), F.lit(0)).alias(f"_offset_{c}") for c in sources]
+    )
+    local = Window.partitionBy("_part").orderBy(key).rowsBetween(
+        Window.unboundedPreceding, 0 if inclusive else -1
+    )
+    joined = ranged.join(F.broadcast(offsets), "_part")
+    return joined.select(
+        *df.columns,
+        *[
+            (F.col(f"_offset_{src}") + F.coalesce(F.sum(src).over(local), F.lit(0))).alias(name)
+            for name, src in sums.items()
+        ],
+    )

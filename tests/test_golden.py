@@ -232,3 +232,51 @@ def test_zero_denominators_give_null(spark):
     df = spark.createDataFrame([(0.2, "no", "no")], "score double, truth string, estimate string")
     table = {r.metric: r.estimate for r in evaluation.metric_table(df, "truth", "estimate", "score").collect()}
     assert table["precision"] is None and table["recall"] is None and table["roc_auc"] is None
+
+
+def tied_scores(spark, n=600, seed=7):
+    """Made-up scores with many ties (20 distinct values) and random truth."""
+    import random
+
+    rng = random.Random(seed)
+    rows = [(rng.randrange(20) / 20.0, rng.choice(["yes", "no", "no"])) for _ in range(n)]
+    return rows, spark.createDataFrame(rows, "score double, truth string").repartition(5)
+
+
+def test_exact_auc_matches_pairwise_count(spark):
+    rows, df = tied_scores(spark)
+    pos = [s for s, t in rows if t == "yes"]
+    neg = [s for s, t in rows if t == "no"]
+    wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
+    got = df.select(evaluation.roc_auc_value(df, "truth", "score").alias("auc")).first().auc
+    assert math.isclose(got, wins / (len(pos) * len(neg)), rel_tol=1e-12)
+
+
+def test_roc_points_match_brute_force(spark):
+    rows, df = tied_scores(spark, seed=11)
+    n_pos = sum(t == "yes" for _, t in rows)
+    n_neg = len(rows) - n_pos
+    want = set()
+    for t in sorted({s for s, _ in rows}):
+        tp = sum(1 for s, y in rows if s >= t and y == "yes")
+        fp = sum(1 for s, y in rows if s >= t and y == "no")
+        want.add((t, round((n_neg - fp) / n_neg, 9), round(tp / n_pos, 9)))
+    got = {
+        (r.threshold, round(r.specificity, 9), round(r.sensitivity, 9))
+        for r in evaluation.roc_curve(df, "truth", "score").collect()
+        if not math.isinf(r.threshold)
+    }
+    assert got == want
+
+
+@pytest.mark.parametrize("descending,inclusive", [(False, False), (False, True), (True, True), (True, False)])
+def test_running_sums_match_cumulative_sums(spark, descending, inclusive):
+    values = [(k, (k * 37) % 11) for k in range(200)]
+    df = spark.createDataFrame(values, "k int, v long")
+    got = {r.k: r.total for r in quality.running_sums(df, "k", {"total": "v"}, descending, inclusive, partitions=6).collect()}
+    ordered = sorted(values, reverse=descending)
+    want, acc = {}, 0
+    for k, v in ordered:
+        want[k] = acc + v if inclusive else acc
+        acc += v
+    assert got == want
