@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from beatwise.functions.labels import percent_label, rounded, short_decimal_label
 from beatwise.operators.panel import month_panel, monthly_counts, yearly_counts, zero_fill
 from beatwise.functions.dates import month_sequence
+from beatwise.sources.store import materialize
 
 # Risk tier names, lowest to highest, and their order numbers 1-4.
 TIER_LEVELS = ["Low", "Moderate", "High", "Very High"]
@@ -136,8 +137,10 @@ def yearly_risk_tiers(counted: DataFrame, entity: str = "precinct") -> DataFrame
 
     Each (entity, year) with rows gets its 12 months zero-filled; the cuts of
     a year come from a window partitioned by year over the per-entity rows.
+    The sparse monthly counts are checkpointed, so the key grid and the zero
+    fill read them instead of rescanning the events.
     """
-    counts = monthly_counts(counted, [entity]).withColumn("year", F.year("month_date"))
+    counts = materialize(monthly_counts(counted, [entity]).withColumn("year", F.year("month_date")))
     active = counts.select(entity, "year").distinct()
     grid = active.select(
         entity,

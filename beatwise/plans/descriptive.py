@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from beatwise.functions.dates import weekday_name
 from beatwise.operators.panel import monthly_counts, yearly_counts
 from beatwise.plans.inputs import clean_victims, counted_victims, with_clean
+from beatwise.sources.store import materialize
 
 
 def _frequency(df: DataFrame, col: str) -> DataFrame:
@@ -67,7 +68,7 @@ def victim_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("victims"),
         F.count_if(F.col("statistical_murder_flag")).cast("long").alias("fatal"),
     )
-    total = clean.agg(F.count(F.lit(1))).scalar()
+    total = F.sum("victims").over(Window.partitionBy())
     return groups.withColumn("share", F.col("victims") / total)
 
 
@@ -78,7 +79,7 @@ def location_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("statistical_murder_flag")).cast("long").alias("fatal"),
     )
-    total = rows.agg(F.count(F.lit(1))).scalar()
+    total = F.sum("n").over(Window.partitionBy())
     return groups.select("location_desc", "n", "fatal", (F.col("n") / total).alias("share"))
 
 
@@ -121,9 +122,16 @@ def fatality_share_by_precinct_year(spark: SparkSession, data_dir: str) -> DataF
 
 
 def seasonal_month_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total, average per year and share of victims for each calendar month 1-12."""
+    """Total, average per year and share of victims for each calendar month 1-12.
+
+    Rows are counted once per (year, month); that small table is checkpointed
+    and the month totals, the year span and the grand total all read it.
+    """
     rows = clean_victims(spark, data_dir).where(F.col("occur_date").isNotNull())
-    counts = rows.groupBy("month_number").agg(F.count(F.lit(1)).alias("total"))
+    per_year_month = materialize(
+        rows.groupBy("year", "month_number").agg(F.count(F.lit(1)).alias("total"))
+    )
+    counts = per_year_month.groupBy("month_number").agg(F.sum("total").alias("total"))
     months = spark.range(1).select(F.explode(F.sequence(F.lit(1), F.lit(12))).alias("month_number"))
     filled = (
         months.select("month_number", F.lit(0).cast("long").alias("total"))
@@ -131,14 +139,17 @@ def seasonal_month_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("month_number")
         .agg(F.sum("total").alias("total"))
     )
-    years = rows.agg((F.max("year") - F.min("year") + 1)).scalar()
-    all_rows = rows.agg(F.count(F.lit(1))).scalar()
+    span = per_year_month.agg(
+        F.struct(
+            (F.max("year") - F.min("year") + 1).alias("years"), F.sum("total").alias("rows")
+        )
+    ).scalar()
     return filled.select(
         F.col("month_number").cast("int"),
         F.date_format(F.make_date(F.lit(2000), F.col("month_number"), F.lit(1)), "MMMM").alias("month"),
         F.col("total").cast("long"),
-        (F.col("total") / years).alias("average_per_year"),
-        (F.col("total") / all_rows).alias("share"),
+        (F.col("total") / span["years"]).alias("average_per_year"),
+        (F.col("total") / span["rows"]).alias("share"),
     )
 
 

@@ -264,11 +264,10 @@ def borough_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def precinct_year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-filled yearly counts per precinct with change and percent change from the previous year."""
-    counts = yearly_counts(counted_victims(spark, data_dir), ["precinct"])
-    lo = counts.agg(F.min("year")).scalar()
-    hi = counts.agg(F.max("year")).scalar()
+    counts = materialize(yearly_counts(counted_victims(spark, data_dir), ["precinct"]))
+    bounds = counts.agg(F.struct(F.min("year").alias("lo"), F.max("year").alias("hi"))).scalar()
     grid = counts.select("precinct").distinct().select(
-        "precinct", F.explode(F.sequence(lo, hi)).alias("year")
+        "precinct", F.explode(F.sequence(bounds["lo"], bounds["hi"])).alias("year")
     )
     panel = zero_fill(grid, counts, ["precinct", "year"])
     w = Window.partitionBy("precinct").orderBy("year")
