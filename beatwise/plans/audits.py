@@ -132,28 +132,35 @@ def occur_date_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One-row validation summary of the clean table: counts, ranges and missing values."""
-    clean = clean_victims(spark, data_dir)
+    """One-row validation summary of the clean table: counts, ranges and missing values.
+
+    The table is read once: rows equal in every column are grouped with their
+    number of copies (collapsed map-side), and every figure is an aggregate
+    over those groups weighted by ``copies``.
+    """
+    groups = quality.copy_groups(clean_victims(spark, data_dir))
+    copies = F.col("copies")
+
+    def weighted(cond):
+        return F.coalesce(F.sum(F.when(cond, copies)), F.lit(0)).cast("long")
 
     def missing(c):
-        return F.count_if(F.col(c).isNull()).cast("long")
+        return weighted(F.col(c).isNull())
 
-    return clean.agg(
-        F.count(F.lit(1)).alias("records"),
+    return groups.agg(
+        F.coalesce(F.sum(copies), F.lit(0)).cast("long").alias("records"),
         F.count_distinct("incident_key").alias("distinct_incident_keys"),
         F.min("occur_date").alias("first_date"),
         F.max("occur_date").alias("last_date"),
-        F.count_if(F.col("statistical_murder_flag")).cast("long").alias("fatal_records"),
+        weighted(F.col("statistical_murder_flag")).alias("fatal_records"),
         missing("occur_date").alias("missing_date"),
         missing("occur_time").alias("missing_time"),
         missing("boro").alias("missing_boro"),
         missing("precinct").alias("missing_precinct"),
         missing("latitude").alias("missing_latitude"),
         missing("longitude").alias("missing_longitude"),
-        F.count_if(F.col("latitude").isNull() | F.col("longitude").isNull())
-        .cast("long")
-        .alias("missing_either_coordinate"),
-        quality.surplus_copies(clean).alias("surplus_duplicates"),
+        weighted(F.col("latitude").isNull() | F.col("longitude").isNull()).alias("missing_either_coordinate"),
+        F.coalesce(F.sum(copies - 1), F.lit(0)).cast("long").alias("surplus_duplicates"),
         F.count_distinct("precinct").alias("distinct_precincts"),
         F.count_distinct("boro").alias("distinct_boroughs"),
         F.min("latitude").alias("min_latitude"),

@@ -14,7 +14,7 @@ from beatwise.operators.panel import monthly_counts
 from beatwise.operators.quantiles import bracketed_percentiles
 from beatwise.plans.audits import write_clean_table
 from beatwise.plans.inputs import clean_victims, raw_victims, revisions, with_clean
-from beatwise.sources.store import job_folder, latest_version, read_snapshot, write_snapshot
+from beatwise.sources.store import job_folder, latest_version, materialize, read_snapshot, write_snapshot
 
 # Revisions arriving more than this many hours after recording are late (30 days).
 LATE_AFTER_HOURS = 720.0
@@ -104,10 +104,14 @@ def late_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The median is exact but computed without gathering a month into one
     task (see :func:`beatwise.operators.quantiles.bracketed_percentiles`).
+    Its passes and the monthly aggregate read one checkpointed two-column
+    projection of the distinct revisions rather than the revision table.
     """
-    rows = rev.distinct_revisions(revisions(spark, data_dir)).select(
-        F.trunc(F.to_date("received_at"), "month").alias("month_date"),
-        rev.delay_hours().alias("delay_hours"),
+    rows = materialize(
+        rev.distinct_revisions(revisions(spark, data_dir)).select(
+            F.trunc(F.to_date("received_at"), "month").alias("month_date"),
+            rev.delay_hours().alias("delay_hours"),
+        )
     )
     per_month = rows.groupBy("month_date").agg(
         F.count(F.lit(1)).alias("revisions"),
