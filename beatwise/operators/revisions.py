@@ -94,24 +94,34 @@ def incident_effects(revisions: DataFrame) -> DataFrame:
     )
 
 
-def apply_revisions(clean: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The clean table with revisions merged: deleted incidents removed, revised fields replaced.
+def revised_rows(clean: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Every clean row with its incident's revisions merged and a ``deleted`` flag; other columns pass through.
 
-    Rows of unrevised incidents, copies included, pass unchanged.  Calendar
-    columns are recomputed from the (possibly new) date and time.  Applying
-    the same revisions again gives the same table.
+    Revised fields are replaced and calendar columns recomputed from the
+    (possibly new) date and time.  Rows of deleted incidents stay, flagged,
+    so a caller can compare each row before and after in one pass.
     """
     effects = incident_effects(revisions)
-    joined = clean.join(effects, "incident_key", "left").where(~F.coalesce(F.col("deleted"), F.lit(False)))
+    joined = clean.join(effects, "incident_key", "left")
     replaced = {}
     for field, target in REVISED_FIELDS.items():
         replaced[target] = F.when(F.col(f"{field}.set"), F.col(f"{field}.value")).otherwise(F.col(target))
-    merged = joined.withColumns(replaced)
+    merged = joined.withColumns(replaced).withColumn("deleted", F.coalesce(F.col("deleted"), F.lit(False)))
     calendar = calendar_columns("occur_date", "occur_time")
     merged = merged.withColumns(
         {c: calendar[c].cast(CLEAN_SCHEMA[c].dataType) for c in CALENDAR_COLUMNS}
     )
-    return merged.select(*CLEAN_COLUMNS)
+    return merged.drop(*REVISED_FIELDS)
+
+
+def apply_revisions(clean: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The clean table with revisions merged: deleted incidents removed, revised fields replaced.
+
+    Rows of unrevised incidents, copies included, pass unchanged.  Calendar
+    columns are recomputed from the (possibly new) date and time.  Applying
+    the same revisions again gives the same table.
+    """
+    return revised_rows(clean, revisions).where(~F.col("deleted")).select(*CLEAN_COLUMNS)
 
 
 def orphan_revisions(revisions: DataFrame, known_keys: DataFrame) -> DataFrame:

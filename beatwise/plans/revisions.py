@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.operators import revisions as rev
-from beatwise.operators.cleaning import CLEAN_COLUMNS, check_clean_schema, counted_rows
-from beatwise.operators.panel import monthly_counts
+from beatwise.operators.cleaning import CLEAN_COLUMNS, check_clean_schema
+from beatwise.functions.dates import month_start
 from beatwise.operators.quantiles import bracketed_percentiles
 from beatwise.plans.audits import write_clean_table
 from beatwise.plans.inputs import clean_victims, raw_victims, revisions, with_clean
@@ -67,17 +67,41 @@ def apply_incident_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Victim counts per precinct and month before and after revisions, where they differ.
 
-    Both sides are counted in one union-then-aggregate, so no join is needed.
+    The clean table is read once: each row carries its original precinct and
+    month through the revision merge and contributes a "before" and an
+    "after" entry, and both sides are counted in one aggregate.
     """
-    clean = clean_victims(spark, data_dir)
-    after = rev.apply_revisions(clean, revisions(spark, data_dir))
-    before_counts = monthly_counts(counted_rows(clean), ["precinct"], "n").select(
-        "precinct", "month_date", F.col("n").alias("before"), F.lit(0).cast("long").alias("after")
+    clean = clean_victims(spark, data_dir).withColumns(
+        {"_before_precinct": F.col("precinct"), "_before_month": month_start(F.col("occur_date"))}
     )
-    after_counts = monthly_counts(counted_rows(after), ["precinct"], "n").select(
-        "precinct", "month_date", F.lit(0).cast("long").alias("before"), F.col("n").alias("after")
-    )
-    both = before_counts.unionByName(after_counts).groupBy("precinct", "month_date").agg(
+    merged = rev.revised_rows(clean, revisions(spark, data_dir))
+    before_counted = F.col("_before_precinct").isNotNull() & F.col("_before_month").isNotNull()
+    after_counted = ~F.col("deleted") & F.col("precinct").isNotNull() & F.col("occur_date").isNotNull()
+    sides = merged.select(
+        F.explode(
+            F.array(
+                F.when(
+                    before_counted,
+                    F.struct(
+                        F.col("_before_precinct").alias("precinct"),
+                        F.col("_before_month").alias("month_date"),
+                        F.lit(1).cast("long").alias("before"),
+                        F.lit(0).cast("long").alias("after"),
+                    ),
+                ),
+                F.when(
+                    after_counted,
+                    F.struct(
+                        F.col("precinct"),
+                        month_start(F.col("occur_date")).alias("month_date"),
+                        F.lit(0).cast("long").alias("before"),
+                        F.lit(1).cast("long").alias("after"),
+                    ),
+                ),
+            )
+        ).alias("side")
+    ).where(F.col("side").isNotNull()).select("side.*")
+    both = sides.groupBy("precinct", "month_date").agg(
         F.sum("before").cast("long").alias("before"), F.sum("after").cast("long").alias("after")
     )
     return both.where(F.col("before") != F.col("after")).withColumn(
