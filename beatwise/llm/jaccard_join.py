@@ -43,16 +43,16 @@ ALIKE = 0.5
 MARGIN = 4 * (MIN_JACCARD * (1 - MIN_JACCARD) / TOKENS) ** 0.5
 
 MULTIPLIERS = mixed(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
-PLACES = np.arange(TOKENS, dtype=np.uint64) << np.uint64(16)
+PLACES = np.arange(TOKENS, dtype=np.uint64) << np.uint64(32)
 CHOSEN_BELOW = np.uint64(2**64 / (MIN_JACCARD * TOKENS))
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
-    """16 bits of the smallest shingle under each of 128 hash functions."""
+    """32 bits of the smallest shingle under each of 128 hash functions."""
     least = np.full(TOKENS, np.iinfo(np.uint64).max, np.uint64)
     for at in range(0, len(hashes), 1024):
         least = np.minimum(least, (hashes[at : at + 1024, None] * MULTIPLIERS).min(axis=0))
-    return (mixed(least) >> np.uint64(48)).astype("<u2")
+    return (mixed(least) >> np.uint64(32)).astype("<u4")
 
 
 def _digest(hashes: np.ndarray) -> bytes:
@@ -93,7 +93,7 @@ def _split(sets: DataFrame, runs: int) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, 2000):
                 batch = whole.slice(at, 2000)
-                marks = np.frombuffer(b"".join(batch.column("signature").to_pylist()), "<u2").reshape(-1, TOKENS)
+                marks = np.frombuffer(b"".join(batch.column("signature").to_pylist()), "<u4").reshape(-1, TOKENS)
                 old = batch.column("bucket").to_numpy().astype(np.uint64)
                 for run in range(runs):
                     rows, new = _choices(mixed(old + np.uint64(run)), marks.astype(np.uint64))
@@ -163,7 +163,7 @@ def _candidate_links(buckets: DataFrame, classes: DataFrame) -> DataFrame:
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for nodes, _, payloads in _groups(batches, "signature"):
-            marks = np.frombuffer(b"".join(payloads), "<u2").reshape(-1, TOKENS)
+            marks = np.frombuffer(b"".join(payloads), "<u4").reshape(-1, TOKENS)
             least = (MIN_JACCARD - MARGIN) * TOKENS
             root = _roots(len(nodes), lambda i, rest: (marks[rest] == marks[i]).sum(axis=1) >= least)
             linked = np.flatnonzero(root != np.arange(len(nodes)))
