@@ -22,13 +22,13 @@ from beatwise.llm.tokens import default_tokenizer, encoded_texts
 from beatwise.sources.tables import read_table
 
 BACKOFF = 0.4
-BLOCK_TOKENS = 3_000_000
+BLOCK_TOKENS = 1_000_000
 BLOCK = "block long, doc_ids array<long>, sizes array<long>, ids binary"
 SCORES = "doc_id long, n_tokens long, log10_score double"
 
 
 def _token_blocks(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """The ids of about three million tokens of neighbouring documents per row."""
+    """The ids of about a million tokens of neighbouring documents per row."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
