@@ -145,15 +145,17 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return map_token_blocks(spark, path, lambda doc_id, ids: (doc_id, ids.tolist()), "doc_id long, ids array<long>")
 
 
-def with_start(documents: DataFrame) -> DataFrame:
-    """``documents`` with ``start``, the number of ids in all documents before each in file order.
+def with_start(documents: DataFrame, path: str) -> DataFrame:
+    """``documents`` of the token files at ``path`` with ``start``, the number of ids in all documents before each.
 
-    Positions name the file and the row in it, so one sum per file and a
-    running sum inside each file are enough.
+    Positions name the file and the row in it, so one sum per file, from the
+    stored sizes, and a running sum inside each file are enough.
     """
-    parts = documents.withColumn("part", F.shiftright("position", 33))
+    part = F.shiftright("position", 33).alias("part")
+    parts = documents.select("*", part)
+    sizes = documents.sparkSession.read.schema(BLOCKS).parquet(f"{path}/blocks").select("n_tokens", part)
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    before = parts.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(
+    before = sizes.groupBy("part").agg(F.sum("n_tokens").alias("n")).select(
         "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")
     )
     inside = Window.partitionBy("part").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
@@ -177,4 +179,4 @@ def stored_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda doc_id, ids: (doc_id, len(ids), zlib.crc32(ids.astype("<u4").tobytes())),
         "doc_id long, n_tokens long, ids_crc32 long",
     )
-    return with_start(found).select("doc_id", "start", "n_tokens", "ids_crc32")
+    return with_start(found, path).select("doc_id", "start", "n_tokens", "ids_crc32")
