@@ -132,6 +132,9 @@ def fit_increase_model(train: DataFrame, model_path: str | None = None) -> Pipel
         model = increase_pipeline().fit(rows)
     finally:
         rows.unpersist()
+    regression = model.stages[-1]
+    if regression.summary.totalIterations >= regression.getMaxIter():
+        raise RuntimeError(f"the fit has not converged after {regression.getMaxIter()} iterations")
     if model_path:
         model.write().overwrite().save(model_path)
     return model
@@ -148,13 +151,18 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 def coefficient_table(model: PipelineModel, nominal: Sequence[str] = NOMINAL_PREDICTORS,
                       numeric: Sequence[str] = NUMERIC_PREDICTORS) -> list[tuple[str, float]]:
-    """Intercept and one coefficient per encoded predictor, named ``variable_level`` or the column."""
+    """Intercept and one coefficient per encoded predictor, named ``variable_level`` or the column.
+
+    Each nominal variable has a further slot, ``variable_(unseen)``, for
+    levels that training rows don't have.
+    """
     stages = model.stages
     names: list[str] = []
     for i, c in enumerate(nominal):
         labels = stages[2 * i].labels
         names.extend(f"{c}_{level}" for level in labels)
+        names.append(f"{c}_(unseen)")
     names.extend(numeric)
     lr = stages[-1]
     coefs = lr.coefficients.toArray().tolist()
-    return [("(Intercept)", float(lr.intercept)), *zip(names, [float(x) for x in coefs])]
+    return [("(Intercept)", float(lr.intercept)), *zip(names, coefs, strict=True)]

@@ -8,9 +8,11 @@ probabilities are compared: coefficients of collinear columns are not unique.
 
 from __future__ import annotations
 
+import math
 import os
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from beatwise.operators import model as increase_model
@@ -86,3 +88,16 @@ def test_scaling_statistics_cover_every_level(spark, data_root):
         assert stats[f"{c}_unknown"].zero_variance is True
     assert all(f"month_number_{m}" in stats for m in range(1, 13))
     assert set(increase_model.NUMERIC_PREDICTORS) <= set(stats)
+
+
+def test_reported_coefficients_give_the_predicted_probabilities(spark, data_root):
+    train, test = modeling.labelled_sets(spark, os.path.join(data_root, "sf0.001"))
+    fitted = increase_model.fit_increase_model(train)
+    terms = dict(increase_model.coefficient_table(fitted))
+    rows = increase_model.score(fitted, test).limit(200).collect()
+    for row in rows:
+        z = terms["(Intercept)"]
+        for c in increase_model.NOMINAL_PREDICTORS:
+            z += terms.get(f"{c}_{row[f'{c}_level']}", terms[f"{c}_(unseen)"])
+        z += sum(terms[c] * row[c] for c in increase_model.NUMERIC_PREDICTORS)
+        assert 1 / (1 + math.exp(-z)) == pytest.approx(row["pred_yes"], abs=1e-9)
