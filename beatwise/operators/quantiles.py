@@ -86,7 +86,7 @@ def bracketed_percentiles(
     Returns ``keys``, ``p`` and ``value`` (one row per group and wanted ``p``)
     over non-null values.  The sketch's guaranteed rank error is ``n /
     accuracy``; brackets are widened to three times that, and a group whose
-    bracket still misses the wanted ranks falls back to its whole range, so
+    bracket still misses the wanted ranks falls back to its distinct values, so
     the result is always exact.
     """
     keys = list(keys)
@@ -143,16 +143,16 @@ def bracketed_percentiles(
         F.when(F.col("ok"), F.col("below")).otherwise(F.lit(0)).alias("below"),
     )
 
-    cand = rows.join(small(brackets), keys).where(
-        F.col("lo_v").isNull() | ((F.col("v") >= F.col("lo_v")) & (F.col("v") <= F.col("hi_v")))
+    # Equal values are merged before the shuffle, so heavy ties cost one row each.
+    cand = (
+        rows.groupBy(*keys, "v").agg(F.count(F.lit(1)).alias("times"))
+        .join(small(brackets), keys)
+        .where(F.col("lo_v").isNull() | ((F.col("v") >= F.col("lo_v")) & (F.col("v") <= F.col("hi_v"))))
     )
-    w = Window.partitionBy(*keys, "p").orderBy("v")
-    ranked = cand.withColumn("rank", F.row_number().over(w) + F.col("below"))
-    picked = ranked.where((F.col("rank") == F.col("r1")) | (F.col("rank") == F.col("r2")))
-    result = picked.groupBy(*keys, "p").agg(
-        (
-            (1 - F.first("frac")) * F.min_by("v", "rank")
-            + F.first("frac") * F.max_by("v", "rank")
-        ).alias("value")
+    w = Window.partitionBy(*keys, "p").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = cand.withColumn("last", F.sum("times").over(w) + F.col("below"))
+    holds = lambda rank: (F.col("last") >= F.col(rank)) & (F.col("last") - F.col("times") < F.col(rank))
+    result = ranked.where(holds("r1") | holds("r2")).groupBy(*keys, "p").agg(
+        ((1 - F.first("frac")) * F.min("v") + F.first("frac") * F.max("v")).alias("value")
     )
     return result.drop("_group") if whole else result

@@ -5,7 +5,8 @@ Ingestion is restart-safe without a transactional table format:
 * every run gets a fresh ``batch`` id; accepted rows and rejected lines of
   that run are written to partition ``batch=<id>``;
 * the manifest (one row per processed file, with its batch) is appended
-  last, and it is the commit: readers only read batches named in it;
+  last, and it is the commit: readers only read a file's rows from the batch
+  that the manifest names for it, even if only part of an append is visible;
 * a run that stops before its manifest append leaves an uncommitted batch
   that readers ignore; the restart finds the same files unprocessed and
   ingests them again under a new batch, so no file's rows appear twice.
@@ -27,7 +28,7 @@ from beatwise.operators.cleaning import counted_rows
 from beatwise.operators.panel import monthly_counts
 from beatwise.plans.inputs import clean_victims
 from beatwise.sources import feed
-from beatwise.sources.store import job_folder, latest_version, path_exists, read_snapshot, write_snapshot
+from beatwise.sources.store import latest_version, path_exists, read_snapshot, run_folder, write_snapshot
 from beatwise.sources.tables import FEED_LINES, RAW_VICTIM_COLUMNS, read_table
 
 INGEST_OUTPUT = [
@@ -53,6 +54,9 @@ INGEST_OUTPUT = [
 ]
 
 
+LINES = "file_name string, line_no int, line string, delivered_at timestamp"
+
+
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered feed lines."""
     return read_table(spark, data_dir, FEED_LINES)
@@ -63,8 +67,12 @@ def _committed(spark: SparkSession, store: str, table: str) -> DataFrame | None:
     data_path = f"{store}/{table}"
     if not (path_exists(spark, manifest_path) and path_exists(spark, data_path)):
         return None
-    batches = spark.read.parquet(manifest_path).select("batch").distinct()
-    return spark.read.parquet(data_path).join(batches, "batch", "left_semi")
+    lines = feed.judge_lines(spark.createDataFrame([], LINES))
+    schema = (feed.accepted_rows(lines) if table == "clean" else feed.rejected_lines(lines)).schema
+    names = list(schema.names)
+    files = spark.read.parquet(manifest_path).select("batch", "file_name").distinct()
+    rows = spark.read.schema(schema.add("batch", "string")).parquet(data_path)
+    return rows.join(files, ["batch", "file_name"], "left_semi").select(*names)
 
 
 def processed_files(spark: SparkSession, store: str) -> DataFrame | None:
@@ -104,7 +112,7 @@ def committed_feed_rows(spark: SparkSession, store: str) -> DataFrame:
     rows = _committed(spark, store, "clean")
     if rows is None:
         raise ValueError(f"nothing ingested at {store}")
-    return rows.drop("batch")
+    return rows
 
 
 def committed_quarantine(spark: SparkSession, store: str) -> DataFrame:
@@ -112,7 +120,7 @@ def committed_quarantine(spark: SparkSession, store: str) -> DataFrame:
     rows = _committed(spark, store, "quarantine")
     if rows is None:
         raise ValueError(f"nothing ingested at {store}")
-    return rows.drop("batch")
+    return rows
 
 
 def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +129,7 @@ def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns one row per accepted line with its file, line number, delivery
     time and the main clean columns.
     """
-    rows = ingest_feed(spark, feed_lines(spark, data_dir), job_folder(spark, "feed_store"))
+    rows = ingest_feed(spark, feed_lines(spark, data_dir), run_folder(spark, "feed_store"))
     return rows.select(*INGEST_OUTPUT)
 
 
@@ -176,7 +184,7 @@ def merge_feed_counts(spark: SparkSession, table_root: str, clean: DataFrame, li
 
 def merge_feed_into_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precinct-month counts of the main table with accepted feed rows merged in."""
-    root = job_folder(spark, "monthly_counts")
+    root = run_folder(spark, "monthly_counts")
     return merge_feed_counts(spark, root, clean_victims(spark, data_dir), feed_lines(spark, data_dir))
 
 

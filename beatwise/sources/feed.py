@@ -29,7 +29,7 @@ FIELD_COUNT = len(RAW_VICTIM_COLUMNS)
 TEXT_SCHEMA_DDL = ", ".join(f"`{c}` STRING" for c in RAW_VICTIM_COLUMNS)
 # A double-quoted field that starts a line or follows a comma, up to its closing
 # quote (or the end of a truncated line); doubled quotes inside are part of it.
-QUOTED_FIELD = r'(^|,)"(?:[^"]|"")*("|$)'
+QUOTED_FIELD = r'(^|,)"[^"]*+(?:""[^"]*+)*+("|$)'
 BYTE_ORDER_MARK = "\ufeff"
 
 

@@ -34,6 +34,15 @@ def job_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/beatwise/{job}/{uuid.uuid4().hex}"
 
 
+def run_folder(spark: SparkSession, job: str) -> str:
+    """The folder of the run that the session setting ``spark.beatwise.run`` names, or else a new one.
+
+    A job that keeps state there continues where the stopped run of that name ended.
+    """
+    run = spark.conf.get("spark.beatwise.run", None)
+    return f"{checkpoint_root(spark)}/beatwise/{job}/run-{run}" if run else job_folder(spark, job)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` usable by pointing it at the configured shared folder."""
     sc = spark.sparkContext
@@ -107,25 +116,6 @@ def write_snapshot(
     return spark.read.parquet(f"{root}/v{version}/data")
 
 
-def append_rows(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append ``df`` to the Parquet table at ``path``.
-
-    With ``partition_by``, partitions present in ``df`` are replaced rather
-    than appended (dynamic partition overwrite), which makes a retried write
-    of the same partitions idempotent.
-    """
-    writer = df.write
-    if partition_by:
-        writer = (
-            writer.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-        )
-    else:
-        writer = writer.mode("append")
-    writer.parquet(path)
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -134,7 +124,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 __all__ = [
-    "append_rows",
     "checkpoint_root",
     "ensure_checkpoint_dir",
     "job_folder",
@@ -142,5 +131,6 @@ __all__ = [
     "materialize",
     "path_exists",
     "read_snapshot",
+    "run_folder",
     "write_snapshot",
 ]

@@ -8,6 +8,7 @@ delivered: upper-case names, text dates and times, dirty categories.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,22 +61,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Read headered CSV files with every column as text.
+def scan_csv(spark: SparkSession, path: str, columns: Sequence[str] = tuple(RAW_VICTIM_COLUMNS)) -> DataFrame:
+    """Read headered CSV files with every column as text, taking ``columns`` by their header names.
 
-    Nothing is inferred: the reader only splits fields (double-quoted fields
-    may hold commas, doubled quotes stand for one quote).  Typing, trimming
-    and null tokens are left to :func:`beatwise.operators.cleaning.clean_incidents`,
-    which treats CSV input and typed Parquet input alike.
+    Case, spaces around a name and a byte-order mark don't matter, nor do the
+    order of columns or further ones; a missing one raises an error, and so
+    does a file whose header differs from the first one's.  Fields are only
+    split (double-quoted fields may hold commas, doubled quotes stand for one
+    quote).  Typing, trimming and null tokens are left to
+    :func:`beatwise.operators.cleaning.clean_incidents`.
     """
-    return (
-        spark.read.option("header", True)
-        .option("quote", '"')
-        .option("escape", '"')
-        .option("multiLine", False)
-        .option("mode", "PERMISSIVE")
-        .schema(schema or RAW_VICTIM_TEXT_SCHEMA)
-        .csv(path)
+    reader = spark.read.options(header=True, quote='"', escape='"', multiLine=False, mode="PERMISSIVE")
+    header = reader.csv(path).schema
+    places = {name.strip("\ufeff \"").lower(): i for i, name in enumerate(header.names)}
+    missing = [c for c in columns if c.lower() not in places]
+    if missing:
+        raise ValueError(f"{path} has no column {', '.join(missing)}")
+    rows = reader.schema(header).option("enforceSchema", False).csv(path)
+    return rows.toDF(*[f"_{i}" for i in range(len(header))]).select(
+        *[F.col(f"_{places[c.lower()]}").alias(c) for c in columns]
     )
 
 

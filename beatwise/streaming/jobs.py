@@ -22,7 +22,7 @@ from beatwise.functions.dates import month_start
 from beatwise.operators import revisions as rev
 from beatwise.operators.cleaning import counted_rows
 from beatwise.sources import feed
-from beatwise.sources.store import job_folder
+from beatwise.sources.store import run_folder
 from beatwise.sources.tables import FEED_LINES, RAW_VICTIM_COLUMNS, REVISIONS, VICTIMS, table_path
 from beatwise.streaming.changelog import file_stream, latest_per_key, run_to_end
 
@@ -60,7 +60,7 @@ def run_latest_revisions(spark: SparkSession, source: str, folder: str, max_file
 
 def latest_incident_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per incident, the latest valid revision as revisions stream in (late ones included)."""
-    return run_latest_revisions(spark, table_path(data_dir, REVISIONS), job_folder(spark, "latest_revisions"))
+    return run_latest_revisions(spark, table_path(data_dir, REVISIONS), run_folder(spark, "latest_revisions"))
 
 
 def feed_count_updates(lines: DataFrame) -> DataFrame:
@@ -84,7 +84,7 @@ def run_feed_counts(spark: SparkSession, source: str, folder: str, max_files_per
 
 def stream_feed_monthly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed victims per precinct and month, counted as delivered files stream in."""
-    return run_feed_counts(spark, table_path(data_dir, FEED_LINES), job_folder(spark, "feed_counts"))
+    return run_feed_counts(spark, table_path(data_dir, FEED_LINES), run_folder(spark, "feed_counts"))
 
 
 DISTINCT_OUTPUT = [
@@ -117,5 +117,5 @@ def run_distinct_victims(spark: SparkSession, source: str, folder: str, max_file
 
 def stream_distinct_victims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct raw victim row once, with how many times it arrived, as rows stream in."""
-    rows = run_distinct_victims(spark, table_path(data_dir, VICTIMS), job_folder(spark, "distinct_victims"))
+    rows = run_distinct_victims(spark, table_path(data_dir, VICTIMS), run_folder(spark, "distinct_victims"))
     return rows.select(*DISTINCT_OUTPUT)
