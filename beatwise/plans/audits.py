@@ -264,8 +264,9 @@ def incident_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("statistical_murder_flag")).cast("long").alias("fatal_victims"),
         F.min("occur_date").alias("first_date"),
         F.max("occur_date").alias("last_date"),
-        F.count_distinct("precinct").alias("precincts"),
-        F.count_distinct("boro").alias("boroughs"),
+        # Sets of precincts and boroughs are small; distinct counts would copy every row for each of them.
+        F.size(F.collect_set("precinct")).cast("long").alias("precincts"),
+        F.size(F.collect_set("boro")).cast("long").alias("boroughs"),
     )
 
 

@@ -79,7 +79,8 @@ def location_type_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("statistical_murder_flag")).cast("long").alias("fatal"),
     )
-    total = F.sum("n").over(Window.partitionBy())
+    groups = materialize(groups)
+    total = groups.agg(F.sum("n")).scalar()
     return groups.select("location_desc", "n", "fatal", (F.col("n") / total).alias("share"))
 
 
