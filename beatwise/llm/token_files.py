@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from beatwise.llm.huffman import Codebook, code_lengths
 from beatwise.llm.scratch import Scratch
-from beatwise.llm.tokens import default_tokenizer, encoded_texts
+from beatwise.llm.tokens import default_tokenizer, encoded_texts, stored_id_type
 from beatwise.sources.store import job_folder
 from beatwise.sources.tables import read_table
 
@@ -30,24 +30,24 @@ BLOCKS = "doc_id long, n_tokens long, payload binary, checkpoints binary, positi
 
 
 def _token_rows(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
-    end = end_id.to_bytes(4, "little")
+    end, kind = end_id.to_bytes(4, "little"), stored_id_type(tokenizer)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part, texts in encoded_texts(batches, tokenizer):
-            ids = pa.array([x + end for x in texts], pa.binary())
+            ids = pa.array([np.frombuffer(x + end, "<u4").astype(kind).tobytes() for x in texts], pa.binary())
             yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), ids], ["doc_id", "ids"])
 
     return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
 
 
-def _id_counts(tokens: DataFrame) -> DataFrame:
+def _id_counts(tokens: DataFrame, kind: str) -> DataFrame:
     """How often each id occurs; a task sends each id once, however long its texts are."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0).to_pylist():
-                found = np.bincount(np.frombuffer(ids, "<u4"), minlength=len(total))
+                found = np.bincount(np.frombuffer(ids, kind), minlength=len(total))
                 found[: len(total)] += total
                 total = found
         symbols = np.flatnonzero(total)
@@ -69,7 +69,8 @@ def write_token_files(
     spark = docs.sparkSession
     scratch = Scratch(spark, "token_files")
     tokens = scratch.write(_token_rows(docs, tokenizer, end_id), "tokens")
-    counts = _id_counts(tokens).toPandas().sort_values("symbol")
+    kind = stored_id_type(tokenizer)
+    counts = _id_counts(tokens, kind).toPandas().sort_values("symbol")
     symbols = counts["symbol"].to_numpy(np.int64)
     lengths = code_lengths(counts["n"].to_numpy(np.int64), max_bits) if len(counts) else np.empty(0, np.uint8)
     rows = [(int(s), int(b)) for s, b in zip(symbols, lengths)]
@@ -80,7 +81,7 @@ def write_token_files(
         for batch in batches:
             sizes, payloads, offsets = [], [], []
             for ids in batch.column("ids").to_pylist():
-                ids = np.frombuffer(ids, "<u4")
+                ids = np.frombuffer(ids, kind)
                 payload, starts = book.encode(ids, IDS_PER_CHECKPOINT)
                 sizes.append(len(ids))
                 payloads.append(payload)

@@ -93,6 +93,11 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def stored_id_type(path: str) -> str:
+    """The NumPy type that holds every id of a vocabulary in the fewest bytes, for tables written between steps."""
+    return "<u2" if text_encoder(path).tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+
+
 def default_tokenizer() -> str:
     """The vocabulary file used where a job names none: below the folder in TOKENIZER_DIR, on every machine."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
