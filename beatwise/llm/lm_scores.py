@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.llm.scratch import Scratch
-from beatwise.llm.tokens import default_tokenizer, encoded_texts
+from beatwise.llm.tokens import default_tokenizer, encoded_texts, stored_id_type
 from beatwise.sources.tables import read_table
 
 BACKOFF = 0.4
@@ -30,18 +30,20 @@ SCORES = "doc_id long, n_tokens long, log10_score double"
 def _token_blocks(docs: DataFrame, tokenizer: str) -> DataFrame:
     """The ids of about a million tokens of neighbouring documents per row."""
 
+    kind = stored_id_type(tokenizer)
+
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
 
         def block() -> pa.RecordBatch:
             names, texts = zip(*held)
-            columns = [names], [[len(t) // 4 for t in texts]], [b"".join(texts)]
+            columns = [names], [[len(t) for t in texts]], [np.concatenate(texts).tobytes()]
             kinds = pa.list_(pa.int64()), pa.list_(pa.int64()), pa.binary()
             return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_ids", "sizes", "ids"])
 
         for part, texts in encoded_texts(batches, tokenizer):
             for doc_id, ids in zip(part.column("doc_id").to_pylist(), texts):
-                held.append((doc_id, ids))
+                held.append((doc_id, np.frombuffer(ids, "<u4").astype(kind)))
                 size += len(ids) // 4
                 if size >= BLOCK_TOKENS:
                     yield block()
@@ -60,13 +62,13 @@ def _pairs(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return before << 32 | ids, ids.astype(np.int64)
 
 
-def _distinct_pairs(blocks: DataFrame) -> DataFrame:
+def _distinct_pairs(blocks: DataFrame, kind: str) -> DataFrame:
     """Every distinct pair, and every single token, of each block with how often it occurs there."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                pairs, singles = _pairs(np.frombuffer(row["ids"], "<u4"), np.array(row["sizes"], np.int64))
+                pairs, singles = _pairs(np.frombuffer(row["ids"], kind), np.array(row["sizes"], np.int64))
                 # A first token's pair is the token alone, which is counted once.
                 grams, n = np.unique(np.concatenate([pairs[pairs >> 32 > 0], singles]), return_counts=True)
                 block = np.full(len(grams), row["block"])
@@ -118,7 +120,8 @@ def language_model_scores(docs: DataFrame, tokenizer: str) -> DataFrame:
     scratch = Scratch(docs.sparkSession, "lm_scores")
     blocks = scratch.write(_token_blocks(docs, tokenizer), "blocks")
     total = blocks.select(F.sum(F.expr("aggregate(sizes, 0L, (a, x) -> a + x)"))).first()[0] or 0
-    pairs = _distinct_pairs(blocks)
+    kind = stored_id_type(tokenizer)
+    pairs = _distinct_pairs(blocks, kind)
     table = pairs.groupBy("gram").agg(F.sum("n").alias("n"))
     wanted = pairs.select("block", "gram").join(table, "gram")
 
@@ -128,7 +131,7 @@ def language_model_scores(docs: DataFrame, tokenizer: str) -> DataFrame:
         grams, counts, rows = grams[order], counts[order], []
         for row in texts.to_pylist():
             sizes = np.array(row["sizes"], np.int64)
-            scores = token_scores(np.frombuffer(row["ids"], "<u4"), sizes, grams, counts, total)
+            scores = token_scores(np.frombuffer(row["ids"], kind), sizes, grams, counts, total)
             sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), scores, len(sizes))
             rows += zip(row["doc_ids"], sizes.tolist(), sums.tolist())
         columns = zip(*rows)
