@@ -12,7 +12,7 @@ import pyarrow as pa
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 400_000
 TEXTS_AT_ONCE = 256
 MARKS = frozenset(".,!?;:")
 
@@ -25,14 +25,28 @@ def _byte_letters() -> dict[int, int]:
 
 
 class _WordIds(dict):
-    """Each word's ids as bytes, worked out when first asked for and forgotten when there are too many."""
+    """Each word's ids as bytes, worked out when first asked for.
+
+    When there are too many, they become the older half: words still in use
+    move back, and the rest is forgotten the next time.
+    """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
         self.letters = _byte_letters()
+        self.older: dict[str, bytes] = {}
+
+    def age(self) -> None:
+        """Make room if there are too many words."""
+        if len(self) > REMEMBERED_WORDS:
+            self.older = dict(self)
+            self.clear()
 
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in MARKS and word[-2:-1].isalpha():
+        ids = self.older.get(word)
+        if ids is not None:
+            pass
+        elif word[-1:] in MARKS and word[-2:-1].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
         elif word.isalpha() and word.islower() and max(word) < "\u0100":
             spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
@@ -82,8 +96,7 @@ class TextEncoder:
         if not self.by_word:
             found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             return [array("I", x.ids).tobytes() for x in found]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
+        self.known.age()
         return [b"".join(map(self.known.__getitem__, self._words(t))) for t in texts]
 
 
