@@ -112,5 +112,6 @@ def parse_flag(
 
 
 def is_integer_text(c: Column | str) -> Column:
-    """True when the trimmed text is an optionally signed run of digits."""
-    return F.coalesce(F.trim(_as_column(c)).rlike(r"^[+-]?[0-9]+$"), F.lit(False))
+    """True when the trimmed text is an optionally signed run of digits that fits 64 bits."""
+    text = F.trim(_as_column(c))
+    return F.coalesce(text.rlike(r"^[+-]?[0-9]+$") & text.try_cast("bigint").isNotNull(), F.lit(False))

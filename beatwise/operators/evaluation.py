@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from beatwise.functions.labels import rounded
 from beatwise.operators.quality import running_sums
 
 # Metric keys and the display names reported beside them.
@@ -124,6 +125,23 @@ def roc_curve(df: DataFrame, truth: str, score: str, positive: str = "yes") -> D
     return points.unionByName(ends)
 
 
+def calibration(df: DataFrame, truth: str, score: str) -> DataFrame:
+    """One row per decile of ``score``: its range and mean, and the share of rows whose ``truth`` is yes.
+
+    ``df`` is read twice.  Equal scores share a decile, so some deciles may
+    have no row.
+    """
+    cuts = df.agg(F.percentile(F.col(score), [i / 10 for i in range(1, 10)])).scalar()
+    decile = sum(((rounded(cuts[i]) <= rounded(F.col(score))).cast("int") for i in range(9)), F.lit(1))
+    return df.groupBy(decile.cast("int").alias("decile")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.min(score).alias("min_predicted"),
+        F.avg(score).alias("mean_predicted"),
+        F.max(score).alias("max_predicted"),
+        F.avg((F.col(truth) == "yes").cast("int")).alias("observed_rate"),
+    )
+
+
 def metric_table(
     df: DataFrame,
     truth: str,

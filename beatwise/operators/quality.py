@@ -55,7 +55,7 @@ def surplus_copies(df: DataFrame, columns: Sequence[str] | None = None) -> Colum
     return groups.agg(F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long")).scalar()
 
 
-def expand_counts(groups: DataFrame, count_col: str, chunk: int = 65_536, partitions: int | None = None) -> DataFrame:
+def expand_counts(groups: DataFrame, count_col: str, chunk: int = 65_536) -> DataFrame:
     """Repeat each row ``count_col`` times, splitting large counts across tasks.
 
     A row with count c first becomes ceil(c / chunk) chunk rows, which are
@@ -63,13 +63,11 @@ def expand_counts(groups: DataFrame, count_col: str, chunk: int = 65_536, partit
     and each chunk then emits at most ``chunk`` rows.  No task materialises
     a whole group.
     """
-    spark = groups.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     c = F.col(count_col)
     chunks = groups.withColumn(
         "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((c - 1) / chunk).cast("long")))
     )
-    spread = chunks.repartition(n_parts, F.col("_chunk"), *[F.col(x) for x in groups.columns])
+    spread = chunks.repartition(F.col("_chunk"), *[F.col(x) for x in groups.columns])
     return spread.withColumn(
         "_i",
         F.explode(F.sequence(F.lit(1).cast("long"), F.least(F.lit(chunk).cast("long"), c - F.col("_chunk") * chunk))),
@@ -98,7 +96,7 @@ def first_rows(df: DataFrame, order: Sequence[str], n: int = 6) -> DataFrame:
     return top.withColumn("position", F.row_number().over(w).cast("int"))
 
 
-def with_global_position(df: DataFrame, order: Sequence[str], partitions: int | None = None) -> DataFrame:
+def with_global_position(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """All rows sorted by ``order`` (ascending, NULLs last) with their 1-based ``position``.
 
     Distributed: rows are range-partitioned on the sort keys and sorted within
@@ -106,15 +104,12 @@ def with_global_position(df: DataFrame, order: Sequence[str], partitions: int |
     index in partition).  The frame is checkpointed to the shared checkpoint
     folder so those ids are fixed, each partition's row count is aggregated
     (one row per partition), and positions are the partition's offset plus
-    the index.  The offsets table has one row per partition, a bound set by
-    ``partitions``, so it is broadcast.
+    the index.  The offsets table has one row per partition, so it is broadcast.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(df.sparkSession)
     keys = sort_keys(order)
     ranged = (
-        df.repartitionByRange(n_parts, *keys)
+        df.repartitionByRange(*keys)
         .sortWithinPartitions(*keys)
         .withColumn("_id", F.monotonically_increasing_id())
         .withColumn("_part", F.shiftright(F.col("_id"), 33))
@@ -142,7 +137,6 @@ def running_sums(
     sums: dict[str, str],
     descending: bool = False,
     inclusive: bool = True,
-    partitions: int | None = None,
 ) -> DataFrame:
     """``df`` with running totals along a global order, computed without a single-task window.
 
@@ -154,11 +148,9 @@ def running_sums(
     per partition) give each partition's offset, and a window within each
     partition adds the local running total.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ensure_checkpoint_dir(df.sparkSession)
     key = F.col(order).desc_nulls_last() if descending else F.col(order).asc_nulls_last()
-    ranged = df.repartitionByRange(n_parts, key).withColumn("_part", F.spark_partition_id()).checkpoint(
+    ranged = df.repartitionByRange(key).withColumn("_part", F.spark_partition_id()).checkpoint(
         eager=True
     )
     sources = sorted(set(sums.values()))

@@ -63,22 +63,20 @@ def period_averages(
     return yearly.groupBy(entity).agg(*aggs)
 
 
-def emerging_hotspots(
+def average_changes(
     counted: DataFrame,
     entity: str = "precinct",
     baseline: tuple[int, int] = (2019, 2021),
     recent: tuple[int, int] = (2022, 2024),
     min_baseline: float = 10.0,
-    k: int = 15,
 ) -> DataFrame:
-    """Top ``k`` entities by percent change of average yearly count from ``baseline`` to ``recent``.
+    """Change of the average yearly count from ``baseline`` to ``recent``, one row per entity.
 
     Entities must have rows in both ranges and a baseline average of at
-    least ``min_baseline``.  Falls are ranked too.  Ties go to the lower
-    entity; ``rank`` runs 1..k and ``label`` is the whole-number percent.
+    least ``min_baseline``.
     """
     avgs = period_averages(counted, entity, {"historical_avg": baseline, "recent_avg": recent})
-    candidates = (
+    return (
         avgs.where(
             F.col("historical_avg").isNotNull()
             & F.col("recent_avg").isNotNull()
@@ -87,9 +85,23 @@ def emerging_hotspots(
         .withColumn("shooting_change", F.col("recent_avg") - F.col("historical_avg"))
         .withColumn("percent_change", F.col("shooting_change") * 100 / F.col("historical_avg"))
     )
-    order = [F.desc("percent_change"), F.asc(entity)]
-    top = candidates.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")).select(
+
+
+def emerging_hotspots(
+    counted: DataFrame,
+    entity: str = "precinct",
+    baseline: tuple[int, int] = (2019, 2021),
+    recent: tuple[int, int] = (2022, 2024),
+    min_baseline: float = 10.0,
+    k: int = 15,
+) -> DataFrame:
+    """Top ``k`` entities of :func:`average_changes` by percent change.
+
+    Falls are ranked too.  Ties go to the lower entity; ``rank`` runs 1..k
+    and ``label`` is the whole-number percent.
+    """
+    candidates = average_changes(counted, entity, baseline, recent, min_baseline)
+    return top_by(candidates, "percent_change", entity, k).select(
         entity,
         "historical_avg",
         "recent_avg",

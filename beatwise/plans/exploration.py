@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 
 from beatwise.functions.labels import rounded
 from beatwise.operators import risk
+from beatwise.operators.nearby import near_repeats
 from beatwise.operators.panel import (
     add_calendar_keys,
+    complete_mean,
+    complete_sd,
     monthly_counts,
     observed_month_panel,
+    series_window,
     whole_year_panel,
     with_change,
     with_trailing_total,
@@ -27,6 +31,7 @@ from beatwise.operators.panel import (
 from beatwise.operators.quantiles import approx_percentile_table, percentile_table
 from beatwise.plans.inputs import clean_victims, counted_victims, registry, with_clean
 from beatwise.sources.store import materialize
+from beatwise.sources.tables import POPULATION, read_table
 
 BASELINE_YEARS = (2019, 2021)
 RECENT_YEARS = (2022, 2024)
@@ -150,6 +155,54 @@ def monthly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_panel(spark, data_dir)
 
 
+def precinct_month_anomalies(spark: SparkSession, data_dir: str, k: float = 2.0) -> DataFrame:
+    """Precinct-months whose count exceeds the mean of the 3 months before by ``k`` of their standard deviations.
+
+    Where those months are equal, any higher count is an anomaly and
+    ``excess_sds`` is NULL.
+    """
+    w = series_window(["precinct"])
+    count, mean, sd = F.col("shootings"), F.col("trailing_mean"), F.col("trailing_sd")
+    return (
+        change_panel(spark, data_dir)
+        .select(
+            "precinct",
+            "month_date",
+            "shootings",
+            complete_mean(count, w, 3).alias("trailing_mean"),
+            complete_sd(count, w, 3).alias("trailing_sd"),
+        )
+        .where(rounded(count) > rounded(mean + k * sd))
+        .withColumn("excess_sds", (count - mean) / F.nullif(sd, F.lit(0.0)))
+    )
+
+
+def per_capita_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Victims per 100,000 residents of every precinct and year, with quartile tiers of each year's rates.
+
+    Precincts without known residents have no rate and no tier.
+    """
+    counts = yearly_counts(counted_victims(spark, data_dir), ["precinct"], "victims")
+    people = read_table(spark, data_dir, POPULATION).select("precinct", "year", "residents").distinct()
+    rate = F.when(F.col("residents") > 0, 100_000.0 * F.col("victims") / F.col("residents"))
+    rated = counts.join(people, ["precinct", "year"], "left").withColumn("victims_per_100k", rate)
+    cuts = F.percentile(F.col("victims_per_100k"), [0.25, 0.5, 0.75]).over(Window.partitionBy("year"))
+    tier = risk.tier_of(F.col("victims_per_100k"), *[F.col("_cuts")[i] for i in range(3)])
+    return rated.withColumn("_cuts", cuts).select(
+        "precinct",
+        "year",
+        "victims",
+        "residents",
+        "victims_per_100k",
+        F.when(F.col("victims_per_100k").isNotNull(), tier).alias("risk_level"),
+    )
+
+
+def near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents within 1,000 feet and two weeks after another one, across precinct borders."""
+    return near_repeats(clean_victims(spark, data_dir))
+
+
 def shared_change_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change panel checkpointed, for jobs that read it several times."""
     return materialize(change_panel(spark, data_dir))
@@ -504,3 +557,44 @@ YEAR_OVER_YEAR_SQL = with_clean(
     FROM l
     """
 )
+MONTH_ANOMALIES_SQL = with_clean(
+    _CHANGE_CTES
+    + """
+    , t AS (
+      SELECT precinct, month_date, shootings, avg(shootings) OVER w AS trailing_mean,
+             stddev_samp(shootings) OVER w AS trailing_sd, count(*) OVER w AS months
+      FROM panel WINDOW w AS (PARTITION BY precinct ORDER BY month_date ROWS BETWEEN 3 PRECEDING AND 1 PRECEDING)
+    )
+    SELECT precinct, month_date, shootings, trailing_mean, trailing_sd,
+           CASE WHEN trailing_sd > 0 THEN (shootings - trailing_mean) / trailing_sd END AS excess_sds
+    FROM t WHERE months = 3 AND shootings > round(trailing_mean + 2 * trailing_sd, 9)
+    """
+)
+RATES_PER_RESIDENT_SQL = with_clean(
+    """
+    , c AS (SELECT precinct, year, count(*) AS victims FROM counted GROUP BY ALL),
+    r AS (
+      SELECT precinct, year, victims, residents,
+             CASE WHEN residents > 0 THEN 100000.0 * victims / residents END AS rate
+      FROM c LEFT JOIN (SELECT DISTINCT * FROM precinct_population) USING (precinct, year)
+    ),
+    q AS (SELECT year, quantile_cont(rate, [0.25, 0.5, 0.75]) AS q FROM r GROUP BY year)
+    SELECT precinct, year, victims, residents, rate AS victims_per_100k,
+           CASE WHEN rate IS NULL THEN NULL WHEN round(rate, 9) >= round(q[3], 9) THEN 'Very High'
+                WHEN round(rate, 9) >= round(q[2], 9) THEN 'High' WHEN round(rate, 9) >= round(q[1], 9) THEN 'Moderate'
+                ELSE 'Low' END AS risk_level
+    FROM r JOIN q USING (year)
+    """
+)
+NEAR_REPEATS_SQL = with_clean(
+    """
+    , p AS (
+      SELECT DISTINCT incident_key, occur_date AS d, x_coord_cd AS x, y_coord_cd AS y FROM clean_incidents
+      WHERE occur_date IS NOT NULL AND x_coord_cd IS NOT NULL AND y_coord_cd IS NOT NULL
+    )
+    SELECT a.incident_key, CAST(min(a.d - b.d) AS INT) AS days_since_previous
+    FROM p a JOIN p b ON a.incident_key <> b.incident_key AND a.d - b.d BETWEEN 1 AND 14
+      AND (a.x - b.x) ** 2 + (a.y - b.y) ** 2 <= 1000 ** 2
+    GROUP BY a.incident_key
+    """
+)

@@ -29,7 +29,7 @@ from beatwise.operators.panel import monthly_counts
 from beatwise.plans.inputs import clean_victims
 from beatwise.sources import feed
 from beatwise.sources.store import latest_version, path_exists, read_snapshot, run_folder, write_snapshot
-from beatwise.sources.tables import FEED_LINES, RAW_VICTIM_COLUMNS, read_table
+from beatwise.sources.tables import FEED_LINES, INGEST_LOG, RAW_VICTIM_COLUMNS, read_table
 
 INGEST_OUTPUT = [
     "file_name",
@@ -145,6 +145,40 @@ def feed_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feed_ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file: its first committed batch, the minutes from delivery to it, and the share of rejected lines.
+
+    Files never committed have no batch and no latency.
+    """
+    committed = F.upper(F.trim("status")) == "COMMITTED"
+    log = (
+        read_table(spark, data_dir, INGEST_LOG)
+        .groupBy("file_name")
+        .agg(
+            F.min(F.when(committed, F.struct("logged_at", "batch_id"))).alias("first"),
+            F.count_distinct("batch_id").alias("batches"),
+        )
+    )
+    files = (
+        feed.judge_lines(feed_lines(spark, data_dir))
+        .groupBy("file_name")
+        .agg(
+            F.min("delivered_at").alias("delivered_at"),
+            F.avg(F.when(~F.col("is_header"), (~F.col("accepted")).cast("int"))).alias("quarantined_share"),
+        )
+    )
+    micros = F.unix_micros("first.logged_at") - F.unix_micros("delivered_at")
+    return files.join(log, "file_name", "left").select(
+        "file_name",
+        "delivered_at",
+        "first.batch_id",
+        F.col("first.logged_at").alias("committed_at"),
+        (micros / 6e7).alias("latency_minutes"),
+        F.coalesce("batches", F.lit(0).cast("long")).alias("batches"),
+        "quarantined_share",
+    )
+
+
 def _count_rows(rows: DataFrame, from_feed: bool) -> DataFrame:
     counts = monthly_counts(counted_rows(rows), ["precinct"])
     return counts.select(
@@ -221,3 +255,21 @@ FILE_MANIFEST_SQL = _LINE_CTES + (
     + ",".join(RAW_VICTIM_COLUMNS).lower()
     + "'), FALSE) AS header_ok FROM r GROUP BY file_name"
 )
+COMMIT_DELAYS_SQL = _LINE_CTES + """
+, f AS (
+  SELECT file_name, min(delivered_at) AS delivered_at,
+         count(*) FILTER (WHERE line_no <> 1 AND reason IS NOT NULL) / nullif(count(*) FILTER (WHERE line_no <> 1), 0)
+           AS quarantined_share
+  FROM r GROUP BY file_name
+),
+c AS (
+  SELECT file_name, batch_id, logged_at,
+         row_number() OVER (PARTITION BY file_name ORDER BY logged_at, batch_id) AS k
+  FROM ingest_log WHERE upper(trim(status)) = 'COMMITTED'
+),
+b AS (SELECT file_name, count(DISTINCT batch_id) AS batches FROM ingest_log GROUP BY file_name)
+SELECT f.file_name, delivered_at, c.batch_id, c.logged_at AS committed_at,
+       (epoch_us(c.logged_at) - epoch_us(delivered_at)) / 6e7 AS latency_minutes,
+       coalesce(batches, 0) AS batches, quarantined_share
+FROM f LEFT JOIN c ON c.file_name = f.file_name AND k = 1 LEFT JOIN b ON b.file_name = f.file_name
+"""

@@ -8,9 +8,11 @@ months are held out; the label compares the month-to-month change with the
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatwise.functions.labels import rounded
 from beatwise.operators import evaluation
 from beatwise.operators import model as increase_model
 from beatwise.operators.panel import (
@@ -112,19 +114,19 @@ def increase_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     return whole.unionByName(training)
 
 
-def feature_scaling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training mean, sample sd and constant flag of every predictor, indicators included.
+def predictor_statistics(rows: DataFrame, panel: DataFrame) -> DataFrame:
+    """Mean, sample sd and constant flag over ``rows`` of every predictor, indicators included.
 
     Indicators cover every level of precinct, borough and month number seen
-    anywhere in the feature panel, plus ``unknown``; their statistics follow
-    from the level counts, so no indicator column is ever materialised.
+    anywhere in ``panel``, plus ``unknown``; their statistics follow from the
+    level counts, so no indicator column is ever materialised.  A mean of no
+    rows and an sd of fewer than two are NULL.
     """
-    panel = materialize(feature_panel(spark, data_dir))
-    train, _ = increase_model.split_and_label(panel)
-    train = increase_model.with_nominal_text(train)
-    n = train.agg(F.count(F.lit(1))).scalar()
+    rows = increase_model.with_nominal_text(rows)
+    n = rows.agg(F.count(F.lit(1)).cast("double")).scalar()
+    names = increase_model.NOMINAL_PREDICTORS
 
-    numeric = train.agg(
+    numeric = rows.agg(
         *[
             F.struct(
                 F.lit(c).alias("predictor"),
@@ -136,36 +138,52 @@ def feature_scaling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     ).select(F.inline(F.array(*increase_model.NUMERIC_PREDICTORS)))
 
-    def levels_of(df: DataFrame, value_name: str) -> DataFrame:
-        return df.select(
-            F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(c).alias("variable"), F.col(f"{c}_level").alias("level"))
-                        for c in increase_model.NOMINAL_PREDICTORS
-                    ]
-                )
-            ).alias("x")
-        ).select("x.variable", "x.level").withColumn(value_name, F.lit(1))
-
-    seen = increase_model.with_nominal_text(panel)
-    all_levels = levels_of(seen, "_seen").select("variable", "level").unionByName(
-        spark.range(1).select(
-            F.explode(F.array(*[F.lit(c) for c in increase_model.NOMINAL_PREDICTORS])).alias("variable"),
-            F.lit(increase_model.UNKNOWN_LEVEL).alias("level"),
-        )
+    def levels_of(df: DataFrame) -> DataFrame:
+        levels = [F.struct(F.lit(c).alias("variable"), F.col(f"{c}_level").alias("level")) for c in names]
+        return df.select(F.inline(F.array(*levels)))
+
+    unknown = [F.struct(F.lit(c).alias("variable"), F.lit(increase_model.UNKNOWN_LEVEL).alias("level")) for c in names]
+    all_levels = levels_of(increase_model.with_nominal_text(panel)).unionByName(
+        panel.sparkSession.range(1).select(F.inline(F.array(*unknown)))
     ).distinct()
-    level_counts = levels_of(train, "_one").groupBy("variable", "level").agg(F.count(F.lit(1)).alias("c"))
+    level_counts = levels_of(rows).groupBy("variable", "level").agg(F.count(F.lit(1)).alias("c"))
     c = F.coalesce(F.col("c"), F.lit(0)).cast("double")
     indicators = all_levels.join(level_counts, ["variable", "level"], "left").select(
         F.concat_ws("_", "variable", "level").alias("predictor"),
-        (c / n).alias("mean"),
-        F.sqrt(F.greatest(c * (n - c) / (n * (n - 1)), F.lit(0.0))).alias("sd"),
+        (c / F.nullif(n, F.lit(0.0))).alias("mean"),
+        F.sqrt(c * (n - c) / F.nullif(n * (n - 1), F.lit(0.0))).alias("sd"),
         ((c == 0) | (c == n)).alias("zero_variance"),
     )
     return numeric.unionByName(indicators)
 
 
+def feature_scaling_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training mean, sample sd and constant flag of every predictor, indicators included."""
+    panel = materialize(feature_panel(spark, data_dir))
+    train, _ = increase_model.split_and_label(panel)
+    return predictor_statistics(train, panel)
+
+
+def feature_panel_drift(spark: SparkSession, data_dir: str, max_shift: float = 0.25) -> DataFrame:
+    """Every predictor's mean and sd in training and held-out months, flagged where the mean has drifted.
+
+    ``mean_shift`` counts training standard deviations; it is NULL for
+    predictors that are constant in training.
+    """
+    panel = materialize(feature_panel(spark, data_dir))
+    train, test = increase_model.split_and_label(panel)
+    sides = [
+        predictor_statistics(rows, panel).select(
+            "predictor", F.col("mean").alias(f"{side}_mean"), F.col("sd").alias(f"{side}_sd")
+        )
+        for side, rows in (("training", train), ("heldout", test))
+    ]
+    shift = (F.col("heldout_mean") - F.col("training_mean")) / F.nullif(F.col("training_sd"), F.lit(0.0))
+    return sides[0].join(sides[1], "predictor").withColumn("mean_shift", rounded(shift)).withColumn(
+        "drifted", F.abs("mean_shift") > max_shift
+    )
+
+
 PREDICTION_COLUMNS = [
     "precinct",
     "boro",
@@ -177,33 +195,39 @@ PREDICTION_COLUMNS = [
 ]
 
 
-def _fit_and_score(spark: SparkSession, data_dir: str, model_path: str | None = None):
+def held_out_scores(
+    spark: SparkSession, data_dir: str, model: PipelineModel | None = None, save_to: str | None = None
+) -> DataFrame:
+    """The held-out months scored by ``model``, or else by one fitted now and saved to ``save_to`` if given."""
     train, test = labelled_sets(spark, data_dir)
-    fitted = increase_model.fit_increase_model(train, model_path)
-    return fitted, materialize(increase_model.score(fitted, test).select(*PREDICTION_COLUMNS))
+    model = model or increase_model.fit_increase_model(train, save_to)
+    return materialize(increase_model.score(model, test).select(*PREDICTION_COLUMNS))
 
 
 def predict_increases(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the logistic increase model on training months and score every test month.
 
     The fitted pipeline (encoders and model) is saved below the shared
-    checkpoint folder so the same model can rescore later months.
+    checkpoint folder.  Loaded with ``PipelineModel.load``, it serves the
+    evaluation jobs below, which otherwise fit their own.
     """
-    _, scored = _fit_and_score(spark, data_dir, job_folder(spark, "increase_model"))
-    return scored.select(*PREDICTION_COLUMNS)
+    return held_out_scores(spark, data_dir, save_to=job_folder(spark, "increase_model"))
 
 
-def evaluate_increase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_increase_model(spark: SparkSession, data_dir: str, model: PipelineModel | None = None) -> DataFrame:
     """Accuracy, precision, recall, F1 and ROC AUC of the increase model on the test months."""
-    _, scored = _fit_and_score(spark, data_dir)
-    scored = scored.select(*PREDICTION_COLUMNS)
+    scored = held_out_scores(spark, data_dir, model)
     return evaluation.metric_table(scored, "meaningful_increase", "pred_class", "pred_yes")
 
 
-def increase_model_roc(spark: SparkSession, data_dir: str) -> DataFrame:
+def increase_model_roc(spark: SparkSession, data_dir: str, model: PipelineModel | None = None) -> DataFrame:
     """Exact ROC curve points of the increase model on the test months."""
-    _, scored = _fit_and_score(spark, data_dir)
-    return evaluation.roc_curve(scored.select(*PREDICTION_COLUMNS), "meaningful_increase", "pred_yes")
+    return evaluation.roc_curve(held_out_scores(spark, data_dir, model), "meaningful_increase", "pred_yes")
+
+
+def calibration_table(spark: SparkSession, data_dir: str, model: PipelineModel | None = None) -> DataFrame:
+    """Predicted probabilities of the test months by decile, against the observed rate of increases."""
+    return evaluation.calibration(held_out_scores(spark, data_dir, model), "meaningful_increase", "pred_yes")
 
 
 def fit_increase_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,8 +237,8 @@ def fit_increase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     precinct and its borough gives the same probabilities); they are
     reported as the fit found them.
     """
-    fitted, _ = _fit_and_score(spark, data_dir)
-    rows = increase_model.coefficient_table(fitted)
+    train, _ = labelled_sets(spark, data_dir)
+    rows = increase_model.coefficient_table(increase_model.fit_increase_model(train))
     return spark.createDataFrame(rows, "term string, estimate double")
 
 

@@ -5,13 +5,14 @@ Each public function takes ``(spark, data_dir)`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatwise.operators import revisions as rev
-from beatwise.operators.cleaning import CLEAN_COLUMNS, check_clean_schema
+from beatwise.operators.cleaning import CLEAN_COLUMNS, check_clean_schema, counted_rows
 from beatwise.functions.dates import month_start
 from beatwise.operators.quantiles import bracketed_percentiles
+from beatwise.operators.risk import average_changes
 from beatwise.plans.audits import write_clean_table
 from beatwise.plans.inputs import clean_victims, raw_victims, revisions, with_clean
 from beatwise.sources.store import job_folder, latest_version, materialize, read_snapshot, write_snapshot
@@ -109,6 +110,29 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def revision_adjusted_hotspots(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
+    """Hotspot ranks before and after revisions, for precincts among the first ``k`` of either ranking.
+
+    A precinct that doesn't qualify on one side has no rank there.  Ranks are
+    taken over one row per precinct.
+    """
+    clean = clean_victims(spark, data_dir)
+
+    def ranking(rows: DataFrame, side: str) -> DataFrame:
+        order = Window.orderBy(F.desc("percent_change"), "precinct")
+        return average_changes(counted_rows(rows)).select(
+            "precinct",
+            F.row_number().over(order).cast("int").alias(f"{side}_rank"),
+            F.col("percent_change").alias(f"{side}_percent_change"),
+        )
+
+    revised = rev.apply_revisions(clean, revisions(spark, data_dir))
+    both = ranking(clean, "raw").join(ranking(revised, "revised"), "precinct", "full")
+    return both.where((F.col("raw_rank") <= k) | (F.col("revised_rank") <= k)).withColumn(
+        "rank_change", F.col("raw_rank") - F.col("revised_rank")
+    )
+
+
 def _victim_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_victims(spark, data_dir).select(F.col("INCIDENT_KEY").cast("bigint").alias("incident_key"))
 
@@ -278,3 +302,24 @@ COUNT_CHANGES_SQL = with_clean(
     WHERE coalesce(a.n, 0) <> coalesce(b.n, 0)
     """
 )
+_AVERAGES = """(
+      SELECT precinct, avg(n) FILTER (WHERE year BETWEEN 2019 AND 2021) AS h,
+             avg(n) FILTER (WHERE year BETWEEN 2022 AND 2024) AS r
+      FROM (SELECT precinct, year, count(*) AS n FROM {rows}
+            WHERE precinct IS NOT NULL AND occur_date IS NOT NULL GROUP BY ALL)
+      GROUP BY precinct
+    )"""
+_RANKING = """(
+      SELECT precinct, (r - h) * 100 / h AS pc, row_number() OVER (ORDER BY (r - h) * 100 / h DESC, precinct) AS k
+      FROM {averages} WHERE h >= 10 AND r IS NOT NULL
+    )"""
+HOTSPOT_RANK_CHANGES_SQL = with_clean(
+    _APPLIED_CTES
+    + f"""
+    , a AS {_RANKING.format(averages=_AVERAGES.format(rows="clean_incidents"))},
+    b AS {_RANKING.format(averages=_AVERAGES.format(rows="applied"))}
+    SELECT precinct, a.k AS raw_rank, a.pc AS raw_percent_change, b.k AS revised_rank,
+           b.pc AS revised_percent_change, a.k - b.k AS rank_change
+    FROM a FULL JOIN b USING (precinct) WHERE a.k <= 15 OR b.k <= 15
+    """
+)

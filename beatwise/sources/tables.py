@@ -49,6 +49,8 @@ VICTIMS = "incident_victims"
 REVISIONS = "incident_revisions"
 FEED_LINES = "feed_lines"
 REGISTRY = "precinct_registry"
+POPULATION = "precinct_population"
+INGEST_LOG = "ingest_log"
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -8,7 +8,8 @@ import os
 
 import duckdb
 
-TABLES = ["incident_victims", "incident_revisions", "feed_lines", "precinct_registry"]
+TABLES = ["incident_victims", "incident_revisions", "feed_lines", "ingest_log"]
+TABLES += ["precinct_registry", "precinct_population"]
 
 
 def duckdb_rows(table_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

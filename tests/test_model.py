@@ -13,8 +13,10 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
+from beatwise.operators import evaluation
 from beatwise.operators import model as increase_model
 from beatwise.plans import modeling
 
@@ -65,8 +67,6 @@ def test_probabilities_match_newton_fit(spark, data_root):
 
 
 def test_model_is_saved_with_its_encoders(spark, data_root, tmp_path):
-    from pyspark.ml import PipelineModel
-
     table_dir = os.path.join(data_root, "sf0.001")
     train, test = modeling.labelled_sets(spark, table_dir)
     path = str(tmp_path / "model")
@@ -101,3 +101,47 @@ def test_reported_coefficients_give_the_predicted_probabilities(spark, data_root
             z += terms.get(f"{c}_{row[f'{c}_level']}", terms[f"{c}_(unseen)"])
         z += sum(terms[c] * row[c] for c in increase_model.NUMERIC_PREDICTORS)
         assert 1 / (1 + math.exp(-z)) == pytest.approx(row["pred_yes"], abs=1e-9)
+
+
+def test_saved_model_gives_the_metrics_of_its_predictions(spark, data_root, tmp_path):
+    table_dir, path = os.path.join(data_root, "sf0.001"), str(tmp_path / "model")
+    scored = modeling.held_out_scores(spark, table_dir, save_to=path).collect()
+    saved = PipelineModel.load(path)
+    metrics = {r.metric: r.estimate for r in modeling.evaluate_increase_model(spark, table_dir, saved).collect()}
+    assert metrics["accuracy"] == pytest.approx(np.mean([r.pred_class == r.meaningful_increase for r in scored]))
+    deciles = modeling.calibration_table(spark, table_dir, saved).orderBy("decile").collect()
+    assert sum(r.rows for r in deciles) == len(scored)
+    cuts = np.quantile([r.pred_yes for r in scored], np.arange(1, 10) / 10)
+    for row in deciles:
+        own = [r for r in scored if 1 + sum(np.round(cuts, 9) <= round(r.pred_yes, 9)) == row.decile]
+        assert row.rows == len(own)
+        assert row.observed_rate == pytest.approx(np.mean([r.meaningful_increase == "yes" for r in own]))
+        assert row.mean_predicted == pytest.approx(np.mean([r.pred_yes for r in own]))
+
+
+def test_equal_scores_share_a_decile(spark):
+    rows = [("yes", 0.5)] * 6 + [("no", 0.5)] * 6 + [("no", 0.1)]
+    table = evaluation.calibration(spark.createDataFrame(rows, "truth string, score double"), "truth", "score")
+    found = {r.decile: (r.rows, r.observed_rate) for r in table.collect()}
+    assert found == {1: (1, 0.0), 10: (12, 0.5)}
+    assert evaluation.calibration(spark.createDataFrame([], "truth string, score double"), "truth", "score").count() == 0
+
+
+def test_drift_compares_plain_means_and_deviations(spark, data_root):
+    table_dir = os.path.join(data_root, "sf0.001")
+    drift = {r.predictor: r for r in modeling.feature_panel_drift(spark, table_dir).collect()}
+    sides = [rows.toPandas() for rows in modeling.labelled_sets(spark, table_dir)]
+    assert len(drift) == modeling.feature_scaling_statistics(spark, table_dir).count()
+    for name in [*increase_model.NUMERIC_PREDICTORS, "month_number_7", "boro_unknown"]:
+        a, b = [
+            d[name].astype(float) if name in d else (d[name.rpartition("_")[0]].astype(str) == name.rpartition("_")[2]).astype(float)
+            for d in sides
+        ]
+        row = drift[name]
+        assert [row.training_mean, row.training_sd] == pytest.approx([a.mean(), a.std()])
+        assert [row.heldout_mean, row.heldout_sd] == pytest.approx([b.mean(), b.std()])
+        if a.std():
+            assert row.mean_shift == pytest.approx((b.mean() - a.mean()) / a.std(), abs=1e-8)
+            assert row.drifted == (abs(row.mean_shift) > 0.25)
+        else:
+            assert row.mean_shift is None and row.drifted is None

@@ -73,6 +73,11 @@ CASES = [
     (revisions.revision_impact, revisions.COUNT_CHANGES_SQL),
     (feed.feed_quarantine, feed.REJECTED_LINES_SQL),
     (feed.feed_file_manifest, feed.FILE_MANIFEST_SQL),
+    (feed.feed_ingest_latency, feed.COMMIT_DELAYS_SQL),
+    (revisions.revision_adjusted_hotspots, revisions.HOTSPOT_RANK_CHANGES_SQL),
+    (exploration.precinct_month_anomalies, exploration.MONTH_ANOMALIES_SQL),
+    (exploration.per_capita_risk, exploration.RATES_PER_RESIDENT_SQL),
+    (exploration.near_repeat_incidents, exploration.NEAR_REPEATS_SQL),
 ]
 
 SCALES = ["odd", "sf0.001"]
