@@ -137,6 +137,7 @@ def running_sums(
     sums: dict[str, str],
     descending: bool = False,
     inclusive: bool = True,
+    partitions: int | None = None,
 ) -> DataFrame:
     """``df`` with running totals along a global order, computed without a single-task window.
 
@@ -150,9 +151,8 @@ def running_sums(
     """
     ensure_checkpoint_dir(df.sparkSession)
     key = F.col(order).desc_nulls_last() if descending else F.col(order).asc_nulls_last()
-    ranged = df.repartitionByRange(key).withColumn("_part", F.spark_partition_id()).checkpoint(
-        eager=True
-    )
+    count = [partitions] if partitions else []
+    ranged = df.repartitionByRange(*count, key).withColumn("_part", F.spark_partition_id()).checkpoint(eager=True)
     sources = sorted(set(sums.values()))
     totals = ranged.groupBy("_part").agg(*[F.sum(c).alias(f"_total_{c}") for c in sources])
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
