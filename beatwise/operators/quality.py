@@ -8,11 +8,12 @@ so a group of copies is collapsed map-side before it crosses the network.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatwise.sources.store import ensure_checkpoint_dir
+from beatwise.sources.store import ensure_checkpoint_dir, job_folder
 
 
 def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -24,23 +25,23 @@ def null_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
     )
 
 
-def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Per column: distinct values counting NULL as a value, and distinct non-null values."""
-    columns = list(columns or df.columns)
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs.append(F.count_distinct(F.col(c)).alias(f"d{i}"))
-        aggs.append(F.max(F.col(c).isNull().cast("int")).alias(f"n{i}"))
-    wide = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            (F.col(f"d{i}") + F.coalesce(F.col(f"n{i}"), F.lit(0))).cast("long").alias("distinct_values"),
-            F.col(f"d{i}").cast("long").alias("distinct_non_null"),
+def distinct_counts(df: DataFrame, groups: Sequence[Sequence[str]]) -> DataFrame:
+    """Per column: distinct values counting NULL as a value, and distinct non-null values.
+
+    Columns of one group should have few combinations, or follow from one of
+    them as a year does from a date.  Each group is reduced to its distinct
+    combinations, which reads only its own columns and collapses repeats
+    before the shuffle; columns are counted on these.
+    """
+    parts = []
+    for columns in groups:
+        wide = df.select(*columns).distinct().agg(
+            *[F.count_distinct(c).alias(f"d_{c}") for c in columns],
+            *[F.coalesce(F.max(F.col(c).isNull().cast("long")), F.lit(0)).alias(f"n_{c}") for c in columns],
         )
-        for i, c in enumerate(columns)
-    ]
-    return wide.select(F.inline(F.array(*rows)))
+        rows = [f"struct('{c}' AS column_name, d_{c} + n_{c} AS distinct_values, d_{c} AS distinct_non_null)" for c in columns]
+        parts.append(wide.select(F.expr(f"inline(array({', '.join(rows)}))")))
+    return reduce(DataFrame.union, parts)
 
 
 def copy_groups(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -96,38 +97,28 @@ def first_rows(df: DataFrame, order: Sequence[str], n: int = 6) -> DataFrame:
     return top.withColumn("position", F.row_number().over(w).cast("int"))
 
 
-def with_global_position(df: DataFrame, order: Sequence[str]) -> DataFrame:
-    """All rows sorted by ``order`` (ascending, NULLs last) with their 1-based ``position``.
+def with_global_position(df: DataFrame, order: Sequence[str], output: Sequence[str]) -> DataFrame:
+    """Columns ``output`` of all rows sorted by ``order`` (ascending, NULLs last) with their 1-based ``position``.
 
     Distributed: rows are range-partitioned on the sort keys and sorted within
     partitions; ``monotonically_increasing_id`` then encodes (partition,
-    index in partition).  The frame is checkpointed to the shared checkpoint
-    folder so those ids are fixed, each partition's row count is aggregated
-    (one row per partition), and positions are the partition's offset plus
-    the index.  The offsets table has one row per partition, so it is broadcast.
+    index in partition).  The sorted ``output`` is written below the shared
+    checkpoint folder, which fixes those ids; positions are the partition's
+    offset plus the index.  The offsets table has one row per partition, so it
+    is broadcast.
     """
-    ensure_checkpoint_dir(df.sparkSession)
     keys = sort_keys(order)
-    ranged = (
-        df.repartitionByRange(*keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_id", F.monotonically_increasing_id())
-        .withColumn("_part", F.shiftright(F.col("_id"), 33))
-        .withColumn("_index", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)))
-        .checkpoint(eager=True)
+    path = job_folder(df.sparkSession, "sorted_rows")
+    ranged = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    ranged.select(*output, F.monotonically_increasing_id().alias("_id")).write.parquet(path)
+    placed = df.sparkSession.read.parquet(path).withColumns(
+        {"_part": F.shiftright("_id", 33), "_index": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))}
     )
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    offsets = sizes.withColumn(
-        "_offset",
-        F.coalesce(
-            F.sum("_rows").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    ).select("_part", "_offset")
-    return (
-        ranged.join(F.broadcast(offsets), "_part")
-        .withColumn("position", (F.col("_offset") + F.col("_index") + 1).cast("long"))
-        .drop("_id", "_part", "_index", "_offset")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    offsets = offsets.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    return placed.join(F.broadcast(offsets), "_part").select(
+        (F.col("_offset") + F.col("_index") + 1).cast("long").alias("position"), *output
     )
 
 

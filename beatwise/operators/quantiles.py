@@ -85,9 +85,9 @@ def bracketed_percentiles(
 
     Returns ``keys``, ``p`` and ``value`` (one row per group and wanted ``p``)
     over non-null values.  The sketch's guaranteed rank error is ``n /
-    accuracy``; brackets are widened to three times that, and a group whose
-    bracket still misses the wanted ranks falls back to its distinct values, so
-    the result is always exact.
+    accuracy`` and brackets are three times as wide, so only a group of fewer
+    than ``accuracy`` rows can have a bracket that misses the wanted ranks.
+    Such a small group is ranked as a whole, which keeps every result exact.
     """
     keys = list(keys)
     whole = not keys

@@ -9,16 +9,27 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatwise.operators import quality
-from beatwise.operators.cleaning import CLEAN_COLUMNS, check_clean_schema
+from beatwise.operators.cleaning import CLEAN_COLUMNS, KEPT_COLUMNS, check_clean_schema
 from beatwise.plans.inputs import clean_victims, raw_victims, registry, with_clean
 from beatwise.sources.store import job_folder, write_snapshot
 from beatwise.sources.tables import table_profile as profile_columns
 
-# Sort order of the clean table: date, time, key, then every other column.
+# Sort order of the clean table: date, time, key, then every other stored column.
+# Calendar columns follow from date and time, so they never decide.
 CLEAN_ORDER = ["occur_date", "occur_time", "incident_key"] + [
-    c for c in CLEAN_COLUMNS if c not in ("occur_date", "occur_time", "incident_key")
+    c for c in KEPT_COLUMNS if c not in ("occur_date", "occur_time", "incident_key")
 ]
 
+# Columns whose distinct values are counted together: few combinations, or all set by the first.
+COUNTED_TOGETHER = [
+    ["occur_date", "year", "month", "month_number", "week", "day_of_week", "weekend"],
+    ["occur_time", "hour"],
+    ["boro", "precinct", "jurisdiction_code", "loc_of_occur_desc", "statistical_murder_flag"],
+    ["perp_age_group", "perp_sex", "perp_race"],
+    ["vic_age_group", "vic_sex", "vic_race"],
+]
+COUNTED_ALONE = [[c] for c in CLEAN_COLUMNS if not any(c in group for group in COUNTED_TOGETHER)]
+
 
 def write_clean_table(raw: DataFrame, table_root: str, version: int = 1) -> DataFrame:
     """Clean ``raw``, write it as a committed snapshot at ``table_root`` and verify it.
@@ -58,7 +69,7 @@ def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values of every clean column, with and without NULL as a value."""
-    return quality.distinct_counts(clean_victims(spark, data_dir))
+    return quality.distinct_counts(clean_victims(spark, data_dir), COUNTED_TOGETHER + COUNTED_ALONE)
 
 
 def repeated_incident_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,16 +100,14 @@ DUPLICATE_OUTPUT = [
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every copy of clean rows that are equal in all 27 columns, with the group size."""
-    return quality.duplicate_rows(clean_victims(spark, data_dir)).select(*DUPLICATE_OUTPUT)
+    """Every copy of clean rows that are equal in all columns, with the group size."""
+    return quality.duplicate_rows(clean_victims(spark, data_dir), KEPT_COLUMNS).select(*DUPLICATE_OUTPUT)
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Surplus copies in the clean table: rows minus distinct rows."""
-    groups = quality.copy_groups(clean_victims(spark, data_dir))
-    return groups.agg(
-        F.coalesce(F.sum(F.col("copies") - 1), F.lit(0)).cast("long").alias("surplus_rows")
-    )
+    surplus = quality.surplus_copies(clean_victims(spark, data_dir), KEPT_COLUMNS)
+    return spark.range(1).select(surplus.alias("surplus_rows"))
 
 
 def occur_date_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,39 +143,41 @@ def occur_date_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row validation summary of the clean table: counts, ranges and missing values.
 
-    The table is read once: rows equal in every column are grouped with their
-    number of copies (collapsed map-side), and every figure is an aggregate
-    over those groups weighted by ``copies``.
+    Plain counts and ranges need no shuffle of rows.  Distinct keys, the few
+    pairs of precinct and borough, and copies are each counted from a grouping
+    of just the columns concerned.
     """
-    groups = quality.copy_groups(clean_victims(spark, data_dir))
-    copies = F.col("copies")
-
-    def weighted(cond):
-        return F.coalesce(F.sum(F.when(cond, copies)), F.lit(0)).cast("long")
+    clean = clean_victims(spark, data_dir)
 
     def missing(c):
-        return weighted(F.col(c).isNull())
+        return F.count_if(F.col(c).isNull()).cast("long").alias(f"missing_{c.removeprefix('occur_')}")
 
-    return groups.agg(
-        F.coalesce(F.sum(copies), F.lit(0)).cast("long").alias("records"),
-        F.count_distinct("incident_key").alias("distinct_incident_keys"),
+    places = clean.select("precinct", "boro").distinct()
+    columns = ["occur_date", "occur_time", "boro", "precinct", "latitude", "longitude"]
+    plain = clean.agg(
+        F.count(F.lit(1)).alias("records"),
         F.min("occur_date").alias("first_date"),
         F.max("occur_date").alias("last_date"),
-        weighted(F.col("statistical_murder_flag")).alias("fatal_records"),
-        missing("occur_date").alias("missing_date"),
-        missing("occur_time").alias("missing_time"),
-        missing("boro").alias("missing_boro"),
-        missing("precinct").alias("missing_precinct"),
-        missing("latitude").alias("missing_latitude"),
-        missing("longitude").alias("missing_longitude"),
-        weighted(F.col("latitude").isNull() | F.col("longitude").isNull()).alias("missing_either_coordinate"),
-        F.coalesce(F.sum(copies - 1), F.lit(0)).cast("long").alias("surplus_duplicates"),
-        F.count_distinct("precinct").alias("distinct_precincts"),
-        F.count_distinct("boro").alias("distinct_boroughs"),
-        F.min("latitude").alias("min_latitude"),
-        F.max("latitude").alias("max_latitude"),
-        F.min("longitude").alias("min_longitude"),
-        F.max("longitude").alias("max_longitude"),
+        F.count_if("statistical_murder_flag").cast("long").alias("fatal_records"),
+        *[missing(c) for c in columns],
+        F.count_if(F.col("latitude").isNull() | F.col("longitude").isNull()).cast("long").alias("missing_either_coordinate"),
+        *[f(c).alias(f"{name}_{c}") for c in ("latitude", "longitude") for name, f in (("min", F.min), ("max", F.max))],
+    )
+    return plain.select(
+        "records",
+        clean.agg(F.count_distinct("incident_key")).scalar().alias("distinct_incident_keys"),
+        "first_date",
+        "last_date",
+        "fatal_records",
+        *[f"missing_{c.removeprefix('occur_')}" for c in columns],
+        "missing_either_coordinate",
+        quality.surplus_copies(clean, KEPT_COLUMNS).alias("surplus_duplicates"),
+        places.agg(F.count_distinct("precinct")).scalar().alias("distinct_precincts"),
+        places.agg(F.count_distinct("boro")).scalar().alias("distinct_boroughs"),
+        "min_latitude",
+        "max_latitude",
+        "min_longitude",
+        "max_longitude",
     )
 
 
@@ -189,18 +200,8 @@ def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sorted_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole clean table in date, time and key order with each row's position."""
-    ranked = quality.with_global_position(clean_victims(spark, data_dir), CLEAN_ORDER)
-    return ranked.select(
-        "position",
-        "incident_key",
-        "occur_date",
-        "occur_time",
-        "boro",
-        "precinct",
-        "statistical_murder_flag",
-        "year",
-        "hour",
-    )
+    output = ["incident_key", "occur_date", "occur_time", "boro", "precinct", "statistical_murder_flag", "year", "hour"]
+    return quality.with_global_position(clean_victims(spark, data_dir), CLEAN_ORDER, output)
 
 
 def registry_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
