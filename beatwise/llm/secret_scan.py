@@ -153,12 +153,12 @@ def find_secrets(docs: DataFrame, vocabulary: str, path: str | None = None, labe
 def redact_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:
     """``docs`` with each secret in ``text`` replaced by ``[secret]``; other rows and columns stay as they are."""
     spans = secrets.groupBy("doc_id", "text_key").agg(F.sort_array(F.collect_set(F.struct("start", "length")), asc=False).alias("_spans"))
-    spans = small_side(spans.select(F.col("doc_id").alias("_id"), "text_key", "_spans"))
+    spans = small_side(spans.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "_spans"))
     cut = F.expr(
         "aggregate(_spans, text, (t, s) -> concat("
         f"substring(t, 1, int(s.start)), '{REPLACEMENT}', substring(t, int(s.start + s.length) + 1)))"
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("text_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.xxhash64("text") == F.col("_key"))
     text = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(cut)
     return docs.join(spans, same, "left").withColumn("text", text).select(*docs.columns)
 
