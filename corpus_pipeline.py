@@ -10,22 +10,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.llm import decontamination, host_rules, jaccard_join, packing, secret_scan
-from beatwise.llm.scratch import Scratch, without_ids
+from beatwise.llm.scratch import Scratch, small_side, without_ids
 from beatwise.llm.tokens import default_tokenizer
+from beatwise.sources.store import materialize
 from beatwise.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules or come from hosts that mostly do."""
-    rates = host_rules.host_failure_rates(host_rules.with_rule_counts(docs))
-    judged = host_rules.with_verdicts(host_rules.with_rule_counts(docs), rates)
-    return judged.where("kept").select(*docs.columns)
+    """Drop documents that fail the quality rules or come from hosts that mostly do; null texts have no words."""
+    # Packed into one column, the documents' own columns can't clash with the rules' ones.
+    packed = docs.select("source", "text", F.struct(*docs.columns).alias("_document"))
+    rates = host_rules.host_failure_rates(host_rules.with_rule_counts(docs.select("source", "text")))
+    judged = host_rules.with_verdicts(host_rules.with_rule_counts(packed), rates)
+    return judged.where("kept").select("_document.*")
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal or nearly equal texts."""
-    classes = jaccard_join.similar_documents(docs)
-    return without_ids(docs, classes.where("doc_id != class_id"))
+    """Keep one document of each group of equal or nearly equal texts, the one with the smallest id.
+
+    Repeated rows go too.  Rows that share an id but not their text count as
+    one document, which goes if any of them repeats one with a smaller id.
+    Rows without an id stay.
+    """
+    classes = materialize(jaccard_join.similar_documents(docs).select("doc_id", "class_id"))
+    firsts = without_ids(docs, classes.where("doc_id != class_id"))
+    repeated = classes.where("doc_id = class_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    repeated = small_side(repeated)
+    if repeated.isEmpty():
+        return firsts
+    once = firsts.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return firsts.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
