@@ -1,9 +1,10 @@
 """Passwords, keys and tokens left in documents, told from harmless look-alikes by a random forest.
 
-Any long run of mixed characters is a candidate.  Its length, its changes
-between kinds of character, how word-like its letter pairs are, how much of it
-dictionary words cover, the path it was found under and the words beside it
-are the forest's features.
+Candidates are passwords in URLs, whatever a text assigns to a credential's
+name, and any other long run of mixed characters, dotted tokens included.  A
+candidate's length, its changes between kinds of character, how word-like its
+letter pairs are, how much of it dictionary words cover, the path it was found
+under and the words beside it are the forest's features.
 """
 
 from __future__ import annotations
@@ -27,16 +28,34 @@ from beatwise.llm.tokens import default_tokenizer
 from beatwise.sources.store import materialize
 from beatwise.sources.tables import read_table
 
-CANDIDATE = re.compile(r"(?<![\w+/=.@-])(?=[A-Za-z_+/=-]*[0-9])[\w+/=-]{12,}(?![\w@])", re.ASCII)
-CREDENTIAL = re.compile(r"pass(word|wd|phrase)?|pwd|secret|token|credential|(api|access|private|auth)[ _-]?key", re.I)
+MIXED_RUN = re.compile(r"(?<![\w+/.@-])(?!//)(?=[A-Za-z_+/.-]*[0-9])[\w+/-][\w+/.-]{10,}[\w+/=-]=*(?!\.?[\w@+/-])", re.ASCII)
+URL_PASSWORD = re.compile(r"://[^\s/:]*:([^\s/]+)@(?=[\w\[])")
+SIGN = r"(?::=|={1,3}>?|(?<!:):(?!:|//))\s*(?:(?:bearer|basic)\s+)?"
+SIGNS = re.compile(SIGN, re.I)
+ASSIGNS = re.compile(SIGN + r"""\\?["'`]?$""", re.I)
+# A quoted value ends at the same quote, a bare one at a space, a quote or the next name=value.  A URL is searched for its parts.
+VALUE = re.compile(
+    r"""(?!\\?["'`]?[a-z][\w+.-]*://)(?:(["'`])((?:\\.|(?!\1)[^\\\n])+)\1|\\?["'`]?((?:(?![&;,][\w.-]+=)[^\s"'`])+))""", re.I
+)
+# The last words before a value without punctuation between them, and perhaps a type: "password: str".
+NAME = re.compile(r"""((?:[\w.-]*[\w-][ \t]+){0,4}[\w.-]+)(?:["'`\\\])\s]*|\s*:\s*[\w.|\[\]]+\s*)$""")
+CREDENTIAL = re.compile(
+    r"passw(or)?d|passphrase|(?<![a-z])pass(?![a-z])|pwd|secret|token|credential|(api|access|private|auth)[ _.-]?key|authorization", re.I
+)
+PASSWORD = re.compile(r"pass|pwd", re.I)
+PLACEHOLDER = re.compile(r"\$?\{.*\}$|\$\(|\$[A-Z_]+$|<.*>$|%\w*%?$")
+CODE = re.compile(r"[A-Za-z_][\w.]*[(\[]")
 HARMLESS = re.compile(r"sha\d*|md5|hash|checksum|digest|commit|uuid|example|sample|test|dummy", re.I)
 HARMLESS_PATH = re.compile(r"test|example|sample|fixture|doc|mock", re.I)
 BEFORE, AFTER = 40, 20
-MIN_RANDOMNESS = 3.0
+# Bits in a whole value: more than in "None" or "4096", fewer than in a short password.
+MIN_BITS = 10.0
+MOSTLY_WORDS = 0.8
 TRAINING_FINDINGS = 20_000
 TREES, DEPTH = 20, 6
 REPLACEMENT = "[secret]"
 CONTEXT_FEATURES = 5
+COVERAGE = 5
 FINDING = "text_key long, doc_id long, start long, length long, features array<double>, context array<double>, credential boolean"
 
 
@@ -81,6 +100,49 @@ def shape_features(value: str, vocabulary: str) -> list[float]:
     ]
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate; none overlap."""
+    spans = [m.span(1) for m in URL_PASSWORD.finditer(text)]
+    end = 0
+    for sign in SIGNS.finditer(text):
+        if sign.start() < end or not CREDENTIAL.search(assigned_name(text[max(0, sign.start() - BEFORE) : sign.start()])):
+            continue
+        if value := VALUE.match(text, sign.end()):
+            start, end = value.span(2 if value.group(1) else 3)
+            if value.group(1) and re.search(r"\s", value.group(2)) and re.search("[=:]", value.group(2)):
+                # A sentence with assignments of its own, which come next.
+                end = 0
+                continue
+            if not value.group(1):
+                end = start + len(text[start:end].rstrip(".,;:)]}\\"))
+            spans.append((start, end))
+    spans += [m.span() for m in MIXED_RUN.finditer(text)]
+    free, last = [], 0
+    # Of overlapping ones the first and longest stays, so that nothing of a value is left over.
+    for start, end in sorted(set(spans), key=lambda x: (x[0], -x[1])):
+        if last <= start < end:
+            free.append((start, end))
+            last = end
+    return free
+
+
+def assigned_name(before: str) -> str:
+    """The words that name a value, from the text before its ``=`` or ``:``."""
+    found = NAME.search(before)
+    return found.group(1) if found else ""
+
+
+def is_credential(value: str, name: str, literal: bool, coverage: float) -> bool:
+    """Whether ``value`` under a credential's ``name`` is one, not a placeholder, a number, code or prose.
+
+    Plain words are only taken for passwords that stand in quotes or in a URL.
+    """
+    if randomness(value) * len(value) < MIN_BITS or PLACEHOLDER.match(value) or not literal and CODE.match(value):
+        return False
+    phrase = " " in value and "phrase" not in name.lower()
+    return coverage < MOSTLY_WORDS and " " not in value or literal and bool(PASSWORD.search(name)) and not phrase
+
+
 def find_candidates(docs: DataFrame, vocabulary: str, path: str | None = None) -> DataFrame:
     """Every candidate of each whole ``text`` with its place in characters and its features.
 
@@ -92,17 +154,19 @@ def find_candidates(docs: DataFrame, vocabulary: str, path: str | None = None) -
         for batch in batches:
             rows = []
             for key, doc_id, text, place in zip(*(batch.column(i).to_pylist() for i in range(4))):
-                for found in CANDIDATE.finditer(text or ""):
-                    start, end = found.span()
-                    before, after = text[max(0, start - BEFORE) : start], text[end : end + AFTER]
-                    named = bool(CREDENTIAL.search(before))
-                    assigned = bool(re.search(r"[=:]\s*[\"'`]?$", before))
+                text = text or ""
+                for start, end in candidate_spans(text):
+                    value, before, after = text[start:end], text[max(0, start - BEFORE) : start], text[end : end + AFTER]
+                    in_url = after[:1] == "@"
+                    sign = ASSIGNS.search(before)
+                    name = "password" if in_url else assigned_name(before[: sign.start()] if sign else before)
+                    named, assigned = bool(CREDENTIAL.search(name)), in_url or bool(sign)
                     quoted = before[-1:] in ("'", '"', "`") and after[:1] == before[-1:]
                     harmless = bool(HARMLESS.search(before) or HARMLESS.search(after))
                     context = [named, assigned, quoted, harmless, bool(HARMLESS_PATH.search(place or ""))]
-                    value = found.group()
-                    credential = named and (assigned or quoted) and not harmless and randomness(value) >= MIN_RANDOMNESS
                     shape = shape_features(value, vocabulary)
+                    credential = named and (assigned or quoted) and not harmless
+                    credential = credential and is_credential(value, name, quoted or in_url, shape[COVERAGE])
                     rows.append((key, doc_id, start, end - start, shape, [float(x) for x in context], credential))
             kinds = [pa.int64()] * 4 + [pa.list_(pa.float64())] * 2 + [pa.bool_()]
             names = [part.split()[0] for part in FINDING.split(", ")]
@@ -136,9 +200,10 @@ def find_secrets(docs: DataFrame, vocabulary: str, path: str | None = None, labe
 
     ``labelled`` holds findings of :func:`find_candidates` with a ``label``
     from a review.  Without it, candidates that a text itself assigns to a
-    credential's name serve as secrets and all others as false positives.  If
-    only one kind of label exists, no forest can be trained and those
-    credentials are the result.
+    credential's name serve as secrets and all others as false positives; the
+    forest then adds those that look alike, but never rejects a credential for
+    being of a rare kind.  If only one kind of label exists, no forest can be
+    trained and those credentials are the result.
     """
     findings = materialize(find_candidates(docs, vocabulary, path))
     model = train_forest(findings.withColumn("label", F.col("credential")) if labelled is None else labelled)
@@ -147,6 +212,8 @@ def find_secrets(docs: DataFrame, vocabulary: str, path: str | None = None, labe
     else:
         vectors = findings.withColumn("features", array_to_vector(F.concat("features", "context")))
         scored = model.transform(vectors).withColumn("score", vector_to_array("probability")[1])
+        if labelled is None:
+            scored = scored.withColumn("score", F.when(F.col("credential"), 1.0).otherwise(F.col("score")))
     return scored.where("score > 0.5").select("doc_id", "text_key", "start", "length", "score")
 
 

@@ -151,6 +151,32 @@ def test_made_up_secrets_are_found_and_card_numbers_are_not(spark, odd_docs, no_
     assert secret_scan.redact_secrets(odd_docs, secrets).count() == odd_docs.count()
 
 
+def test_made_up_secrets_of_many_forms_leave_nothing_behind(spark, vocabulary):
+    draw = random.Random(6)
+    # Invented credentials, made for this test.
+    key = "".join(draw.choices("0123456789abcdef", k=40))
+    web_token = ".".join("".join(draw.choices("abcdefgh12345678XYZ_-", k=k)) + "x" for k in (20, 50, 43))
+    forms = {
+        f"API_KEY={key}": "API_KEY=[secret]",
+        "see postgres://admin:s3cr@t!pw@db.host/x": "see postgres://admin:[secret]@db.host/x",
+        f"Authorization: Bearer {web_token}": "Authorization: Bearer [secret]",
+        "password: Tr!ck@ now": "password: [secret] now",
+        'the pass = "Hu(nter!x"': 'the pass = "[secret]"',
+        "Server=db;PWD=ab!cd@gh;User=bob": "Server=db;PWD=[secret];User=bob",
+        'note: "my password: Xy!z9q"': 'note: "my password: [secret]"',
+        'passphrase = "correct horse battery"': 'passphrase = "[secret]"',
+        'password_help = "try password: Xy!z9q first"': 'password_help = "try password: [secret] first"',
+        "SECRET_URL=https://me:q1!w2@host.org?token=abc9x1": "SECRET_URL=https://me:[secret]@host.org?token=[secret]",
+    }
+    plain = ["password: required", "max_tokens: 4096", "password = get_password()", "see https://x.org/a1b2c3d4e5f6g7.html"]
+    common = [f'set token = "{i:02d}{key[2:]}" here' for i in range(30)] + [f"card {10**15 + i} was used" for i in range(30)]
+    frame = docs(spark, [*forms, *plain * 5, *common])
+    clean = secret_scan.redact_secrets(frame, secret_scan.find_secrets(frame, vocabulary))
+    texts = [r.text for r in clean.orderBy("doc_id").collect()]
+    assert texts[: len(forms)] == list(forms.values())
+    assert texts[len(forms) : len(forms) + len(plain) * 5] == plain * 5
+
+
 def test_shards_are_even_and_stay_when_one_is_removed(spark, odd_docs, no_docs):
     full, less = sharding.fill_slots(list("abcde"), 1009), sharding.fill_slots(list("abcd"), 1009)
     assert max(Counter(full).values()) - min(Counter(full).values()) <= 1
