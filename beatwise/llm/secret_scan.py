@@ -45,9 +45,11 @@ CREDENTIAL = re.compile(
 PASSWORD = re.compile(r"pass|pwd", re.I)
 PLACEHOLDER = re.compile(r"\$?\{.*\}$|\$\(|\$[A-Z_]+$|<.*>$|%\w*%?$")
 CODE = re.compile(r"[A-Za-z_][\w.]*[(\[]")
-HARMLESS = re.compile(r"sha\d*|md5|hash|checksum|digest|commit|uuid|example|sample|test|dummy", re.I)
+# Whole words of a name such as test_token or commitHash.
+HARMLESS = re.compile(r"(?<![a-z])(sha\d*|md5|hash|checksum|digest|commit|uuid|example|sample|test|dummy)(?![a-z])", re.I)
+HUMP = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 HARMLESS_PATH = re.compile(r"test|example|sample|fixture|doc|mock", re.I)
-BEFORE, AFTER = 40, 20
+BEFORE = 40
 # Bits in a whole value: more than in "None" or "4096", fewer than in a short password.
 MIN_BITS = 10.0
 MOSTLY_WORDS = 0.8
@@ -156,13 +158,14 @@ def find_candidates(docs: DataFrame, vocabulary: str, path: str | None = None) -
             for key, doc_id, text, place in zip(*(batch.column(i).to_pylist() for i in range(4))):
                 text = text or ""
                 for start, end in candidate_spans(text):
-                    value, before, after = text[start:end], text[max(0, start - BEFORE) : start], text[end : end + AFTER]
-                    in_url = after[:1] == "@"
+                    value, before, after = text[start:end], text[max(0, start - BEFORE) : start], text[end : end + 1]
+                    in_url = after == "@"
                     sign = ASSIGNS.search(before)
                     name = "password" if in_url else assigned_name(before[: sign.start()] if sign else before)
                     named, assigned = bool(CREDENTIAL.search(name)), in_url or bool(sign)
-                    quoted = before[-1:] in ("'", '"', "`") and after[:1] == before[-1:]
-                    harmless = bool(HARMLESS.search(before) or HARMLESS.search(after))
+                    quoted = before[-1:] in ("'", '"', "`") and after == before[-1:]
+                    # Only the name itself counts, not the prose in front of it.
+                    harmless = bool(HARMLESS.search(HUMP.sub("_", name.split()[-1]))) if name else False
                     context = [named, assigned, quoted, harmless, bool(HARMLESS_PATH.search(place or ""))]
                     shape = shape_features(value, vocabulary)
                     credential = named and (assigned or quoted) and not harmless

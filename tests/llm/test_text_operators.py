@@ -177,6 +177,15 @@ def test_made_up_secrets_of_many_forms_leave_nothing_behind(spark, vocabulary):
     assert texts[len(forms) : len(forms) + len(plain) * 5] == plain * 5
 
 
+def test_prose_beside_a_made_up_secret_does_not_make_it_harmless(spark, vocabulary):
+    # An invented credential, made for this test.
+    key = "0f1e2d3c4b5a69788796a5b4c3d2e1f00f1e2d3c"
+    real = [f'we shall share the latest token = "{key}" here', f'a.26@mail.example.com of. token = "{key}" test', f'greatestToken = "{key}"']
+    harmless = [f'test_token = "{key}"', f'tokenHash = "{key}"', f'see token fix in commit "{key}"']
+    found = secret_scan.find_candidates(docs(spark, real + harmless), vocabulary).orderBy("doc_id").collect()
+    assert [r.credential for r in found] == [True] * 3 + [False] * 3
+
+
 def test_shards_are_even_and_stay_when_one_is_removed(spark, odd_docs, no_docs):
     full, less = sharding.fill_slots(list("abcde"), 1009), sharding.fill_slots(list("abcd"), 1009)
     assert max(Counter(full).values()) - min(Counter(full).values()) <= 1
