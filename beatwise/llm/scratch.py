@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.sources.store import job_folder, materialize
@@ -34,6 +34,12 @@ def small_side(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else df
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose ``doc_id`` isn't in ``ids``; rows without an id stay."""
-    return docs.join(small_side(ids.select("doc_id").distinct()), "doc_id", "left_anti").select(*docs.columns)
+def row_key() -> Column:
+    """What tells rows apart by ``doc_id`` and ``text`` together, as ids may be missing or stand on several texts."""
+    return F.xxhash64("doc_id", "text")
+
+
+def without_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """Rows of ``docs`` whose :func:`row_key` isn't in the column ``key`` of ``keys``."""
+    keys = small_side(keys.select(F.col("key").alias("_key")).distinct())
+    return docs.join(keys, row_key() == F.col("_key"), "left_anti")

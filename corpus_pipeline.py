@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.llm import decontamination, host_rules, jaccard_join, packing, secret_scan
-from beatwise.llm.scratch import Scratch, small_side, without_ids
+from beatwise.llm.scratch import Scratch, row_key, small_side, without_rows
 from beatwise.llm.tokens import default_tokenizer
 from beatwise.sources.store import materialize
 from beatwise.sources.tables import read_table
@@ -26,25 +26,31 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal or nearly equal texts, the one with the smallest id.
+    """Keep one row of each group of equal or nearly equal texts, the one with the smallest id.
 
-    Repeated rows go too.  Rows that share an id but not their text count as
-    one document, which goes if any of them repeats one with a smaller id.
-    Rows without an id stay.
+    Repeated rows go too.  Rows that share an id but not their text are judged
+    each for itself.  A row without an id stays only if no row with one has
+    such a text.
     """
-    classes = materialize(jaccard_join.similar_documents(docs).select("doc_id", "class_id"))
-    firsts = without_ids(docs, classes.where("doc_id != class_id"))
-    repeated = classes.where("doc_id = class_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    repeated = small_side(repeated)
-    if repeated.isEmpty():
-        return firsts
-    once = firsts.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return firsts.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    rows = materialize(docs.groupBy(row_key().alias("key")).agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("n")))
+    repeated = small_side(rows.where("n > 1").select(F.col("key").alias("_key")))
+    if not repeated.isEmpty():
+        same = row_key() == F.col("_key")
+        once = docs.join(repeated, same, "left_semi").dropDuplicates(["doc_id", "text"])
+        docs = docs.join(repeated, same, "left_anti").unionByName(once)
+    classes = jaccard_join.similar_documents(docs.select(row_key().alias("doc_id"), "text"))
+    alike = classes.where("n_links > 0 OR n_copies > 1").select(F.col("doc_id").alias("key"), "class_id")
+    alike = materialize(alike.join(rows, "key"))
+    order = F.struct(F.col("id").isNull().alias("missing"), "id", "key")
+    firsts = alike.groupBy("class_id").agg(F.min(order).alias("first")).select("first.key")
+    return without_rows(docs, alike.join(firsts, "key", "left_anti"))
 
 
 def benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return without_ids(docs, decontamination.leaked_items(docs, read_table(spark, sf_dir, "benchmark")))
+    texts = docs.select(row_key().alias("doc_id"), "text")
+    leaks = decontamination.leaked_items(texts, read_table(spark, sf_dir, "benchmark"))
+    return without_rows(docs, leaks.select(F.col("doc_id").alias("key")))
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

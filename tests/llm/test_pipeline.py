@@ -52,12 +52,20 @@ def test_stages_keep_columns_and_survive_odd_rows(spark, odd_docs, no_docs, name
     assert stage(spark, no_docs.withColumns(clashing), folder).count() == 0
 
 
-def test_repeated_rows_and_ids_leave_one_document(spark):
-    a, b = " ".join(prose(1)), " ".join(prose(2))
-    rows = [(1, a), (1, a), (2, a), (3, b), (3, a), (4, b), (None, a), (5, None), (5, None)]
+def test_repeated_rows_and_ids_leave_each_text_once(spark):
+    a, b, c = (" ".join(prose(i)) for i in (1, 2, 3))
+    rows = [(1, a), (1, a), (2, a), (3, b), (3, a), (4, b), (None, a), (5, None), (5, None), (None, c), (None, c)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     kept = corpus_pipeline.near_duplicates(spark, docs, "").collect()
-    assert Counter(map(tuple, kept)) == Counter([(1, a), (None, a), (5, None)])
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (3, b), (5, None), (None, c)])
+
+
+def test_a_leak_costs_only_the_row_that_holds_it(spark):
+    item, clean = " ".join(prose(900, 40)), " ".join(prose(1))
+    folder = write_corpus(spark, [], [item])
+    docs = spark.createDataFrame([(1, clean), (1, f"{clean} {item}"), (None, item), (None, clean)], "doc_id long, text string")
+    kept = corpus_pipeline.benchmark_leaks(spark, docs, folder).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, clean), (None, clean)])
 
 
 def test_made_up_secrets_are_cut_out_and_lengths_follow(spark):
