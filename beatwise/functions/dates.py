@@ -89,6 +89,11 @@ def month_start(d: Column) -> Column:
     return F.trunc(d, "month").cast("date")
 
 
+def utc_month(moment: Column) -> Column:
+    """First day of the month of a timestamp in UTC, whatever time zone the session has."""
+    return month_start(F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int")))
+
+
 def calendar_columns(d: str = "occur_date", seconds: str = "occur_time") -> dict[str, Column]:
     """The seven derived calendar columns of a clean incident row, from date and time column names."""
     return {k: F.expr(v) for k, v in calendar_sql(quote_name(d), quote_name(seconds)).items()}

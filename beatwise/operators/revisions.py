@@ -9,10 +9,10 @@ incident, and the merge is one keyed join of the clean table with them.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from beatwise.functions.dates import calendar_columns, parse_hms, parse_mdy
+from beatwise.functions.dates import calendar_columns, month_start, parse_hms, parse_mdy, utc_month
 from beatwise.functions.text import clean_category, clean_typed, parse_flag
 from beatwise.operators.cleaning import CALENDAR_COLUMNS, CLEAN_COLUMNS, CLEAN_SCHEMA
 
@@ -166,3 +166,55 @@ def revision_history(revisions: DataFrame, known_keys: DataFrame) -> DataFrame:
         "deleted",
         F.coalesce(F.col("_known"), F.lit(False)).alias("known"),
     )
+
+
+def count_timeline(clean: DataFrame, revisions: DataFrame) -> DataFrame:
+    """How revisions changed each month's row count: ``month_date``, ``received_month``, ``before`` and ``after``.
+
+    A row says that ``month_date`` had ``before`` rows when ``received_month``
+    (UTC) began and ``after`` when it ended, had only the revisions received by
+    then been applied.  Months without a change have no row.
+
+    Instead of merging the table anew for every month, each revised incident's
+    state (deleted, moved to another month) is carried along its months of
+    arrival, and only the differences between states are counted.
+    """
+    moves = change_type().isin(*FIELD_CHANGES) & F.col("new_occur_date").isNotNull()
+    arrived = revisions.where(is_valid()).groupBy("incident_key", utc_month(F.col("received_at")).alias("received_month")).agg(
+        F.max(change_type() == "DELETE").alias("deleted"),
+        F.max(F.when(moves, F.struct("recorded_at", "revision_id", "new_occur_date"))).alias("moved"),
+    )
+    so_far = Window.partitionBy("incident_key").orderBy("received_month")
+    known = arrived.select(
+        "incident_key",
+        "received_month",
+        F.max("deleted").over(so_far).alias("deleted"),
+        F.max("moved").over(so_far)["new_occur_date"].alias("new_occur_date"),
+    )
+    state = F.struct("deleted", F.col("new_occur_date").isNotNull().alias("moved"), month_start(parse_mdy("new_occur_date")).alias("month"))
+    states = known.select("incident_key", "received_month", state.alias("new"))
+    changes = states.withColumn("old", F.lag("new").over(so_far)).where(~F.col("new").eqNullSafe(F.col("old")))
+
+    def month_in(side: str) -> Column:
+        moved = F.when(F.col(f"{side}.moved"), F.col(f"{side}.month")).otherwise(F.col("own_month"))
+        return F.when(~F.coalesce(F.col(f"{side}.deleted"), F.lit(False)), moved)
+
+    rows = clean.groupBy("incident_key", month_start(F.col("occur_date")).alias("own_month")).agg(F.count(F.lit(1)).alias("n"))
+    sides = F.array(
+        F.struct(month_in("old").alias("month_date"), (-F.col("n")).alias("change")),
+        F.struct(month_in("new").alias("month_date"), F.col("n").alias("change")),
+    )
+    changed = (
+        rows.join(changes, "incident_key")
+        .select("received_month", F.inline(sides))
+        .where("month_date IS NOT NULL")
+        .groupBy("month_date", "received_month")
+        .agg(F.sum("change").alias("change"))
+        .where("change != 0")
+    )
+    first = clean.where("occur_date IS NOT NULL").groupBy(month_start(F.col("occur_date")).alias("month_date")).agg(F.count(F.lit(1)).alias("first"))
+    order = Window.partitionBy("month_date").orderBy("received_month")
+    after = F.coalesce("first", F.lit(0)) + F.sum("change").over(order)
+    return changed.join(first, "month_date", "left").select(
+        "month_date", "received_month", (after - F.col("change")).alias("before"), after.alias("after")
+    )

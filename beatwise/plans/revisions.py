@@ -110,6 +110,11 @@ def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def count_revision_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's victim count changed as revisions arrived, to reproduce past reports and judge recent months."""
+    return rev.count_timeline(clean_victims(spark, data_dir), revisions(spark, data_dir))
+
+
 def revision_adjusted_hotspots(spark: SparkSession, data_dir: str, k: int = 15) -> DataFrame:
     """Hotspot ranks before and after revisions, for precincts among the first ``k`` of either ranking.
 
@@ -323,3 +328,31 @@ HOTSPOT_RANK_CHANGES_SQL = with_clean(
     FROM a FULL JOIN b USING (precinct) WHERE a.k <= 15 OR b.k <= 15
     """
 )
+# The whole table merged anew for the begin and end of every month in which revisions arrived.
+COUNT_TIMELINE_SQL = with_clean(
+    _REVISION_CTES
+    + """
+    , months AS (SELECT DISTINCT CAST(date_trunc('month', received_at) AS DATE) AS m FROM rev),
+    moments AS (SELECT m AS t FROM months UNION SELECT CAST(m + INTERVAL 1 MONTH AS DATE) FROM months),
+    state AS (
+      SELECT t, incident_key, bool_or(ct = 'DELETE') AS deleted,
+             count(new_occur_date) FILTER (WHERE ct <> 'DELETE') > 0 AS moved,
+             first(trim(new_occur_date) ORDER BY recorded_at DESC, revision_id DESC)
+               FILTER (WHERE ct <> 'DELETE' AND new_occur_date IS NOT NULL) AS v
+      FROM typed JOIN moments ON received_at < t WHERE valid GROUP BY ALL
+    ),
+    dated AS (
+      SELECT t, CASE WHEN moved IS NULL OR NOT moved THEN occur_date
+                     WHEN regexp_full_match(v, '[0-9]{1,2}[/-][0-9]{1,2}[/-][0-9]{4}')
+                       THEN CAST(try_strptime(replace(v, '-', '/'), '%m/%d/%Y') AS DATE) END AS d
+      FROM (SELECT * FROM clean_incidents, moments) LEFT JOIN state USING (t, incident_key)
+      WHERE deleted IS NULL OR NOT deleted
+    ),
+    counts AS (SELECT t, CAST(date_trunc('month', d) AS DATE) AS month_date, count(*) AS n FROM dated WHERE d IS NOT NULL GROUP BY ALL),
+    pairs AS (SELECT DISTINCT month_date, m FROM counts, months)
+    SELECT p.month_date, p.m AS received_month, coalesce(b.n, 0) AS before, coalesce(a.n, 0) AS after
+    FROM pairs p LEFT JOIN counts b ON b.month_date = p.month_date AND b.t = p.m
+    LEFT JOIN counts a ON a.month_date = p.month_date AND a.t = p.m + INTERVAL 1 MONTH
+    WHERE coalesce(b.n, 0) <> coalesce(a.n, 0)
+    """
+)
