@@ -77,7 +77,7 @@ def update_incident_table(
     done = tables.read("deliveries", DELIVERIES)
 
     arrived, deliveries = [], []
-    if history is not None and done.where(F.col("source") == HISTORY).isEmpty():
+    if history is not None and (not tables.version or done.where(F.col("source") == HISTORY).isEmpty()):
         arrived.append(clean_incidents(history).withColumn("source", F.lit(HISTORY)))
         deliveries.append(spark.range(1).select(F.lit(HISTORY).alias("source"), F.lit(None).cast("string").alias("file_name")))
     if lines is not None:
@@ -96,8 +96,11 @@ def update_incident_table(
         changed |= tables.write(new.select(*log.names, part), "revisions")
     elif any(table == "revisions" for table, _, _ in tables.valid):
         log = spark.read.parquet(f"{root}/revisions").drop("run", PART).schema
-    for rows in arrived:
-        changed |= {r[PART] for r in rows.select(part).distinct().collect()}
+    if tables.version:
+        for rows in arrived:
+            changed |= {r[PART] for r in rows.select(part).distinct().collect()}
+    else:
+        changed = set(range(tables.parts))
 
     if changed:
         rows = _as_delivered(tables.read("incidents", ROWS, changed))

@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from beatwise.operators import revisions as rev
-from beatwise.operators.cleaning import CLEAN_COLUMNS, check_clean_schema, counted_rows
+from beatwise.operators.cleaning import counted_rows
 from beatwise.functions.dates import month_start
 from beatwise.operators.quantiles import bracketed_percentiles
 from beatwise.operators.risk import average_changes
-from beatwise.plans.audits import write_clean_table
+from beatwise.plans.incident_table import current_incidents, update_incident_table
 from beatwise.plans.inputs import clean_victims, raw_victims, revisions, with_clean
-from beatwise.sources.store import job_folder, latest_version, materialize, read_snapshot, write_snapshot
+from beatwise.sources.store import materialize, run_folder
 
 # Revisions arriving more than this many hours after recording are late (30 days).
 LATE_AFTER_HOURS = 720.0
@@ -38,31 +38,16 @@ APPLIED_OUTPUT = [
 ]
 
 
-def merge_revisions(spark: SparkSession, table_root: str, revision_rows: DataFrame) -> DataFrame:
-    """Merge ``revision_rows`` into the clean table stored at ``table_root``, replacing it.
+def apply_incident_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean table with delivered revisions merged: revised fields updated, deleted incidents removed.
 
-    The latest committed snapshot is read, revisions are applied, and the
-    result is committed as the next snapshot, so readers switch from the old
-    table to the new one at once.  Revisions that cannot apply are stored
-    beside the snapshot as ``orphans``.  Merging the same revisions again
-    yields an identical table.
+    The table is stored in parts by incident, so that merging later revisions
+    with :func:`beatwise.plans.incident_table.update_incident_table` rewrites
+    only the parts they change.
     """
-    version = latest_version(spark, table_root)
-    if version is None:
-        raise ValueError(f"no clean table at {table_root}")
-    current = read_snapshot(spark, table_root, version).select(*CLEAN_COLUMNS)
-    merged = rev.apply_revisions(current, revision_rows)
-    check_clean_schema(merged)
-    orphans = rev.orphan_revisions(revision_rows, current.select("incident_key"))
-    return write_snapshot(merged, table_root, version + 1, {"orphans": orphans})
-
-
-def apply_incident_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean table with delivered revisions merged: revised fields updated, deleted incidents removed."""
-    root = job_folder(spark, "incident_table")
-    write_clean_table(raw_victims(spark, data_dir), root)
-    merged = merge_revisions(spark, root, revisions(spark, data_dir))
-    return merged.select(*APPLIED_OUTPUT)
+    root = run_folder(spark, "incident_table")
+    tables = update_incident_table(spark, root, raw_victims(spark, data_dir), revision_rows=revisions(spark, data_dir))
+    return current_incidents(tables).select(*APPLIED_OUTPUT)
 
 
 def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:

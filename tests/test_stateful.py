@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from beatwise.operators import revisions as rev
 from beatwise.plans import feed as feed_jobs
-from beatwise.plans import revisions as revision_jobs
-from beatwise.plans.audits import write_clean_table
+from beatwise.plans.incident_table import current_incidents, update_incident_table
 from beatwise.plans.inputs import clean_victims, raw_victims
 from beatwise.sources import feed
 from beatwise.sources.tables import RAW_VICTIM_COLUMNS, table_path
@@ -97,10 +96,9 @@ def test_merge_counts_once_per_file_in_any_order(spark, data_root):
 
 def test_revision_merge_rerun_changes_nothing(spark, data_root):
     root = scratch()
-    write_clean_table(raw_victims(spark, small(data_root)), root)
     revisions = spark.read.parquet(table_path(small(data_root), "incident_revisions"))
-    once = revision_jobs.merge_revisions(spark, root, revisions)
-    twice = revision_jobs.merge_revisions(spark, root, revisions)
+    once = current_incidents(update_incident_table(spark, root, raw_victims(spark, small(data_root)), None, revisions))
+    twice = current_incidents(update_incident_table(spark, root, revision_rows=revisions))
     assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
     deleted = rev.incident_effects(revisions).where("deleted").select("incident_key")
     assert twice.join(deleted, "incident_key").count() == 0
