@@ -20,16 +20,17 @@ never counts a file twice.
 from __future__ import annotations
 
 import uuid
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwise.operators.cleaning import counted_rows
+from beatwise.operators.cleaning import CLEAN_COLUMNS, counted_rows
 from beatwise.operators.panel import monthly_counts
 from beatwise.plans.inputs import clean_victims
-from beatwise.sources import feed
+from beatwise.sources import archive, feed
 from beatwise.sources.store import latest_version, path_exists, read_snapshot, run_folder, write_snapshot
-from beatwise.sources.tables import FEED_LINES, INGEST_LOG, RAW_VICTIM_COLUMNS, read_table
+from beatwise.sources.tables import ARCHIVE_LINES, FEED_LINES, INGEST_LOG, RAW_VICTIM_COLUMNS, read_table
 
 INGEST_OUTPUT = [
     "file_name",
@@ -56,19 +57,21 @@ INGEST_OUTPUT = [
 
 LINES = "file_name string, line_no int, line string, delivered_at timestamp"
 
+ARCHIVE_OUTPUT = ["file_name", "line_no", *CLEAN_COLUMNS]
+
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered feed lines."""
     return read_table(spark, data_dir, FEED_LINES)
 
 
-def _committed(spark: SparkSession, store: str, table: str) -> DataFrame | None:
+def _committed(spark: SparkSession, store: str, table: str, layout: ModuleType = feed) -> DataFrame | None:
     manifest_path = f"{store}/manifest"
     data_path = f"{store}/{table}"
     if not (path_exists(spark, manifest_path) and path_exists(spark, data_path)):
         return None
-    lines = feed.judge_lines(spark.createDataFrame([], LINES))
-    schema = (feed.accepted_rows(lines) if table == "clean" else feed.rejected_lines(lines)).schema
+    lines = layout.judge_lines(spark.createDataFrame([], LINES))
+    schema = (layout.accepted_rows(lines) if table == "clean" else layout.rejected_lines(lines)).schema
     names = list(schema.names)
     files = spark.read.parquet(manifest_path).select("batch", "file_name").distinct()
     rows = spark.read.schema(schema.add("batch", "string")).parquet(data_path)
@@ -81,9 +84,10 @@ def processed_files(spark: SparkSession, store: str) -> DataFrame | None:
     return spark.read.parquet(path) if path_exists(spark, path) else None
 
 
-def ingest_feed(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
+def ingest_feed(spark: SparkSession, lines: DataFrame, store: str, layout: ModuleType = feed) -> DataFrame:
     """Ingest every file of ``lines`` not yet recorded in the manifest at ``store``.
 
+    ``layout`` is the module of :mod:`beatwise.sources` that reads such files.
     Writes the accepted, cleaned rows to ``store/clean`` (all 27 clean
     columns plus the line identity), the rejected lines to
     ``store/quarantine`` and, last, one manifest row per file.  Returns the
@@ -92,32 +96,32 @@ def ingest_feed(spark: SparkSession, lines: DataFrame, store: str) -> DataFrame:
     done = processed_files(spark, store)
     pending = lines if done is None else lines.join(done.select("file_name"), "file_name", "left_anti")
     batch = uuid.uuid4().hex
-    judged = feed.judge_lines(pending).withColumn("batch", F.lit(batch)).persist()
+    judged = layout.judge_lines(pending).withColumn("batch", F.lit(batch)).persist()
     try:
-        manifest = feed.file_manifest(judged).withColumn("batch", F.lit(batch))
+        manifest = layout.file_manifest(judged).withColumn("batch", F.lit(batch))
         if manifest.limit(1).count() > 0:
-            accepted = feed.accepted_rows(judged).withColumn("batch", F.lit(batch))
+            accepted = layout.accepted_rows(judged).withColumn("batch", F.lit(batch))
             accepted.write.mode("append").partitionBy("batch").parquet(f"{store}/clean")
-            feed.rejected_lines(judged).withColumn("batch", F.lit(batch)).write.mode(
+            layout.rejected_lines(judged).withColumn("batch", F.lit(batch)).write.mode(
                 "append"
             ).partitionBy("batch").parquet(f"{store}/quarantine")
             manifest.write.mode("append").parquet(f"{store}/manifest")
     finally:
         judged.unpersist()
-    return committed_feed_rows(spark, store)
+    return committed_feed_rows(spark, store, layout)
 
 
-def committed_feed_rows(spark: SparkSession, store: str) -> DataFrame:
+def committed_feed_rows(spark: SparkSession, store: str, layout: ModuleType = feed) -> DataFrame:
     """Accepted feed rows of committed batches in ``store``."""
-    rows = _committed(spark, store, "clean")
+    rows = _committed(spark, store, "clean", layout)
     if rows is None:
         raise ValueError(f"nothing ingested at {store}")
     return rows
 
 
-def committed_quarantine(spark: SparkSession, store: str) -> DataFrame:
+def committed_quarantine(spark: SparkSession, store: str, layout: ModuleType = feed) -> DataFrame:
     """Rejected feed lines of committed batches in ``store``."""
-    rows = _committed(spark, store, "quarantine")
+    rows = _committed(spark, store, "quarantine", layout)
     if rows is None:
         raise ValueError(f"nothing ingested at {store}")
     return rows
@@ -133,6 +137,16 @@ def ingest_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select(*INGEST_OUTPUT)
 
 
+def import_archive_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load older CSV exports, matching columns by header name, and return every accepted line as a clean row.
+
+    Accepted rows, rejected lines and a manifest, which names the columns at
+    fault in files that can't be used, are stored as for the feed.
+    """
+    lines = read_table(spark, data_dir, ARCHIVE_LINES)
+    return ingest_feed(spark, lines, run_folder(spark, "archive_store"), archive).select(*ARCHIVE_OUTPUT)
+
+
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected feed line with the reason it failed: empty, field_count or bad_key."""
     return feed.rejected_lines(feed.judge_lines(feed_lines(spark, data_dir)))

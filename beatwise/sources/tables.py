@@ -51,6 +51,7 @@ FEED_LINES = "feed_lines"
 REGISTRY = "precinct_registry"
 POPULATION = "precinct_population"
 INGEST_LOG = "ingest_log"
+ARCHIVE_LINES = "archive_lines"
 
 
 def table_path(data_dir: str, name: str) -> str:
