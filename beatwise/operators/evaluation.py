@@ -48,6 +48,13 @@ def confusion_counts(df: DataFrame, truth: str, estimate: str, positive: str = "
     )
 
 
+def confusion_matrix(df: DataFrame, truth: str, estimate: str, positive: str = "yes", negative: str = "no") -> DataFrame:
+    """One row for each pair of ``truth`` and ``estimate`` with its number of rows ``n``, also if that is 0."""
+    pairs = [(positive, positive, "tp"), (negative, positive, "fp"), (positive, negative, "fn"), (negative, negative, "tn")]
+    rows = [F.struct(F.lit(t).alias(truth), F.lit(e).alias(estimate), F.col(n).alias("n")) for t, e, n in pairs]
+    return confusion_counts(df, truth, estimate, positive).select(F.inline(F.array(*rows)))
+
+
 def score_classes(df: DataFrame, truth: str, score: str, positive: str = "yes") -> DataFrame:
     """Positive and negative row counts per distinct score."""
     t = F.col(truth) == positive

@@ -142,7 +142,7 @@ def fit_increase_model(train: DataFrame, model_path: str | None = None) -> Pipel
 
 def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     """Add ``pred_yes``, ``pred_no`` and ``pred_class`` (yes when ``pred_yes`` >= 0.5)."""
-    scored = model.transform(model_input(df))
+    scored = model.transform(with_nominal_text(df))
     p = vector_to_array(F.col("probability"))[1]
     return scored.withColumns({"pred_yes": p, "pred_no": 1 - p}).withColumn(
         "pred_class", F.when(F.col("pred_yes") >= 0.5, F.lit("yes")).otherwise(F.lit("no"))

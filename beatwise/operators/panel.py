@@ -74,13 +74,15 @@ def _densify(
     return zero_fill(grid, counts, [*keys, "month_date"], value)
 
 
-def observed_month_panel(counts: DataFrame, keys: Sequence[str], value: str = "shootings") -> DataFrame:
-    """Dense panel over the observed month range (earliest to latest month in ``counts``)."""
+def observed_month_panel(
+    counts: DataFrame, keys: Sequence[str], value: str = "shootings", further_months: int = 0
+) -> DataFrame:
+    """Dense panel over the observed month range (earliest to latest month in ``counts``), and zeros for ``further_months``."""
     counts = materialize(counts)
     bounds = counts.agg(
         F.struct(F.min("month_date").alias("lo"), F.max("month_date").alias("hi"))
     ).scalar()
-    return _densify(counts, keys, bounds["lo"], bounds["hi"], value)
+    return _densify(counts, keys, bounds["lo"], F.add_months(bounds["hi"], further_months), value)
 
 
 def whole_year_panel(counts: DataFrame, keys: Sequence[str], value: str = "shootings") -> DataFrame:

@@ -63,6 +63,17 @@ def feature_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_feature_panel(counted_victims(spark, data_dir, "boro"))
 
 
+def next_month_features(counted: DataFrame) -> DataFrame:
+    """The model's predictors for the month after the last one with a row, one row per series.
+
+    They only read earlier months, so that month's own counts don't matter.
+    """
+    counts = monthly_counts(counted, SERIES_KEYS)
+    panel = materialize(add_calendar_keys(observed_month_panel(counts, SERIES_KEYS, further_months=1)))
+    latest = panel.agg(F.max("month_date")).scalar()
+    return drop_warmup(lag_features(panel, SERIES_KEYS).where(F.col("month_date") == latest))
+
+
 def labelled_sets(spark: SparkSession, data_dir: str, strict: bool = False) -> tuple[DataFrame, DataFrame]:
     """Labelled training and test rows of the feature panel.
 
@@ -93,7 +104,11 @@ def model_test_set(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outcome_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and percent of yes and no labels among training rows."""
-    train, _ = labelled_sets(spark, data_dir)
+    return label_shares(labelled_sets(spark, data_dir)[0])
+
+
+def label_shares(train: DataFrame) -> DataFrame:
+    """Rows and percent of each label of ``train``."""
     counts = train.groupBy("meaningful_increase").agg(F.count(F.lit(1)).alias("n"))
     total = train.agg(F.count(F.lit(1))).scalar()
     return counts.withColumn("percent", F.col("n") * 100.0 / total)
@@ -214,6 +229,34 @@ def predict_increases(spark: SparkSession, data_dir: str) -> DataFrame:
     return held_out_scores(spark, data_dir, save_to=job_folder(spark, "increase_model"))
 
 
+NEXT_MONTH_OUTPUT = [
+    "precinct",
+    "boro",
+    "month_date",
+    "previous_month_shootings",
+    "previous_month_change",
+    "rolling_3_month_average",
+    "rolling_6_month_average",
+    "rolling_3_month_sd",
+    "pred_yes",
+    "pred_class",
+]
+
+
+def predict_next_month(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Score the first month after the data with the increase model saved at ``model_path``.
+
+    Nothing is fitted again, so a month's scores stay the same once its counts
+    arrive.  Without a path, the model that :func:`predict_increases` fits is
+    saved first.
+    """
+    if model_path is None:
+        model_path = job_folder(spark, "increase_model")
+        increase_model.fit_increase_model(labelled_sets(spark, data_dir)[0], model_path)
+    rows = next_month_features(counted_victims(spark, data_dir, "boro"))
+    return increase_model.score(PipelineModel.load(model_path), rows).select(*NEXT_MONTH_OUTPUT)
+
+
 def evaluate_increase_model(spark: SparkSession, data_dir: str, model: PipelineModel | None = None) -> DataFrame:
     """Accuracy, precision, recall, F1 and ROC AUC of the increase model on the test months."""
     scored = held_out_scores(spark, data_dir, model)

@@ -7,9 +7,11 @@ and place their tables, streaming checkpoints and snapshots below it.
 
 from __future__ import annotations
 
+import functools
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -116,6 +118,31 @@ def write_snapshot(
     return spark.read.parquet(f"{root}/v{version}/data")
 
 
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+    """Store all ``tables`` as one new version at ``root``; returns each one's ``table_name`` and number of ``rows``.
+
+    Tables go to a new folder first.  The list that names the folder is written
+    last, so readers see either all tables of the version before or all new ones.
+    """
+    folder = uuid.uuid4().hex
+    sizes = []
+    for name, table in tables.items():
+        table.write.parquet(f"{root}/{folder}/{name}")
+        stored = spark.read.schema(table.schema).parquet(f"{root}/{folder}/{name}")
+        sizes.append(stored.agg(F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows")))
+    listed = functools.reduce(DataFrame.unionByName, sizes).withColumn("folder", F.lit(folder)).coalesce(1)
+    version = (latest_version(spark, root) or 0) + 1
+    return write_snapshot(listed, root, version).select("table_name", "rows")
+
+
+def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Table ``name`` of the latest version published at ``root``."""
+    listed = read_snapshot(spark, root)
+    if listed is None:
+        raise ValueError(f"nothing published at {root}")
+    return spark.read.parquet(f"{root}/{listed.first()['folder']}/{name}")
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -130,6 +157,8 @@ __all__ = [
     "latest_version",
     "materialize",
     "path_exists",
+    "publish_tables",
+    "read_published",
     "read_snapshot",
     "run_folder",
     "write_snapshot",
