@@ -9,7 +9,6 @@ every context is a fixed number, and a text's code length is a sum of lookups.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.llm.scratch import small_side
+from beatwise.llm.words import text_slices
 from beatwise.sources.tables import read_table
 
 CONTEXT_BYTES = 3
 TRAINING_DOCS = 1000
-TEXTS_AT_ONCE = 128
+BYTES_AT_ONCE = 1 << 19
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 
 # Digits, punctuation and control characters count as spaces.
 FOLDED = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
@@ -97,7 +96,13 @@ class LanguageModel:
     def code_lengths(self, texts: list[str]) -> np.ndarray:
         """Bits to code each text, one column per language."""
         grams, starts = _grams(texts)
-        return np.add.reduceat(self.costs(grams).astype(np.float64), starts, axis=0)
+        total = np.zeros((len(texts), len(self.languages)))
+        for at in range(0, len(grams), BYTES_AT_ONCE):
+            costs = self.costs(grams[at : at + BYTES_AT_ONCE]).astype(np.float64)
+            cuts = np.concatenate([[0], (starts - at)[(starts > at) & (starts < at + len(costs))]])
+            first = np.searchsorted(starts, at, side="right") - 1
+            total[first : first + len(cuts)] += np.add.reduceat(costs, cuts, axis=0)
+        return total
 
 
 def learn_languages(labelled: DataFrame, docs_per_language: int = TRAINING_DOCS) -> LanguageModel | None:
@@ -139,8 +144,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         for whole in batches:
-            for at in range(0, whole.num_rows, TEXTS_AT_ONCE):
-                batch = whole.slice(at, TEXTS_AT_ONCE)
+            for batch in text_slices(whole, most_bytes=BYTES_AT_ONCE):
                 texts = [t or "" for t in batch.column("text").to_pylist()]
                 lang, score, rate = [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts))
                 if model:
@@ -151,7 +155,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
                     rate = least / [len(t.encode("utf-8", "replace")) + 1 for t in texts]
                     lang = [model.languages[b] for b in best]
                     for i, text in enumerate(texts):
-                        if not LETTER.search(text):
+                        if not any(map(str.isalpha, text)):
                             lang[i], score[i], rate[i] = UNDETERMINED, 0.0, 0.0
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array(lang), pa.array(score), pa.array(rate)],

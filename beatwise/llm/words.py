@@ -8,7 +8,11 @@ from __future__ import annotations
 
 import re
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 WORD = re.compile(r"\w+")
@@ -16,6 +20,16 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 REMEMBERED_WORDS = 500_000
 
 
+def text_slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """``batch`` cut into slices whose texts have about ``most_bytes`` bytes together, or one text if it is longer."""
+    if batch.num_rows:
+        total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy().astype(np.int64))
+        cuts = np.flatnonzero(np.diff(total // most_bytes, prepend=0, append=-1))
+        cuts = np.unique([0, *cuts, batch.num_rows])
+        for first, stop in zip(cuts, cuts[1:]):
+            yield batch.slice(int(first), int(stop - first))
+
+
 class _Fingerprints(dict):
     """Word to its 8-byte fingerprint, filled on first use and emptied when it grows too large."""
 
