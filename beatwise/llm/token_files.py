@@ -30,30 +30,36 @@ BLOCKS = "doc_id long, n_tokens long, payload binary, checkpoints binary, positi
 
 
 def _token_rows(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """``doc_id`` and ``ids`` of every text, and a last row of each task with ``counts``, how often it had each id."""
     end, kind = end_id.to_bytes(4, "little"), stored_id_type(tokenizer)
+    names = ["doc_id", "ids", "counts"]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(0, np.int64)
         for part, texts in encoded_texts(batches, tokenizer):
-            ids = pa.array([np.frombuffer(x + end, "<u4").astype(kind).tobytes() for x in texts], pa.binary())
-            yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), ids], ["doc_id", "ids"])
+            texts = [np.frombuffer(x + end, "<u4") for x in texts]
+            found = np.bincount(np.concatenate(texts), minlength=len(total))
+            found[: len(total)] += total
+            total = found
+            ids = pa.array([x.astype(kind).tobytes() for x in texts], pa.binary())
+            yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), ids, pa.nulls(len(ids), pa.binary())], names)
+        counts = [pa.array([None], pa.int64()), pa.array([None], pa.binary()), pa.array([total.tobytes()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(counts, names)
 
-    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(encode, "doc_id long, ids binary, counts binary")
 
 
-def _id_counts(tokens: DataFrame, kind: str) -> DataFrame:
-    """How often each id occurs; a task sends each id once, however long its texts are."""
+def _id_counts(tokens: DataFrame) -> DataFrame:
+    """How often each id occurs, from the counts of all tasks."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for ids in batch.column(0).to_pylist():
-                found = np.bincount(np.frombuffer(ids, kind), minlength=len(total))
-                found[: len(total)] += total
-                total = found
-        symbols = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(symbols), pa.array(total[symbols])], ["symbol", "n"])
-
-    parts = tokens.select("ids").mapInArrow(count, "symbol long, n long")
+            for counts in batch.column(0).to_pylist():
+                total = np.frombuffer(counts, np.int64)
+                symbols = np.flatnonzero(total)
+                yield pa.RecordBatch.from_arrays([pa.array(symbols), pa.array(total[symbols])], ["symbol", "n"])
+
+    parts = tokens.where("counts IS NOT NULL").select("counts").mapInArrow(read, "symbol long, n long")
     return parts.groupBy("symbol").agg(F.sum("n").alias("n"))
 
 
@@ -70,7 +76,7 @@ def write_token_files(
     scratch = Scratch(spark, "token_files")
     tokens = scratch.write(_token_rows(docs, tokenizer, end_id), "tokens")
     kind = stored_id_type(tokenizer)
-    counts = _id_counts(tokens, kind).toPandas().sort_values("symbol")
+    counts = _id_counts(tokens).toPandas().sort_values("symbol")
     symbols = counts["symbol"].to_numpy(np.int64)
     lengths = code_lengths(counts["n"].to_numpy(np.int64), max_bits) if len(counts) else np.empty(0, np.uint8)
     rows = [(int(s), int(b)) for s, b in zip(symbols, lengths)]
@@ -92,7 +98,9 @@ def write_token_files(
             )
 
     (
-        tokens.repartitionByRange("doc_id")
+        tokens.where("counts IS NULL")
+        .drop("counts")
+        .repartitionByRange("doc_id")
         .sortWithinPartitions("doc_id")
         .mapInArrow(pack, BLOCKS.rpartition(",")[0])
         .withColumn("position", F.monotonically_increasing_id())

@@ -8,13 +8,18 @@ import os
 from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+
+from beatwise.llm.words import text_slices
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 REMEMBERED_WORDS = 400_000
-TEXTS_AT_ONCE = 256
-MARKS = frozenset(".,!?;:")
+COMMON_WORDS = 50_000
+# A Latin letter before ASCII signs other than the apostrophe: the signs are tokens of their own.
+WORD_AND_SIGNS = r"([a-zß-öø-ÿ])([!-&(-/:-@\[-`{-~]+(?: |$))"
 
 
 def _byte_letters() -> dict[int, int]:
@@ -46,8 +51,6 @@ class _WordIds(dict):
         ids = self.older.get(word)
         if ids is not None:
             pass
-        elif word[-1:] in MARKS and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
         elif word.isalpha() and word.islower() and max(word) < "\u0100":
             spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
             ids = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
@@ -61,9 +64,11 @@ class TextEncoder:
     """Ids of texts, equal to those of the library's ``encode`` without added special tokens.
 
     A vocabulary with an end-of-word suffix drops white space and treats the
-    words between it on their own.  Texts are then split at white space and
-    each distinct word is encoded once and remembered.  For any other
-    vocabulary whole texts go to the library.
+    words between it, and signs after a word, on their own.  Texts are then split at white space and
+    each distinct word is encoded once and remembered.  The words that were most
+    frequent when last counted are looked up all at once, which is faster.
+    Texts with special tokens, and all texts for any other vocabulary, go to the
+    library whole.
     """
 
     def __init__(self, path: str):
@@ -71,24 +76,30 @@ class TextEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         config = json.loads(self.tokenizer.to_str())
-        self.by_word = bool(config["model"].get("end_of_word_suffix"))
+        apart, together = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("a +", "a+"))
+        self.by_word = bool(config["model"].get("end_of_word_suffix")) and apart == together
         self.lowers = "Lowercase" in json.dumps(config["normalizer"])
         self.special = [t["content"] for t in config["added_tokens"]]
         self.known = _WordIds(self.tokenizer)
+        self.common = pa.array([], pa.large_string())
+        self.common_ids: list[bytes] = []
 
-    def _words(self, text: str) -> list[str]:
-        """Pieces that can be encoded on their own.
-
-        Lower case leaves the ids of Latin text as they are and makes more
-        words equal; texts with other characters or special tokens keep theirs.
-        """
-        if self.lowers and not any(s in text for s in self.special):
+    def _plain(self, text: str) -> str:
+        """``text`` with spaces for line ends, in lower case where that leaves the ids as they are: Latin text."""
+        if self.lowers:
             try:
                 text.encode("latin-1")
                 text = text.lower()
             except UnicodeEncodeError:
                 pass
-        return text.replace("\n", " ").split(" ")
+        return text.replace("\n", " ")
+
+    def _count_again(self, words: pa.Array) -> None:
+        """Take the most frequent of ``words`` as the common ones."""
+        counts = words.value_counts()
+        most = pc.select_k_unstable(counts.field("counts"), min(COMMON_WORDS, len(counts)), [("", "descending")])
+        self.common = counts.field("values").take(most)
+        self.common_ids = [self.known[w] for w in self.common.to_pylist()]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
@@ -96,8 +107,31 @@ class TextEncoder:
         if not self.by_word:
             found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
             return [array("I", x.ids).tobytes() for x in found]
+        special = {i: t for i, t in enumerate(texts) if any(s in t for s in self.special)}
+        if special:
+            rest = self.encode(["" if i in special else t for i, t in enumerate(texts)])
+            whole = {i: self.tokenizer.encode(t, add_special_tokens=False).ids for i, t in special.items()}
+            return [array("I", whole[i]).tobytes() if i in whole else ids for i, ids in enumerate(rest)]
         self.known.age()
-        return [b"".join(map(self.known.__getitem__, self._words(t))) for t in texts]
+        plain = pa.array([self._plain(t) for t in texts], pa.large_string())
+        split = pc.split_pattern(pc.replace_substring_regex(plain, WORD_AND_SIGNS, r"\1 \2"), " ")
+        words = split.flatten()
+        place = pc.fill_null(pc.index_in(words, value_set=self.common), -1).to_numpy().astype(np.int64)
+        if (place < 0).sum() > 0.4 * len(words):
+            self._count_again(words)
+            place = pc.fill_null(pc.index_in(words, value_set=self.common), -1).to_numpy().astype(np.int64)
+        rare = place < 0
+        others = words.filter(pa.array(rare)).dictionary_encode()
+        place[rare] = others.indices.to_numpy() + len(self.common_ids)
+        ids = [*self.common_ids, *map(self.known.__getitem__, others.dictionary.to_pylist())]
+
+        # Each word's ids lie together in `flat`; the texts' ids are gathered from there at once.
+        flat, sizes = np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        begins, counts = np.cumsum(sizes) - sizes, sizes[place]
+        ends = np.cumsum(counts)
+        found = flat[np.repeat(begins[place] - ends + counts, counts) + np.arange(counts.sum())]
+        cuts = np.concatenate([[0], ends])[split.offsets.to_numpy()]
+        return [found[first:stop].tobytes() for first, stop in zip(cuts, cuts[1:])]
 
 
 @functools.lru_cache(maxsize=2)
@@ -120,6 +154,5 @@ def encoded_texts(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tupl
     """Each batch, which has a column ``text``, in small slices with the ids of their texts."""
     encoder = text_encoder(path)
     for batch in batches:
-        for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            part = batch.slice(at, TEXTS_AT_ONCE)
+        for part in text_slices(batch):
             yield part, encoder.encode(part.column("text").to_pylist())

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import random
+import sys
 import tempfile
 from collections import Counter
 
@@ -32,6 +34,21 @@ def test_word_by_word_ids_equal_whole_texts(vocabulary, library):
     assert found == [library(t) for t in [*TEXTS, None]]
 
 
+def test_signs_after_any_letter_and_mixed_scripts(vocabulary):
+    """Some letters become a letter and an accent when normalised, which then joins the sign after it."""
+    from tokenizers import Tokenizer
+
+    letters = [chr(c) for c in range(sys.maxunicode + 1) if chr(c).isalpha()]
+    texts = [" ".join(f"x{c}{sign}" for sign in ".,!?;:") for c in letters]
+    draw = random.Random(0)
+    signs = [chr(c) for c in range(32, 0x3100) if chr(c).isprintable()] + [*" .,!?;:'&$\n\t"] * 300
+    texts += ["".join(draw.choices(signs, k=40)) for _ in range(20_000)]
+    texts += ["".join(draw.choices([*"abzéß .,!?'-&$#12"], k=60)) for _ in range(20_000)]
+    whole = Tokenizer.from_file(vocabulary).encode_batch(texts, add_special_tokens=False)
+    found = TextEncoder(vocabulary).encode(texts)
+    assert [t for t, a, b in zip(texts, whole, found) if np.array(a.ids, "<u4").tobytes() != b] == []
+
+
 @pytest.mark.parametrize(("symbols", "bits"), [(1, 4), (2, 4), (8, 3), (300, 9), (300, 16)])
 def test_codes_round_trip_and_keep_their_limit(symbols, bits):
     draw = np.random.default_rng(symbols)
