@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from beatwise.llm.scratch import small_side
+from beatwise.llm.secret_examples import example_texts
 from beatwise.llm.tokens import default_tokenizer
 from beatwise.sources.store import materialize
 from beatwise.sources.tables import read_table
@@ -50,15 +51,10 @@ HARMLESS = re.compile(r"(?<![a-z])(sha\d*|md5|hash|checksum|digest|commit|uuid|e
 HUMP = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 HARMLESS_PATH = re.compile(r"test|example|sample|fixture|doc|mock", re.I)
 BEFORE = 40
-# Bits in a whole value: more than in "None" or "4096", fewer than in a short password.
-MIN_BITS = 10.0
-MOSTLY_WORDS = 0.8
 TRAINING_FINDINGS = 20_000
-TREES, DEPTH = 20, 6
+TREES, DEPTH = 40, 12
 REPLACEMENT = "[secret]"
-CONTEXT_FEATURES = 5
-COVERAGE = 5
-FINDING = "text_key long, doc_id long, start long, length long, features array<double>, context array<double>, credential boolean"
+FINDING = "text_key long, doc_id long, start long, length long, features array<double>"
 
 
 @functools.lru_cache(maxsize=1)
@@ -99,6 +95,10 @@ def shape_features(value: str, vocabulary: str) -> list[float]:
         sum(letters) / len(letters) if letters else -20.0,
         dictionary_coverage(value, words),
         randomness(value),
+        randomness(value) * len(value),
+        float(" " in value),
+        float(bool(PLACEHOLDER.match(value))),
+        float(bool(CODE.match(value))),
     ]
 
 
@@ -134,15 +134,16 @@ def assigned_name(before: str) -> str:
     return found.group(1) if found else ""
 
 
-def is_credential(value: str, name: str, literal: bool, coverage: float) -> bool:
-    """Whether ``value`` under a credential's ``name`` is one, not a placeholder, a number, code or prose.
-
-    Plain words are only taken for passwords that stand in quotes or in a URL.
-    """
-    if randomness(value) * len(value) < MIN_BITS or PLACEHOLDER.match(value) or not literal and CODE.match(value):
-        return False
-    phrase = " " in value and "phrase" not in name.lower()
-    return coverage < MOSTLY_WORDS and " " not in value or literal and bool(PASSWORD.search(name)) and not phrase
+def context_features(text: str, start: int, end: int, path: str | None) -> list[float]:
+    """What stands beside the candidate and where the text comes from."""
+    before, after = text[max(0, start - BEFORE) : start], text[end : end + 1]
+    in_url, sign = after == "@", ASSIGNS.search(before)
+    name = "password" if in_url else assigned_name(before[: sign.start()] if sign else before)
+    # Only the name itself can make a value harmless, not the prose in front of it.
+    harmless = bool(name) and bool(HARMLESS.search(HUMP.sub("_", name.split()[-1])))
+    quoted = before[-1:] in ("'", '"', "`") and after == before[-1:]
+    found = [CREDENTIAL.search(name), PASSWORD.search(name), in_url or sign, quoted, in_url, harmless, HARMLESS_PATH.search(path or "")]
+    return [float(bool(x)) for x in found]
 
 
 def find_candidates(docs: DataFrame, vocabulary: str, path: str | None = None) -> DataFrame:
@@ -158,20 +159,9 @@ def find_candidates(docs: DataFrame, vocabulary: str, path: str | None = None) -
             for key, doc_id, text, place in zip(*(batch.column(i).to_pylist() for i in range(4))):
                 text = text or ""
                 for start, end in candidate_spans(text):
-                    value, before, after = text[start:end], text[max(0, start - BEFORE) : start], text[end : end + 1]
-                    in_url = after == "@"
-                    sign = ASSIGNS.search(before)
-                    name = "password" if in_url else assigned_name(before[: sign.start()] if sign else before)
-                    named, assigned = bool(CREDENTIAL.search(name)), in_url or bool(sign)
-                    quoted = before[-1:] in ("'", '"', "`") and after == before[-1:]
-                    # Only the name itself counts, not the prose in front of it.
-                    harmless = bool(HARMLESS.search(HUMP.sub("_", name.split()[-1]))) if name else False
-                    context = [named, assigned, quoted, harmless, bool(HARMLESS_PATH.search(place or ""))]
-                    shape = shape_features(value, vocabulary)
-                    credential = named and (assigned or quoted) and not harmless
-                    credential = credential and is_credential(value, name, quoted or in_url, shape[COVERAGE])
-                    rows.append((key, doc_id, start, end - start, shape, [float(x) for x in context], credential))
-            kinds = [pa.int64()] * 4 + [pa.list_(pa.float64())] * 2 + [pa.bool_()]
+                    features = shape_features(text[start:end], vocabulary) + context_features(text, start, end, place)
+                    rows.append((key, doc_id, start, end - start, features))
+            kinds = [pa.int64()] * 4 + [pa.list_(pa.float64())]
             names = [part.split()[0] for part in FINDING.split(", ")]
             yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], t) for k, t in enumerate(kinds)], names)
 
@@ -180,44 +170,38 @@ def find_candidates(docs: DataFrame, vocabulary: str, path: str | None = None) -
     return rows.toDF("text_key", "doc_id", "text", "path").mapInArrow(find, FINDING)
 
 
-def train_forest(labelled: DataFrame, max_findings: int = TRAINING_FINDINGS) -> RandomForestClassificationModel | None:
-    """A forest from findings with a boolean ``label``; None unless both kinds occur.
+def example_findings(spark: SparkSession, vocabulary: str) -> DataFrame:
+    """The candidates in the labelled examples that come with the library, with a boolean ``label``."""
+    texts = [(i, *example) for i, example in enumerate(example_texts())]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, first long, stop long")
+    marks = frame.select("doc_id", "first", "stop")
+    label = (F.col("start") >= F.col("first")) & (F.col("start") < F.col("stop"))
+    return find_candidates(frame, vocabulary).join(F.broadcast(marks), "doc_id").withColumn("label", label).drop("first", "stop")
 
-    About ``max_findings`` are drawn evenly from all.  Each is learnt with and
-    without its surroundings, so that the shape of a secret also counts where
-    nothing beside it gives it away.
-    """
+
+def train_forest(labelled: DataFrame, max_findings: int = TRAINING_FINDINGS) -> RandomForestClassificationModel:
+    """A forest from findings with a boolean ``label``, of which about ``max_findings`` are drawn evenly."""
     sizes = labelled.agg(F.count(F.lit(1)).alias("n"), F.countDistinct("label").alias("kinds")).first()
     if sizes["kinds"] < 2:
-        return None
+        raise ValueError("findings of both kinds are needed, secrets and false positives")
     draw = F.pmod(F.xxhash64("doc_id", "start", "text_key"), F.lit(1 << 30)) / (1 << 30)
-    sample = labelled.where(draw * sizes["n"] < max_findings).withColumn("label", F.col("label").cast("double"))
-    bare = F.array_repeat(F.lit(0.0), CONTEXT_FEATURES)
-    rows = sample.select("label", F.explode(F.array(F.concat("features", "context"), F.concat("features", bare))).alias("x"))
-    rows = rows.select("label", array_to_vector("x").alias("features"))
+    sample = labelled.where(draw * sizes["n"] < max_findings)
+    rows = sample.select(F.col("label").cast("double").alias("label"), array_to_vector("features").alias("features"))
     return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1).fit(materialize(rows))
 
 
 def find_secrets(docs: DataFrame, vocabulary: str, path: str | None = None, labelled: DataFrame | None = None) -> DataFrame:
     """The secrets in ``docs``: ``doc_id``, ``text_key``, ``start`` and ``length`` in characters, and ``score``.
 
-    ``labelled`` holds findings of :func:`find_candidates` with a ``label``
-    from a review.  Without it, candidates that a text itself assigns to a
-    credential's name serve as secrets and all others as false positives; the
-    forest then adds those that look alike, but never rejects a credential for
-    being of a rare kind.  If only one kind of label exists, no forest can be
-    trained and those credentials are the result.
+    The forest alone decides which candidates are secrets.  ``labelled`` holds
+    findings of :func:`find_candidates` with a ``label`` from a review; without
+    it the library's examples serve.  Every row of ``docs`` is searched, also
+    repeated ones and those without an id.
     """
-    findings = materialize(find_candidates(docs, vocabulary, path))
-    model = train_forest(findings.withColumn("label", F.col("credential")) if labelled is None else labelled)
-    if model is None:
-        scored = findings.withColumn("score", F.col("credential").cast("double"))
-    else:
-        vectors = findings.withColumn("features", array_to_vector(F.concat("features", "context")))
-        scored = model.transform(vectors).withColumn("score", vector_to_array("probability")[1])
-        if labelled is None:
-            scored = scored.withColumn("score", F.when(F.col("credential"), 1.0).otherwise(F.col("score")))
-    return scored.where("score > 0.5").select("doc_id", "text_key", "start", "length", "score")
+    model = train_forest(materialize(example_findings(docs.sparkSession, vocabulary) if labelled is None else labelled))
+    findings = find_candidates(docs, vocabulary, path).withColumn("features", array_to_vector("features"))
+    scored = model.transform(findings).withColumn("score", vector_to_array("probability")[1])
+    return materialize(scored.where("score > 0.5").select("doc_id", "text_key", "start", "length", "score"))
 
 
 def redact_secrets(docs: DataFrame, secrets: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from beatwise.llm import decontamination, host_rules, jaccard_join, language, secret_scan, sharding
+from beatwise.llm import decontamination, host_rules, jaccard_join, language, secret_examples, secret_scan, sharding
 from beatwise.llm.components import connected_components
 from beatwise.llm.words import shingles
 
@@ -182,8 +182,32 @@ def test_prose_beside_a_made_up_secret_does_not_make_it_harmless(spark, vocabula
     key = "0f1e2d3c4b5a69788796a5b4c3d2e1f00f1e2d3c"
     real = [f'we shall share the latest token = "{key}" here', f'a.26@mail.example.com of. token = "{key}" test', f'greatestToken = "{key}"']
     harmless = [f'test_token = "{key}"', f'tokenHash = "{key}"', f'see token fix in commit "{key}"']
-    found = secret_scan.find_candidates(docs(spark, real + harmless), vocabulary).orderBy("doc_id").collect()
-    assert [r.credential for r in found] == [True] * 3 + [False] * 3
+    texts = docs(spark, real + harmless)
+    assert secret_scan.find_candidates(texts, vocabulary).count() == 6
+    assert {r.doc_id for r in secret_scan.find_secrets(texts, vocabulary).collect()} == {0, 1, 2}
+
+
+def test_forest_rejects_assigned_values_that_only_look_like_secrets(spark, vocabulary):
+    # Invented values, made for this test: all are assigned to a credential's name.
+    false = ['token: "2031-03-14T15:09:26Z"', "api_key = /etc/market77/winter_12.pem", "secret = first_please_8_system"]
+    found = secret_scan.find_secrets(docs(spark, [*false, 'token: "f03c41b7d9e28a65"']), vocabulary)
+    assert {r.doc_id for r in found.collect()} == {3}
+
+
+def test_reviewed_findings_replace_the_examples(spark, vocabulary):
+    # Invented order numbers, which this made-up review calls secret.
+    texts = docs(spark, [f"order ABC-{i}-{i * 7}99 came" for i in range(1000, 1040)] + [f"card {10**15 + i} was used" for i in range(40)])
+    reviewed = secret_scan.find_candidates(texts, vocabulary).withColumn("label", F.col("doc_id") < 40)
+    assert {r.doc_id for r in secret_scan.find_secrets(texts, vocabulary, labelled=reviewed).collect()} == set(range(40))
+    with pytest.raises(ValueError):
+        secret_scan.find_secrets(texts, vocabulary, labelled=reviewed.where("label"))
+
+
+def test_secrets_of_held_out_examples_are_told_apart(spark, vocabulary):
+    examples = secret_examples.example_texts(per_form=30, seed=99)
+    found = {(r.doc_id, r.start) for r in secret_scan.find_secrets(docs(spark, [t for t, _, _ in examples]), vocabulary).collect()}
+    secrets = {(i, first) for i, (_, first, _) in enumerate(examples) if first >= 0}
+    assert len(found & secrets) > 0.95 * len(secrets) and len(found - secrets) < 0.03 * len(examples)
 
 
 def test_shards_are_even_and_stay_when_one_is_removed(spark, odd_docs, no_docs):
