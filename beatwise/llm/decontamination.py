@@ -50,12 +50,13 @@ def tiles(item_at: np.ndarray, doc_at: np.ndarray, size: int) -> list[tuple[int,
 
 
 class SeedIndex:
-    """The seed windows of a block of benchmark items."""
+    """The seed windows of a block of benchmark items, all of ``size`` words."""
 
-    def __init__(self, items: list[tuple[int, np.ndarray]]):
+    def __init__(self, items: list[tuple[int, np.ndarray]], size: int):
+        self.size = size
         self.ids = [i for i, _ in items]
-        self.sizes = [len(words) for _, words in items]
-        windows = [window_fingerprints(words, SEED_WORDS) for _, words in items]
+        self.sizes = np.array([len(words) for _, words in items])
+        windows = [window_fingerprints(words, size) for _, words in items]
         seeds = np.concatenate(windows)
         order = np.argsort(seeds, kind="stable")
         self.seeds = seeds[order]
@@ -64,9 +65,9 @@ class SeedIndex:
         self.maybe = np.zeros(1 << FILTER_BITS, bool)
         self.maybe[self.seeds >> np.uint64(64 - FILTER_BITS)] = True
 
-    def leaks(self, text: str | None, min_coverage: float) -> Iterator[tuple[int, float, int]]:
-        """Items of which tiles in ``text`` cover at least ``min_coverage``, with coverage and number of tiles."""
-        windows = window_fingerprints(word_fingerprints(text), SEED_WORDS)
+    def leaks(self, words: np.ndarray, min_coverage: float) -> Iterator[tuple[int, float, int]]:
+        """Items of which tiles in ``words`` cover at least ``min_coverage``, with coverage and number of tiles."""
+        windows = window_fingerprints(words, self.size)
         doc_at = np.flatnonzero(self.maybe[windows >> np.uint64(64 - FILTER_BITS)])
         first = np.searchsorted(self.seeds, windows[doc_at], "left")
         times = np.searchsorted(self.seeds, windows[doc_at], "right") - first
@@ -74,23 +75,33 @@ class SeedIndex:
             return
         doc_at = np.repeat(doc_at, times)
         at = np.repeat(first - np.cumsum(times) + times, times) + np.arange(times.sum())
-        items, places = self.item[at], self.place[at]
-        for item in np.unique(items):
-            own = items == item
-            if SEED_WORDS * len(np.unique(places[own])) < min_coverage * self.sizes[item]:
-                continue
-            found = tiles(places[own], doc_at[own], SEED_WORDS)
+        # One sort brings each item's matches together; most items have too few different ones to reach the coverage.
+        order = np.lexsort((self.place[at], self.item[at]))
+        items, places, doc_at = self.item[at][order], self.place[at][order], doc_at[order]
+        new = np.append(True, (np.diff(items) != 0) | (np.diff(places) != 0))
+        different = np.bincount(items[new], minlength=len(self.ids))
+        for item in np.flatnonzero((different > 0) & (self.size * different >= min_coverage * self.sizes)):
+            begin, end = np.searchsorted(items, [item, item + 1])
+            found = tiles(places[begin:end], doc_at[begin:end], self.size)
             coverage = sum(n for _, _, n in found) / self.sizes[item]
             if coverage >= min_coverage:
-                yield self.ids[item], coverage, len(found)
+                yield self.ids[item], float(coverage), len(found)
+
+
+def seed_indexes(items: list[tuple[int, np.ndarray]]) -> list[SeedIndex]:
+    """One index for items of five words and more, and one for each smaller length, as a short item is one seed."""
+    by_size: dict[int, list[tuple[int, np.ndarray]]] = {}
+    for item in items:
+        by_size.setdefault(min(SEED_WORDS, len(item[1])), []).append(item)
+    return [SeedIndex(group, size) for size, group in by_size.items()]
 
 
 def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, np.ndarray]]]:
-    """The items' words in blocks of bounded size; items with fewer words than a seed can't be told from chance."""
+    """The items' words in blocks of bounded size; an item without a word is nowhere."""
     block, words = [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
         item = word_fingerprints(row["text"])
-        if len(item) >= SEED_WORDS:
+        if len(item):
             block.append((row["item_id"], item))
             words += len(item)
         if words >= BLOCK_WORDS:
@@ -105,22 +116,23 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
     ``text``; more columns are ignored, null texts have no words, and repeated
-    rows give repeated pairs.  The benchmark is sent to the executors in
+    rows give repeated pairs.  An item of fewer than five words is contained
+    where all its words stand together; in scripts without spaces each
+    character is a word.  The benchmark is sent to the executors in
     blocks of at most two million words, so a large one costs more passes over
     the documents, not more memory.
     """
     spark = docs.sparkSession
     results = []
     for block in _blocks(benchmark):
-        shared = spark.sparkContext.broadcast(SeedIndex(block))
+        shared = spark.sparkContext.broadcast(seed_indexes(block))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                rows = [
-                    (doc_id, *leak)
-                    for doc_id, text in zip(batch.column("doc_id"), batch.column("text"))
-                    for leak in shared.value.leaks(text.as_py(), min_coverage)
-                ]
+                rows = []
+                for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
+                    words = word_fingerprints(text.as_py())
+                    rows += [(doc_id, *leak) for index in shared.value for leak in index.leaks(words, min_coverage)]
                 columns = [[r[k] if k else r[k].as_py() for r in rows] for k in range(4)]
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.int32())
                 yield pa.RecordBatch.from_arrays(

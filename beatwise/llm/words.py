@@ -1,7 +1,8 @@
 """Words of a text as 64-bit fingerprints, and fingerprints of word windows.
 
 A word is a maximal run of letters, digits and underscores in the lower-cased
-text, so case and punctuation don't matter to what compares words.
+text, so case and punctuation don't matter to what compares words.  In scripts
+that put no spaces between words, each character is one.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ import pyarrow.compute as pc
 import xxhash
 
 WORD = re.compile(r"\w+")
+# Thai to Myanmar, Khmer, kana, and Chinese characters.
+SPACELESS = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]")
 BASE = np.uint64(0x9E3779B97F4A7C15)
 REMEMBERED_WORDS = 500_000
 
@@ -52,7 +55,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 def word_fingerprints(text: str | None) -> np.ndarray:
     """One unsigned 64-bit fingerprint per word of ``text``; empty for null."""
-    words = WORD.findall((text or "").lower())
+    text = (text or "").lower()
+    if not text.isascii() and SPACELESS.search(text):
+        text = SPACELESS.sub(r" \g<0> ", text)
+    words = WORD.findall(text)
     return np.frombuffer(b"".join(map(_fingerprints.__getitem__, words)), "<u8")
 
 

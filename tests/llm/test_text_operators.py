@@ -105,6 +105,46 @@ def test_reordered_benchmark_passages_are_found(spark, odd_docs, no_docs):
     assert decontamination.leaked_items(no_docs, benchmark).count() == 0
 
 
+def test_short_items_and_scripts_without_spaces_are_found(spark):
+    benchmark = spark.createDataFrame([(1, "Never, ever!"), (2, "今日は天気がとても良いです"), (3, "?!"), (4, "one")], "item_id long, text string")
+    texts = ["I would never ever do it", "ever never", "昨日、今日は天気がとても良いです。", "今日は雨です", "one", ""]
+    assert {(r.doc_id, r.item_id) for r in decontamination.leaked_items(docs(spark, texts), benchmark).collect()} == {(0, 1), (2, 2), (4, 4)}
+
+
+def plain_tiles(item: list[str], text: list[str], size: int) -> list[int]:
+    """Lengths of the tiles, by comparing every place of the item with every place of the text."""
+    free_item, free_text, found = [True] * len(item), [True] * len(text), []
+    while True:
+        best = (0, 0, 0)
+        for i in range(len(item)):
+            for j in range(len(text)):
+                n = 0
+                while i + n < len(item) and j + n < len(text) and item[i + n] == text[j + n] and free_item[i + n] and free_text[j + n]:
+                    n += 1
+                best = max(best, (n, -i, -j))
+        n, i, j = best[0], -best[1], -best[2]
+        if n < size:
+            return found
+        found.append(n)
+        free_item[i : i + n], free_text[j : j + n] = [False] * n, [False] * n
+
+
+def test_leaks_equal_plain_greedy_tiling(spark):
+    """Texts and items from few words, so that they share many runs, and a phrase that all items begin with."""
+    draw = random.Random(3)
+    items = [["all", "these", "begin", "the", "same"] + draw.choices("abc", k=draw.randrange(1, 12)) for _ in range(25)]
+    texts = [draw.choices("abc", k=30) + draw.choice(items)[draw.randrange(4) :] + draw.choices("abc", k=10) for _ in range(12)]
+    want = set()
+    for d, text in enumerate(texts):
+        for i, item in enumerate(items):
+            found = plain_tiles(item, text, 5)
+            if sum(found) >= 0.6 * len(item):
+                want.add((d, i, round(sum(found) / len(item), 9), len(found)))
+    benchmark = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    leaks = decontamination.leaked_items(docs(spark, [" ".join(t) for t in texts]), benchmark).collect()
+    assert {(r.doc_id, r.item_id, round(r.coverage, 9), r.n_tiles) for r in leaks} == want != set()
+
+
 def test_tiles_take_the_longest_run_first_and_never_overlap():
     a, b = list("abcdefgh"), list("defghxabcde")
     places = [(i, j) for i in range(7) for j in range(10) if a[i : i + 2] == b[j : j + 2]]
