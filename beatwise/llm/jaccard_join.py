@@ -5,7 +5,9 @@ of 128 min-hash tokens.  In each of several runs, sets choose a few of their
 tokens at random and meet those that chose the same; buckets that stay large
 are split again on further tokens.  Two sets that are 80 % alike keep meeting,
 unlike ones soon part.  Buckets that are small, or so alike that splitting them
-is no use, are compared outright.
+is no use, are compared outright.  Each split may also part two sets that are
+alike, so the deeper the splits went, the more runs follow, until the share of
+such pairs that have met at least once reaches the target.
 
 Signatures only propose groups.  Inside each group, every pair is then compared
 by its whole shingle sets, in blocks of bounded size, and only counts leave the
@@ -16,6 +18,7 @@ as pairs.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Callable, Iterator
 from functools import reduce
 
@@ -33,7 +36,8 @@ from beatwise.sources.tables import read_table
 SHINGLE_WORDS = 5
 MIN_JACCARD = 0.8
 TOKENS = 128
-RUNS = 12
+FIRST_RUNS = 12
+TARGET_RECALL = 0.95
 BUCKET_SETS = 1000
 BLOCK_SHINGLES = 1_000_000
 MAX_DEPTH = 10
@@ -86,8 +90,20 @@ def _choices(paths: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray, np.
     return rows, mixed(drawn[rows, tokens] + paths[rows])
 
 
-def _split(sets: DataFrame, runs: int) -> DataFrame:
-    """The buckets that ``sets`` (``bucket``, ``size``, ``node``, ``signature``) go to; from the start, ``runs`` times."""
+def runs_needed(splits: int, recall: float = TARGET_RECALL) -> int:
+    """How many runs let a pair of the least similarity meet with probability ``recall`` after so many splits.
+
+    Such a pair shares one chosen token per split on average, Poisson
+    distributed, and stays together if one of the shared ones leads on.
+    """
+    together = 1.0
+    for _ in range(splits):
+        together = 1 - math.exp(-together)
+    return math.ceil(math.log(1 - recall) / math.log(1 - together)) if together < 1 else 1
+
+
+def _split(sets: DataFrame, runs: range) -> DataFrame:
+    """The buckets that ``sets`` (``bucket``, ``size``, ``node``, ``signature``) go to, once for each of ``runs``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
@@ -95,7 +111,7 @@ def _split(sets: DataFrame, runs: int) -> DataFrame:
                 batch = whole.slice(at, 2000)
                 marks = np.frombuffer(b"".join(batch.column("signature").to_pylist()), "<u4").reshape(-1, TOKENS)
                 old = batch.column("bucket").to_numpy().astype(np.uint64)
-                for run in range(runs):
+                for run in runs:
                     rows, new = _choices(mixed(old + np.uint64(run)), marks.astype(np.uint64))
                     columns = [new.astype(np.int64), batch.column("size").to_numpy()[rows], batch.column("node").to_numpy()[rows]]
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["bucket", "parent", "node"])
@@ -103,10 +119,10 @@ def _split(sets: DataFrame, runs: int) -> DataFrame:
     return sets.select("bucket", "size", "node", "signature").mapInArrow(split, "bucket long, parent long, node long")
 
 
-def _buckets(classes: DataFrame) -> DataFrame:
-    """``bucket``, ``size`` and ``node`` for each bucket that is to be compared outright."""
+def _buckets(classes: DataFrame, runs: range) -> tuple[DataFrame, int]:
+    """``bucket``, ``size`` and ``node`` for each bucket that is to be compared outright, and how many splits it took."""
     everything = F.lit(0).cast("long").alias("bucket"), F.lit(1 << 62).alias("size"), "node", "signature"
-    members, ready = _split(classes.select(*everything), RUNS), []
+    members, ready = _split(classes.select(*everything), runs), []
     for depth in range(1, MAX_DEPTH + 1):
         members = materialize(members)
         sizes = members.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
@@ -116,8 +132,18 @@ def _buckets(classes: DataFrame) -> DataFrame:
         members = members.where(~done)
         if members.isEmpty():
             break
-        members = _split(members.join(classes.select("node", "signature"), "node"), 1)
-    return reduce(DataFrame.union, ready)
+        members = _split(members.join(classes.select("node", "signature"), "node"), range(1))
+    return reduce(DataFrame.union, ready), len(ready)
+
+
+def _all_buckets(classes: DataFrame) -> DataFrame:
+    """The buckets of as many runs as the depth of their splits calls for."""
+    found, done, needed = [], 0, FIRST_RUNS
+    while done < needed:
+        buckets, splits = _buckets(classes, range(done, needed))
+        found.append(buckets)
+        done, needed = needed, max(needed, runs_needed(splits))
+    return reduce(DataFrame.union, found)
 
 
 def _in_blocks(members: DataFrame, group: str, blocks: str, payload: str) -> DataFrame:
@@ -253,7 +279,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
         F.first("signature").alias("signature"),
     )
     classes = materialize(classes.withColumn("node", F.monotonically_increasing_id()))
-    groups = connected_components(_candidate_links(_buckets(classes), classes))
+    groups = connected_components(_candidate_links(_all_buckets(classes), classes))
     exact = materialize(_exact_links(docs, classes, groups))
     linked = connected_components(exact.where("node != root").select(F.col("root").alias("a"), F.col("node").alias("b")))
     known = classes.select("digest", "first_id", "n_copies", "node").join(linked, "node", "left")

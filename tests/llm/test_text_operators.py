@@ -80,6 +80,23 @@ def test_links_equal_brute_force_and_ignore_odd_rows(spark, odd_docs, no_docs):
     assert jaccard_join.similar_documents(no_docs).count() == 0
 
 
+def test_split_buckets_reach_the_target_recall(spark, monkeypatch):
+    """All texts share half of their words, so buckets hold nearly all of them and are split up to ten times."""
+    monkeypatch.setattr(jaccard_join, "BUCKET_SETS", 8)
+    shared = prose(50, 110)
+    texts = []
+    for i in range(150):
+        own = prose(100 + i, 100)
+        texts += [" ".join(shared + own), " ".join(shared + own[:50] + ["changed"] + own[51:80] + ["twice"] + own[81:])]
+    sets = [set(shingles(t, 5).tolist()) for t in texts]
+    alike = {(i, j) for i in range(300) for j in range(i) if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    assert len(alike) == 150
+    found = {r.doc_id: r.class_id for r in jaccard_join.similar_documents(docs(spark, texts)).collect()}
+    assert sum(found[i] == found[j] for i, j in alike) >= 0.9 * len(alike)
+    assert len(set(found.values())) >= 150
+    assert jaccard_join.runs_needed(1) <= jaccard_join.FIRST_RUNS < jaccard_join.runs_needed(10)
+
+
 def test_common_shingles_equal_set_intersections():
     draw = np.random.default_rng(1)
     sets = [np.unique(draw.integers(0, 300, n).astype(np.uint64)) for n in (5, 80, 80, 200, 1)]
