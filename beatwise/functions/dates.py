@@ -89,9 +89,14 @@ def month_start(d: Column) -> Column:
     return F.trunc(d, "month").cast("date")
 
 
+def utc_date(moment: Column) -> Column:
+    """The date of a timestamp in UTC, whatever time zone the session has."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int"))
+
+
 def utc_month(moment: Column) -> Column:
-    """First day of the month of a timestamp in UTC, whatever time zone the session has."""
-    return month_start(F.date_from_unix_date(F.floor(F.unix_seconds(moment) / 86_400).cast("int")))
+    """First day of the month of a timestamp in UTC."""
+    return month_start(utc_date(moment))
 
 
 def calendar_columns(d: str = "occur_date", seconds: str = "occur_time") -> dict[str, Column]:

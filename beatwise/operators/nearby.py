@@ -1,6 +1,6 @@
-"""Incidents that follow another one close by within a few days.
+"""Incidents close to each other: those that follow another one, and small areas with unusually many.
 
-Both sides of the comparison are cut into cells as wide as the distance and
+For incidents that follow another one within a few days, both sides of the comparison are cut into cells as wide as the distance and
 periods as long as the delay, so each point meets only points of its own and
 neighbouring cells.  Rows at one place and day are merged first: their lowest
 and highest incident number tell whether another incident happened there.
@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from beatwise.sources.store import materialize
+
+CELL = ["cell_x", "cell_y"]
 POINT = ["occur_date", "x_coord_cd", "y_coord_cd"]
 
 
@@ -54,3 +57,37 @@ def near_repeats(clean: DataFrame, max_feet: float = 1000.0, max_days: int = 14)
         & ((F.col("lowest") != F.col("incident_key")) | (F.col("highest") != F.col("incident_key"))),
     )
     return pairs.groupBy("incident_key").agg(F.min(days).cast("int").alias("days_since_previous"))
+
+
+def hotspot_cells(clean: DataFrame, first_year: int, last_year: int, feet: float = 1000.0, least_z: float = 2.576) -> DataFrame:
+    """Square cells that have, with their neighbours, more rows of the period than chance would bring.
+
+    The score compares a cell and its up to eight neighbours with the mean of
+    all cells that have a row of any year (Getis-Ord).  Returns ``cell_x``,
+    ``cell_y``, ``victims``, ``nearby_victims`` and ``z_score``, at least ``least_z``.
+    """
+    placed = clean.where("occur_date IS NOT NULL").select(
+        *[F.floor(F.col(c) / feet).alias(cell) for cell, c in zip(CELL, ["x_coord_cd", "y_coord_cd"])],
+        F.year("occur_date").between(first_year, last_year).alias("counted"),
+        (F.abs("x_coord_cd") < float("inf")).alias("x_known"),
+        (F.abs("y_coord_cd") < float("inf")).alias("y_known"),
+    )
+    cells = materialize(placed.where("x_known AND y_known").groupBy(*CELL).agg(F.count_if("counted").alias("victims")))
+    # Each cell adds to itself and its neighbours; sums for places without a cell are left out.
+    around = cells.select("victims", *[F.col(c).alias(f"from_{c}") for c in CELL])
+    for c in CELL:
+        around = around.withColumn(c, F.explode(F.sequence(F.col(f"from_{c}") - 1, F.col(f"from_{c}") + 1)))
+    own = (F.col("cell_x") == F.col("from_cell_x")) & (F.col("cell_y") == F.col("from_cell_y"))
+    sums = around.groupBy(*CELL).agg(
+        F.max(F.when(own, F.col("victims"))).alias("victims"),
+        F.sum("victims").alias("nearby_victims"),
+        F.count(F.lit(1)).cast("double").alias("w"),
+    )
+    whole = cells.agg(
+        F.struct(F.count(F.lit(1)).cast("double").alias("n"), F.avg("victims").alias("m"), F.stddev_pop("victims").alias("s"))
+    ).scalar()
+    n, w = whole["n"], F.col("w")
+    spread = whole["s"] * F.sqrt((n * w - w * w) / F.nullif(n - 1, F.lit(0.0)))
+    z = (F.col("nearby_victims") - w * whole["m"]) / F.nullif(spread, F.lit(0.0))
+    scored = sums.where("victims IS NOT NULL").withColumn("z_score", z)
+    return scored.where(F.round("z_score", 6) >= least_z).drop("w")

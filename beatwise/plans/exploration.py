@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from beatwise.functions.labels import rounded
 from beatwise.operators import risk
-from beatwise.operators.nearby import near_repeats
+from beatwise.operators.level_shifts import level_shifts
+from beatwise.operators.nearby import hotspot_cells, near_repeats
 from beatwise.operators.panel import (
     add_calendar_keys,
     complete_mean,
@@ -203,6 +204,16 @@ def near_repeat_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_repeats(clean_victims(spark, data_dir))
 
 
+def victim_hotspot_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squares of 1,000 feet where victims of 2022-2024 concentrate beyond chance, regardless of precinct borders."""
+    return hotspot_cells(clean_victims(spark, data_dir), 2022, 2024)
+
+
+def precinct_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each precinct's monthly victim count moved to a lasting new level."""
+    return level_shifts(change_panel(spark, data_dir), "precinct")
+
+
 def shared_change_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change panel checkpointed, for jobs that read it several times."""
     return materialize(change_panel(spark, data_dir))
@@ -598,3 +609,19 @@ NEAR_REPEATS_SQL = with_clean(
     GROUP BY a.incident_key
     """
 )
+CROWDED_CELLS_SQL = with_clean(
+    """
+    , c AS (
+      SELECT CAST(floor(x_coord_cd / 1000) AS BIGINT) AS x, CAST(floor(y_coord_cd / 1000) AS BIGINT) AS y,
+             count(*) FILTER (WHERE year BETWEEN 2022 AND 2024) AS v
+      FROM clean_incidents WHERE occur_date IS NOT NULL AND isfinite(x_coord_cd) AND isfinite(y_coord_cd) GROUP BY ALL
+    ),
+    t AS (SELECT count(*) AS n, avg(v) AS m, stddev_pop(v) AS s FROM c),
+    a AS (
+      SELECT c.x, c.y, c.v, sum(o.v) AS near, count(*) AS w FROM c JOIN c o ON abs(c.x - o.x) <= 1 AND abs(c.y - o.y) <= 1
+      GROUP BY ALL
+    ),
+    z AS (SELECT x, y, v, near, (near - w * m) / nullif(s * sqrt((n * w - w * w) / nullif(n - 1.0, 0)), 0) AS z FROM a, t)
+    SELECT x AS cell_x, y AS cell_y, v AS victims, near AS nearby_victims, z AS z_score FROM z WHERE round(z, 6) >= 2.576
+    """
+)

@@ -25,11 +25,12 @@ from types import ModuleType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from beatwise.functions.dates import utc_date
 from beatwise.operators.cleaning import CLEAN_COLUMNS, counted_rows
 from beatwise.operators.panel import monthly_counts
 from beatwise.plans.inputs import clean_victims
 from beatwise.sources import archive, feed
-from beatwise.sources.store import latest_version, path_exists, read_snapshot, run_folder, write_snapshot
+from beatwise.sources.store import latest_version, materialize, path_exists, read_snapshot, run_folder, write_snapshot
 from beatwise.sources.tables import ARCHIVE_LINES, FEED_LINES, INGEST_LOG, RAW_VICTIM_COLUMNS, read_table
 
 INGEST_OUTPUT = [
@@ -159,6 +160,35 @@ def feed_file_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def estimate_undelivered_victims(spark: SparkSession, data_dir: str, days: int = 30) -> DataFrame:
+    """Reported and expected victims per date from the first to the last delivery, as the latest ones aren't all in yet.
+
+    How complete a date is follows from the share of rows that earlier dates
+    had received at the same age.  Only counts per date and delay are kept.
+    """
+    accepted = feed.accepted_rows(feed.judge_lines(feed_lines(spark, data_dir)))
+    dated = accepted.select("occur_date", utc_date(F.col("delivered_at")).alias("delivered_on"))
+    delay = F.greatest(F.date_diff("delivered_on", "occur_date"), F.lit(0))
+    counts = materialize(dated.groupBy("occur_date", "delivered_on", delay.alias("delay")).agg(F.count(F.lit(1)).alias("n")))
+    span = counts.agg(F.struct(F.min("delivered_on").alias("first"), F.max("delivered_on").alias("last"))).scalar()
+    seen = counts.where(F.col("occur_date").between(span["first"], span["last"]) & (F.col("delay") <= days))
+
+    ages = seen.withColumn("k", F.explode(F.sequence(F.lit(1), F.lit(days)))).where(F.date_diff(span["last"], "occur_date") >= F.col("k"))
+    earlier, until = (F.sum(F.when(c, F.col("n")).otherwise(0)) for c in (F.col("delay") < F.col("k"), F.col("delay") <= F.col("k")))
+    shares = ages.groupBy("k").agg(F.coalesce(earlier / F.nullif(until, F.lit(0)), F.lit(1.0)).alias("share"))
+    # A date of some age still lacks what arrives at every later age.
+    later = shares.select("share", F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("age"))
+    complete = later.groupBy("age").agg(F.product("share").alias("completeness"))
+
+    dates = counts.limit(1).select(F.explode(F.sequence(span["first"], span["last"])).alias("occur_date"))
+    reported = seen.groupBy("occur_date").agg(F.sum("n").alias("n"))
+    age = F.date_diff(span["last"], "occur_date").alias("age")
+    found = dates.join(reported, "occur_date", "left").select("occur_date", F.coalesce("n", F.lit(0)).alias("reported"), age)
+    found = found.join(complete, "age", "left").withColumn("completeness", F.coalesce("completeness", F.lit(1.0)))
+    expected = F.col("reported") / F.nullif("completeness", F.lit(0.0))
+    return found.select("occur_date", "reported", "completeness", expected.alias("expected"))
+
+
 def feed_ingest_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivered file: its first committed batch, the minutes from delivery to it, and the share of rejected lines.
 
@@ -287,3 +317,22 @@ SELECT f.file_name, delivered_at, c.batch_id, c.logged_at AS committed_at,
        coalesce(batches, 0) AS batches, quarantined_share
 FROM f LEFT JOIN c ON c.file_name = f.file_name AND k = 1 LEFT JOIN b ON b.file_name = f.file_name
 """
+EXPECTED_VICTIMS_SQL = _LINE_CTES + """
+, a AS (
+  SELECT CAST(delivered_at AS DATE) AS delivered, CASE WHEN regexp_full_match(v, '[0-9]{1,2}[/-][0-9]{1,2}[/-][0-9]{4}')
+           THEN CAST(try_strptime(replace(v, '-', '/'), '%m/%d/%Y') AS DATE) END AS d
+  FROM (SELECT *, trim(split_part(text, ',', 2), ' "') AS v FROM r WHERE line_no <> 1 AND reason IS NULL)
+),
+s AS (SELECT min(delivered) AS f, max(delivered) AS l FROM a),
+x AS (SELECT d, greatest(delivered - d, 0) AS delay FROM a, s WHERE d BETWEEN f AND l AND greatest(delivered - d, 0) <= 30),
+g AS (
+  SELECT k, coalesce(count(*) FILTER (WHERE delay < k) / nullif(count(*) FILTER (WHERE delay <= k), 0), 1) AS g
+  FROM range(1, 31) AS t(k), s LEFT JOIN x ON d <= l - CAST(k AS INT) GROUP BY k
+),
+dates AS (SELECT CAST(unnest(generate_series(f, l, INTERVAL 1 DAY)) AS DATE) AS d, l FROM s),
+c AS (
+  SELECT d, (SELECT count(*) FROM x WHERE x.d = dates.d) AS n,
+         coalesce((SELECT product(g) FROM g WHERE k > l - dates.d), 1) AS complete FROM dates
+)
+SELECT d AS occur_date, n AS reported, complete AS completeness, n / nullif(complete, 0) AS expected FROM c
+"""

@@ -75,6 +75,8 @@ CASES = [
     (feed.feed_file_manifest, feed.FILE_MANIFEST_SQL),
     (feed.feed_ingest_latency, feed.COMMIT_DELAYS_SQL),
     (revisions.count_revision_timeline, revisions.COUNT_TIMELINE_SQL),
+    (exploration.victim_hotspot_cells, exploration.CROWDED_CELLS_SQL),
+    (feed.estimate_undelivered_victims, feed.EXPECTED_VICTIMS_SQL),
     (revisions.revision_adjusted_hotspots, revisions.HOTSPOT_RANK_CHANGES_SQL),
     (exploration.precinct_month_anomalies, exploration.MONTH_ANOMALIES_SQL),
     (exploration.per_capita_risk, exploration.RATES_PER_RESIDENT_SQL),
