@@ -13,8 +13,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -72,13 +72,21 @@ def with_nominal_text(df: DataFrame, nominal: Sequence[str] = NOMINAL_PREDICTORS
     )
 
 
+def logistic_classifier(max_iter: int = 2000, tol: float = 1e-10) -> LogisticRegression:
+    return LogisticRegression(family="binomial", regParam=0.0, standardization=True, maxIter=max_iter, tol=tol)
+
+
+def forest_classifier(trees: int = 60, depth: int = 7) -> RandomForestClassifier:
+    """A model that can follow thresholds and interactions of the predictors."""
+    return RandomForestClassifier(numTrees=trees, maxDepth=depth, minInstancesPerNode=5, featureSubsetStrategy="onethird", seed=1)
+
+
 def increase_pipeline(
     nominal: Sequence[str] = NOMINAL_PREDICTORS,
     numeric: Sequence[str] = NUMERIC_PREDICTORS,
-    max_iter: int = 200,
-    tol: float = 1e-10,
+    classifier: Estimator | None = None,
 ) -> Pipeline:
-    """Indexers, one-hot encoders, assembler and an unpenalised logistic regression.
+    """Indexers, one-hot encoders, assembler and ``classifier``, by default an unpenalised logistic regression.
 
     Indexers keep unseen levels in an extra slot that the encoder drops, so
     a level never seen in training contributes nothing, as a constant
@@ -102,47 +110,40 @@ def increase_pipeline(
         )
         encoded.append(f"{c}_vector")
     stages.append(VectorAssembler(inputCols=[*encoded, *numeric], outputCol="features"))
-    stages.append(
-        LogisticRegression(
-            featuresCol="features",
-            labelCol="label",
-            family="binomial",
-            regParam=0.0,
-            elasticNetParam=0.0,
-            fitIntercept=True,
-            standardization=True,
-            maxIter=max_iter,
-            tol=tol,
-        )
-    )
+    stages.append(classifier or logistic_classifier())
     return Pipeline(stages=stages)
 
 
-def model_input(df: DataFrame) -> DataFrame:
+def model_input(df: DataFrame, nominal: Sequence[str] = NOMINAL_PREDICTORS) -> DataFrame:
     """Rows ready for the pipeline: nominal levels as text and a 0/1 ``label``."""
-    return with_nominal_text(df).withColumn(
+    return with_nominal_text(df, nominal).withColumn(
         "label", F.when(F.col(OUTCOME) == "yes", 1.0).otherwise(0.0)
     )
 
 
-def fit_increase_model(train: DataFrame, model_path: str | None = None) -> PipelineModel:
+def fit_increase_model(
+    train: DataFrame,
+    model_path: str | None = None,
+    nominal: Sequence[str] = NOMINAL_PREDICTORS,
+    classifier: Estimator | None = None,
+) -> PipelineModel:
     """Fit the pipeline once on labelled training rows; optionally save it to ``model_path``."""
-    rows = model_input(train).persist()
+    rows = model_input(train, nominal).persist()
     try:
-        model = increase_pipeline().fit(rows)
+        model = increase_pipeline(nominal, classifier=classifier).fit(rows)
     finally:
         rows.unpersist()
     regression = model.stages[-1]
-    if regression.summary.totalIterations >= regression.getMaxIter():
+    if isinstance(regression, LogisticRegressionModel) and regression.summary.totalIterations >= regression.getMaxIter():
         raise RuntimeError(f"the fit has not converged after {regression.getMaxIter()} iterations")
     if model_path:
         model.write().overwrite().save(model_path)
     return model
 
 
-def score(model: PipelineModel, df: DataFrame) -> DataFrame:
+def score(model: PipelineModel, df: DataFrame, nominal: Sequence[str] = NOMINAL_PREDICTORS) -> DataFrame:
     """Add ``pred_yes``, ``pred_no`` and ``pred_class`` (yes when ``pred_yes`` >= 0.5)."""
-    scored = model.transform(with_nominal_text(df))
+    scored = model.transform(with_nominal_text(df, nominal))
     p = vector_to_array(F.col("probability"))[1]
     return scored.withColumns({"pred_yes": p, "pred_no": 1 - p}).withColumn(
         "pred_class", F.when(F.col("pred_yes") >= 0.5, F.lit("yes")).otherwise(F.lit("no"))

@@ -8,6 +8,8 @@ months are held out; the label compares the month-to-month change with the
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,14 +44,13 @@ PANEL_COLUMNS = [
 ]
 
 
-def build_feature_panel(counted: DataFrame) -> DataFrame:
-    """Dense (precinct, borough) x month panel with lag and trailing features, warm-up removed."""
-    counts = monthly_counts(counted, SERIES_KEYS)
-    panel = add_calendar_keys(observed_month_panel(counts, SERIES_KEYS))
-    featured = drop_warmup(lag_features(panel, SERIES_KEYS))
+def build_feature_panel(counted: DataFrame, keys: Sequence[str] = SERIES_KEYS) -> DataFrame:
+    """Dense series x month panel with lag and trailing features, warm-up removed; ``keys`` name a series."""
+    counts = monthly_counts(counted, keys)
+    panel = add_calendar_keys(observed_month_panel(counts, keys))
+    featured = drop_warmup(lag_features(panel, keys))
     return featured.select(
-        "precinct",
-        "boro",
+        *keys,
         "month_date",
         F.col("year").cast("int"),
         F.col("month_number").cast("int"),
@@ -273,6 +274,58 @@ def calibration_table(spark: SparkSession, data_dir: str, model: PipelineModel |
     return evaluation.calibration(held_out_scores(spark, data_dir, model), "meaningful_increase", "pred_yes")
 
 
+def borough_increase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The increase model fitted on boroughs beside that on precincts, to see whether coarser series predict better.
+
+    Each model is measured on its own held-out months; ``yes_share`` tells how
+    many of them are increases.  The borough model is saved.
+    """
+    counted = counted_victims(spark, data_dir, "boro")
+    nominal = [c for c in increase_model.NOMINAL_PREDICTORS if c != "precinct"]
+    sides = {"borough": (["boro"], nominal), "precinct": (SERIES_KEYS, increase_model.NOMINAL_PREDICTORS)}
+    tables = []
+    for side, (keys, predictors) in sides.items():
+        train, test = increase_model.split_and_label(materialize(build_feature_panel(counted, keys)))
+        model = increase_model.fit_increase_model(train, job_folder(spark, f"{side}_increase_model"), predictors)
+        scored = materialize(increase_model.score(model, test, predictors).select(increase_model.OUTCOME, "pred_class", "pred_yes"))
+        metrics = evaluation.metric_table(scored, increase_model.OUTCOME, "pred_class", "pred_yes").select("metric", "estimate")
+        share = scored.agg(F.lit("yes_share").alias("metric"), F.avg((F.col(increase_model.OUTCOME) == "yes").cast("int")).alias("estimate"))
+        tables.append(metrics.unionByName(share).withColumnRenamed("estimate", f"{side}_estimate"))
+    return tables[0].join(tables[1], "metric")
+
+
+def select_increase_model(spark: SparkSession, data_dir: str, periods: int = 4, months: int = increase_model.TEST_MONTHS) -> DataFrame:
+    """Test the logistic model and a random forest on several past periods and keep the better one.
+
+    Each period is scored by models that know only the months before it.  The
+    kind with the higher mean ROC AUC is fitted again on all months and saved.
+    """
+    panel = materialize(feature_panel(spark, data_dir))
+    span = panel.agg(F.min("month_date").alias("first"), F.max("month_date").alias("last")).first()
+    kinds = {"logistic": increase_model.logistic_classifier, "nonlinear": increase_model.forest_classifier}
+    rows = []
+    for period in range(1, periods + 1):
+        known = panel.where(F.col("month_date") <= F.add_months(F.lit(span["last"]), -months * (period - 1)))
+        train, test = increase_model.split_and_label(known, months)
+        if span["first"] is None or train.isEmpty():
+            break
+        sizes = test.agg(F.min("month_date"), F.count(F.lit(1)), F.count_if(F.col(increase_model.OUTCOME) == "yes")).first()
+        found = [period, *sizes]
+        for classifier in kinds.values():
+            scored = increase_model.score(increase_model.fit_increase_model(train, classifier=classifier()), test)
+            scored = materialize(scored.select(increase_model.OUTCOME, "pred_yes"))
+            auc = evaluation.roc_auc_value(scored, increase_model.OUTCOME, "pred_yes")
+            found.append(spark.range(1).select(auc).first()[0])
+        rows.append(found)
+    comparable = [r[4:] for r in rows if None not in r[4:]]
+    chosen = "nonlinear" if sum(b - a for a, b in comparable) > 0 else "logistic"
+    if rows:
+        labelled = increase_model.label_increase(panel, increase_model.training_threshold(panel))
+        increase_model.fit_increase_model(labelled, job_folder(spark, "selected_model"), classifier=kinds[chosen]())
+    schema = "period int, first_month date, rows long, yes_rows long, logistic_auc double, nonlinear_auc double, chosen string"
+    return spark.createDataFrame([(*r, chosen) for r in rows], schema)
+
+
 def fit_increase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fitted coefficients of the logistic increase model: ``term`` and ``estimate``.
 

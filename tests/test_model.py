@@ -145,3 +145,29 @@ def test_drift_compares_plain_means_and_deviations(spark, data_root):
             assert row.drifted == (abs(row.mean_shift) > 0.25)
         else:
             assert row.mean_shift is None and row.drifted is None
+
+
+def test_models_are_compared_on_past_periods(spark, data_root):
+    table_dir = os.path.join(data_root, "sf0.001")
+    rows = modeling.select_increase_model(spark, table_dir).orderBy("period").collect()
+    metrics = {r.metric: r.estimate for r in modeling.evaluate_increase_model(spark, table_dir).collect()}
+    assert [r.period for r in rows] == [1, 2, 3, 4] and rows[0].logistic_auc == pytest.approx(metrics["roc_auc"], abs=1e-3)
+    panel = modeling.feature_panel(spark, table_dir).toPandas()
+    last = panel["month_date"].max()
+    for r in rows:
+        ages = panel["month_date"].map(lambda d: (last.year - d.year) * 12 + last.month - d.month) // 24 + 1
+        own, before = panel[ages == r.period], panel[ages > r.period]
+        cut = round(before["monthly_change"].quantile(0.8), 9)
+        assert (r.first_month, r.rows, r.yes_rows) == (own["month_date"].min(), len(own), (own["monthly_change"] >= cut).sum())
+    better = sum(r.nonlinear_auc for r in rows) > sum(r.logistic_auc for r in rows)
+    assert {r.chosen for r in rows} == {"nonlinear" if better else "logistic"}
+
+
+def test_borough_and_precinct_models_are_measured_alike(spark, data_root):
+    table_dir = os.path.join(data_root, "sf0.001")
+    rows = {r.metric: r for r in modeling.borough_increase_model(spark, table_dir).collect()}
+    metrics = {r.metric: r.estimate for r in modeling.evaluate_increase_model(spark, table_dir).collect()}
+    assert set(rows) == {*metrics, "yes_share"}
+    for metric, value in metrics.items():
+        assert rows[metric].precinct_estimate == (None if value is None else pytest.approx(value, abs=1e-3))
+    assert 0 < rows["yes_share"].borough_estimate < 1
