@@ -20,8 +20,9 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     """Drop documents that fail the quality rules or come from hosts that mostly do; null texts have no words."""
     # Packed into one column, the documents' own columns can't clash with the rules' ones.
     packed = docs.select("source", "text", F.struct(*docs.columns).alias("_document"))
-    rates = host_rules.host_failure_rates(host_rules.with_rule_counts(docs.select("source", "text")))
-    judged = host_rules.with_verdicts(host_rules.with_rule_counts(packed), rates)
+    # The counts take most of the time, so the rows are stored with them and not counted again for the verdicts.
+    counted = materialize(host_rules.with_rule_counts(packed).drop("text"))
+    judged = host_rules.with_verdicts(counted, host_rules.host_failure_rates(counted))
     return judged.where("kept").select("_document.*")
 
 
