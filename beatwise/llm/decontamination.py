@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from beatwise.llm.words import window_fingerprints, word_fingerprints
+from beatwise.llm.words import task_batches, window_fingerprints, word_fingerprints
 from beatwise.sources.store import materialize
 from beatwise.sources.tables import read_table
 
@@ -128,7 +128,7 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame, min_coverage: float = MI
         shared = spark.sparkContext.broadcast(seed_indexes(block))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in task_batches(batches):
                 rows = []
                 for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
                     words = word_fingerprints(text.as_py())

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from beatwise.llm.components import connected_components
 from beatwise.llm.scratch import small_side
-from beatwise.llm.words import mixed, shingles
+from beatwise.llm.words import mixed, shingles, task_batches
 from beatwise.sources.store import materialize
 from beatwise.sources.tables import read_table
 
@@ -67,7 +67,7 @@ def _marked(docs: DataFrame) -> DataFrame:
     """Each row's shingle set as a digest, its size and its signature; null for a text without words."""
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in task_batches(batches):
             digests, sizes, signatures = [], [], []
             for text in batch.column("text"):
                 hashes = shingles(text.as_py(), SHINGLE_WORDS)
@@ -106,7 +106,7 @@ def _split(sets: DataFrame, runs: range) -> DataFrame:
     """The buckets that ``sets`` (``bucket``, ``size``, ``node``, ``signature``) go to, once for each of ``runs``."""
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
+        for whole in task_batches(batches):
             for at in range(0, whole.num_rows, 2000):
                 batch = whole.slice(at, 2000)
                 marks = np.frombuffer(b"".join(batch.column("signature").to_pylist()), "<u4").reshape(-1, TOKENS)
@@ -163,7 +163,7 @@ def _in_blocks(members: DataFrame, group: str, blocks: str, payload: str) -> Dat
 
 def _groups(batches: Iterator[pa.RecordBatch], payload: str) -> Iterator[tuple[np.ndarray, np.ndarray, list[bytes]]]:
     """The distinct nodes of each row of ``members``, their sides and payloads."""
-    for batch in batches:
+    for batch in task_batches(batches):
         for members in batch.column(0):
             values = members.values
             nodes, first = np.unique(values.field("node").to_numpy(), return_index=True)
@@ -230,7 +230,7 @@ def _exact_links(docs: DataFrame, classes: DataFrame, groups: DataFrame) -> Data
     """``node``, ``root`` and ``links`` in each block: how many sets of the block it is similar to, and their first."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in task_batches(batches):
             hashes = [shingles(text.as_py(), SHINGLE_WORDS) for text in batch.column("text")]
             same = pa.array([_digest(h) == d.as_py() for h, d in zip(hashes, batch.column("digest"))], pa.bool_())
             sets = pa.array([h.tobytes() for h in hashes], pa.binary())

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from beatwise.llm.scratch import small_side
 from beatwise.llm.secret_examples import example_texts
 from beatwise.llm.tokens import default_tokenizer
+from beatwise.llm.words import task_batches
 from beatwise.sources.store import materialize
 from beatwise.sources.tables import read_table
 
@@ -52,7 +53,7 @@ HUMP = re.compile(r"(?<=[a-z0-9])(?=[A-Z])")
 HARMLESS_PATH = re.compile(r"test|example|sample|fixture|doc|mock", re.I)
 BEFORE = 40
 TRAINING_FINDINGS = 20_000
-TREES, DEPTH = 40, 12
+TREES, DEPTH = 30, 9
 REPLACEMENT = "[secret]"
 FINDING = "text_key long, doc_id long, start long, length long, features array<double>"
 
@@ -154,7 +155,7 @@ def find_candidates(docs: DataFrame, vocabulary: str, path: str | None = None) -
     """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in task_batches(batches):
             rows = []
             for key, doc_id, text, place in zip(*(batch.column(i).to_pylist() for i in range(4))):
                 text = text or ""
@@ -187,7 +188,7 @@ def train_forest(labelled: DataFrame, max_findings: int = TRAINING_FINDINGS) ->
     draw = F.pmod(F.xxhash64("doc_id", "start", "text_key"), F.lit(1 << 30)) / (1 << 30)
     sample = labelled.where(draw * sizes["n"] < max_findings)
     rows = sample.select(F.col("label").cast("double").alias("label"), array_to_vector("features").alias("features"))
-    return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1).fit(materialize(rows))
+    return RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, maxMemoryInMB=32, seed=1).fit(materialize(rows))
 
 
 def find_secrets(docs: DataFrame, vocabulary: str, path: str | None = None, labelled: DataFrame | None = None) -> DataFrame:

@@ -12,11 +12,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from beatwise.llm.words import text_slices
+from beatwise.llm.words import task_batches, text_slices
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 200_000
 COMMON_WORDS = 50_000
 # A Latin letter before ASCII signs other than the apostrophe: the signs are tokens of their own.
 WORD_AND_SIGNS = r"([a-zß-öø-ÿ])([!-&(-/:-@\[-`{-~]+(?: |$))"
@@ -153,6 +153,6 @@ def default_tokenizer() -> str:
 def encoded_texts(batches: Iterator[pa.RecordBatch], path: str) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """Each batch, which has a column ``text``, in small slices with the ids of their texts."""
     encoder = text_encoder(path)
-    for batch in batches:
+    for batch in task_batches(batches):
         for part in text_slices(batch):
             yield part, encoder.encode(part.column("text").to_pylist())

@@ -20,7 +20,13 @@ WORD = re.compile(r"\w+")
 # Thai to Myanmar, Khmer, kana, and Chinese characters.
 SPACELESS = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\U00020000-\U0003ffff]")
 BASE = np.uint64(0x9E3779B97F4A7C15)
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 150_000
+
+
+def task_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches of a task.  Afterwards Arrow gives its free memory back, as workers wait for further tasks."""
+    yield from batches
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
