@@ -22,11 +22,13 @@ KEY = KEPT_COLUMNS.index("incident_key")
 def _with_fields(lines: DataFrame, width: int) -> DataFrame:
     """Add ``fields``, the first ``width`` CSV fields of ``text``, null where the line is shorter or the field empty.
 
-    The line is parsed in a projection of its own, so that it happens once and not for every field.
+    Each line is parsed once: as the element of an exploded array, the result isn't worked out again
+    by the filters and columns that read it.
     """
     names = [f"f{i}" for i in range(width)]
     parsed = F.from_csv("text", F.lit(", ".join(f"{n} STRING" for n in names)), {"quote": '"', "escape": '"', "mode": "PERMISSIVE"})
-    return lines.withColumn("parsed", parsed).withColumn("fields", F.array(*[F.col("parsed")[n] for n in names])).drop("parsed")
+    fields = F.transform(F.array(parsed), lambda line: F.array(*[line[n] for n in names]))
+    return lines.select("*", F.explode(fields).alias("fields"))
 
 
 def file_columns(lines: DataFrame) -> tuple[DataFrame, int]:

@@ -73,3 +73,11 @@ def test_unusable_files_and_lines_are_reported(spark):
     assert faults == {"none": (False, None, None), "lacks": (False, ["precinct"], []), "twice": (False, [], ["boro"]), "fine": (True, [], [])}
     rejected = {(r.file_name, r.line_no, r.reason) for r in committed_quarantine(spark, store, archive).collect()}
     assert rejected == {("none", 2, "header"), ("lacks", 2, "header"), ("twice", 2, "header"), ("fine", 3, "empty"), ("fine", 4, "field_count"), ("fine", 5, "bad_key")}
+
+
+def test_each_line_is_parsed_once(spark):
+    """One parse for the header and one for the line, however many columns and filters read its fields."""
+    lines = spark.createDataFrame([("file", 1, ",".join(KEPT_COLUMNS)), ("file", 2, "7" + "," * (len(KEPT_COLUMNS) - 1))], LINES)
+    found = archive.accepted_rows(archive.judge_lines(lines))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert found.count() == 1 and plan.count("from_csv") == 2
