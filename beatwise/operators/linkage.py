@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatwise.sources.store import materialize
+from beatwise.sources.store import materialize, stored
 
 ROUNDS = 200
 LEAST, MOST = 1e-4, 1 - 1e-4
@@ -100,7 +100,8 @@ def link_records(
     comparison.  Records that agree on no whole block aren't found.
     """
     columns = [key, *dict.fromkeys([*fields, *(c for block in blocks for c in block)])]
-    left, right = left.select(*columns).distinct(), right.select(*columns).distinct()
+    # Both sides are read by every block and for the chance agreement, so they are worked out once.
+    left, right = (stored(side.select(*columns).distinct(), "linkage") for side in (left, right))
     pairs = materialize(candidate_pairs(left, right, key, fields, blocks))
     seen = pairs.groupBy("block", *fields).count().collect()
     patterns = np.array([[-1 if r[f] is None else r[f] for f in fields] for r in seen]).reshape(len(seen), len(fields))

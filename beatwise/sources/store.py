@@ -66,6 +66,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder of ``job`` and read back.
+
+    Used for large intermediate tables that several later steps read, each only some columns of them.
+    """
+    path = job_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _committed_versions(spark: SparkSession, root: str) -> list[int]:
     jvm = spark.sparkContext._jvm
     hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -161,5 +171,6 @@ __all__ = [
     "read_published",
     "read_snapshot",
     "run_folder",
+    "stored",
     "write_snapshot",
 ]

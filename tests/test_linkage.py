@@ -56,3 +56,15 @@ def test_learnt_weights_recover_how_records_were_made():
     weights = linkage.learn_weights(patterns, counts.astype(float), np.zeros(len(patterns), int), chance, ["a", "b", "c"])
     assert list(weights.agreement.values()) == pytest.approx(np.log(related / chance), abs=0.1)
     assert weights.start[0] == pytest.approx(np.log(0.3 / 0.7), abs=0.15)
+
+
+def test_records_are_worked_out_once(spark):
+    """Both sides are read by several steps, which don't compute them again."""
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(row: tuple) -> tuple:
+        made.add(1)
+        return row
+
+    sides = [spark.createDataFrame(spark.sparkContext.parallelize(people(200, seed), 2).map(counted), SCHEMA) for seed in (1, 1)]
+    assert linkage.link_records(*sides, "id", FIELDS, BLOCKS).count() and made.value == 400
