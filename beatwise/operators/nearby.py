@@ -1,22 +1,37 @@
 """Incidents close to each other: those that follow another one, and small areas with unusually many.
 
-For incidents that follow another one within a few days, both sides of the comparison are cut into cells as wide as the distance and
-periods as long as the delay, so each point meets only points of its own and
-neighbouring cells.  Rows at one place and day are merged first: their lowest
+For incidents that follow another one within a few days, the city is cut into cells twice as wide as the
+distance and time into periods as long as the delay.  An earlier point is copied only to the cells and
+periods that it can reach, mostly eight, and each later point looks into its own.  Rows at one place and day are merged first: their lowest
 and highest incident number tell whether another incident happened there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from beatwise.sources.store import materialize
+from beatwise.sources.store import materialize, stored
 
 CELL = ["cell_x", "cell_y"]
 POINT = ["occur_date", "x_coord_cd", "y_coord_cd"]
 
 
+def in_reach(points: DataFrame, max_feet: float, max_days: int) -> DataFrame:
+    """``points`` copied to each ``cell_x``, ``cell_y`` and ``period`` in which a point may follow them."""
+    # A little more than the distance, so that rounding loses no point at a border.
+    width, reach = 2 * max_feet, 1.001 * max_feet
+
+    def touched(value: Column, first: float, last: float, size: float) -> Column:
+        return F.explode(F.sequence(F.floor((value + first) / size), F.floor((value + last) / size)))
+
+    return (
+        points.withColumn("cell_x", touched(F.col("x_coord_cd"), -reach, reach, width))
+        .withColumn("cell_y", touched(F.col("y_coord_cd"), -reach, reach, width))
+        .withColumn("period", touched(F.unix_date("occur_date"), 1, max_days, max_days))
+    )
+
+
 def near_repeats(clean: DataFrame, max_feet: float = 1000.0, max_days: int = 14) -> DataFrame:
     """``incident_key`` and ``days_since_previous`` of incidents that follow another one.
 
@@ -24,24 +39,17 @@ def near_repeats(clean: DataFrame, max_feet: float = 1000.0, max_days: int = 14)
     if any two of their points are at most ``max_feet`` apart.  Rows without a
     date or coordinates are left out; copies change nothing.
     """
-    placed = clean.select("incident_key", *POINT).dropna().withColumns(
+    rows = stored(clean.select("incident_key", *POINT).dropna().distinct(), "near_repeats")
+    points = rows.groupBy(*POINT).agg(F.min("incident_key").alias("lowest"), F.max("incident_key").alias("highest"))
+    later = rows.withColumns(
         {
-            "cell_x": F.floor(F.col("x_coord_cd") / max_feet),
-            "cell_y": F.floor(F.col("y_coord_cd") / max_feet),
+            "cell_x": F.floor(F.col("x_coord_cd") / (2 * max_feet)),
+            "cell_y": F.floor(F.col("y_coord_cd") / (2 * max_feet)),
             "period": F.floor(F.unix_date("occur_date") / max_days),
         }
     )
-    cells = ["cell_x", "cell_y", "period"]
-    later = placed.distinct()
-    earlier = placed.groupBy(*POINT, *cells).agg(
-        F.min("incident_key").alias("lowest"), F.max("incident_key").alias("highest")
-    )
-    step = "explode(sequence({0} - 1, {0} + 1))"
-    earlier = (
-        earlier.withColumn("cell_x", F.expr(step.format("cell_x")))
-        .withColumn("cell_y", F.expr(step.format("cell_y")))
-        .withColumn("period", F.expr("explode(sequence(period, period + 1))"))
-    )
+    # The copies are many more than Spark expects, too many to broadcast.
+    earlier = in_reach(points, max_feet, max_days).hint("merge")
     a, b = later.alias("a"), earlier.alias("b")
     days = F.date_diff("a.occur_date", "b.occur_date")
     pairs = a.join(

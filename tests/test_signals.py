@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import datetime
 import math
 import os
 import random
@@ -11,6 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from beatwise.operators import nearby
 from beatwise.operators import revisions as rev
 from beatwise.operators.level_shifts import segment_starts
 from beatwise.plans import exploration, summaries
@@ -110,3 +112,19 @@ def test_overlap_of_large_and_empty_sources(spark):
     found = {(r.source_a, r.source_b): (r.incidents_a, r.incidents_b, r.shared) for r in summaries.overlaps(made).collect()}
     assert found["a", "b"] == pytest.approx((600_000, 400_000, 100_000), abs=18_000)
     assert found["a", "none"][1:] == (0, 0) and found["b", "none"][1:] == (0, 0)
+
+
+def test_earlier_points_are_copied_only_where_they_reach(spark):
+    """Each point has about eight copies at most, and the points that may follow it lie in one of them."""
+    draw = random.Random(3)
+    points = [(datetime.date(2020, 1, 1) + datetime.timedelta(draw.randrange(60)), draw.uniform(-5000, 5000), draw.uniform(-5000, 5000)) for _ in range(300)]
+    frame = spark.createDataFrame(points, "occur_date date, x_coord_cd double, y_coord_cd double")
+    cells: dict[tuple, set] = {}
+    for r in nearby.in_reach(frame, 1000.0, 14).collect():
+        cells.setdefault((r.occur_date, r.x_coord_cd, r.y_coord_cd), set()).add((r.cell_x, r.cell_y, r.period))
+    assert sum(map(len, cells.values())) < 8.1 * len(cells)
+    for day, x, y in points:
+        own = x // 2000, y // 2000, (day - datetime.date(1970, 1, 1)).days // 14
+        for (before, *place), copies in cells.items():
+            if 1 <= (day - before).days <= 14 and math.dist(place, (x, y)) <= 1000:
+                assert own in copies
