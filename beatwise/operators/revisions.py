@@ -101,8 +101,11 @@ def revised_rows(clean: DataFrame, revisions: DataFrame) -> DataFrame:
     (possibly new) date and time.  Rows of deleted incidents stay, flagged,
     so a caller can compare each row before and after in one pass.
     """
-    effects = incident_effects(revisions)
-    joined = clean.join(effects, "incident_key", "left")
+    return with_effects(clean.join(incident_effects(revisions), "incident_key", "left"))
+
+
+def with_effects(joined: DataFrame) -> DataFrame:
+    """Clean rows that have the columns of :func:`incident_effects` beside their own, with these effects merged."""
     replaced = {}
     for field, target in REVISED_FIELDS.items():
         replaced[target] = F.when(F.col(f"{field}.set"), F.col(f"{field}.value")).otherwise(F.col(target))

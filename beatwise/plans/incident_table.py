@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,7 +19,7 @@ from beatwise.operators.cleaning import CLEAN_COLUMNS, CLEAN_SCHEMA, clean_incid
 from beatwise.plans.feed import feed_lines
 from beatwise.plans.inputs import raw_victims, revisions
 from beatwise.sources import feed
-from beatwise.sources.parts import PART, PartedTables, part_of
+from beatwise.sources.parts import PART, PartedTables, bucket_of, part_of
 from beatwise.sources.store import run_folder
 
 ROWS_PER_PART = 2_000_000
@@ -45,10 +45,21 @@ def _as_delivered(rows: DataFrame) -> DataFrame:
     return rows.withColumns(original).select(*CLEAN_COLUMNS, "source", PART)
 
 
-def _revised(rows: DataFrame, revision_rows: DataFrame) -> DataFrame:
-    """Delivered rows with all revisions applied, in the stored layout."""
-    kept = rows.withColumn("delivered", F.struct(*REVISED_COLUMNS))
-    merged = rev.revised_rows(kept, revision_rows)
+def _revised(rows: DataFrame, revision_rows: DataFrame, parts: int) -> DataFrame:
+    """Delivered rows with all revisions applied, in the stored layout.
+
+    Rows are moved once, to where their part is written, and each incident's
+    revisions go there with them.  What follows from other columns is added afterwards.
+    """
+    effects = rev.incident_effects(revision_rows)
+    told = F.struct(*[c for c in effects.columns if c != "incident_key"]).alias("effects")
+    both = rows.unionByName(effects.select("incident_key", part_of("incident_key", parts), told), allowMissingColumns=True)
+    both = both.withColumn("bucket", bucket_of("incident_key", parts)).repartition("bucket")
+    # Rows are written by part, so they are sorted by it first.
+    incident = Window.partitionBy(PART, "bucket", "incident_key")
+    found = both.withColumn("effects", F.first("effects", ignorenulls=True).over(incident)).where("source IS NOT NULL")
+    kept = found.withColumn("delivered", F.struct(*REVISED_COLUMNS)).select("*", "effects.*")
+    merged = rev.with_effects(kept)
     same = F.struct(*REVISED_COLUMNS).eqNullSafe(F.col("delivered"))
     return merged.withColumn("delivered", F.when(~same, F.col("delivered"))).select(*ROWS.names, PART)
 
@@ -108,8 +119,8 @@ def update_incident_table(
             rows = rows.unionByName(new.withColumn(PART, part))
         if log.names:
             told = tables.read("revisions", log, changed).drop(PART)
-            current = _revised(rows, told)
-            tables.write(current, "incidents", changed)
+            current = _revised(rows, told, tables.parts)
+            tables.write(current, "incidents", changed, gathered=True)
             keys = tables.read("incidents", ROWS, changed).select("incident_key")
             tables.write(rev.orphan_revisions(told, keys).withColumn(PART, part), "orphans", changed)
         else:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from beatwise.sources.store import latest_version, read_snapshot, write_snapshot
 
 PART = "part"
+BUCKETS_PER_PART = 16
 
 
 def part_of(key: str, parts: int) -> Column:
@@ -26,6 +27,11 @@ def part_of(key: str, parts: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(parts)).cast("int").alias(PART)
 
 
+def bucket_of(key: str, parts: int) -> Column:
+    """A finer division of the parts: each bucket belongs to one part."""
+    return F.pmod(F.xxhash64(key), F.lit(parts * BUCKETS_PER_PART)).cast("int")
+
+
 class PartedTables:
     """The tables below ``root`` as of the last finished run, and the changes of a new one.
 
@@ -55,14 +61,15 @@ class PartedTables:
             return self.spark.createDataFrame([], stored)
         return self.spark.read.schema(stored).option("basePath", f"{self.root}/{table}").parquet(*folders).select(*stored.names)
 
-    def write(self, df: DataFrame, table: str, replaced: Iterable[int] = ()) -> set[int]:
+    def write(self, df: DataFrame, table: str, replaced: Iterable[int] = (), gathered: bool = False) -> set[int]:
         """Write ``df``, which has the column ``part``, as this run's rows of ``table``; returns the parts written.
 
         Rows of earlier runs stay valid but for the ``replaced`` parts.  Spark
-        splits a part that is much larger than others over several tasks.
+        splits a part that is much larger than others over several tasks.  With
+        ``gathered``, rows were repartitioned by :func:`bucket_of` and stay where they are.
         """
         path = f"{self.root}/{table}/run={self.run}"
-        df.hint("rebalance", F.col(PART)).write.partitionBy(PART).parquet(path)
+        (df if gathered else df.hint("rebalance", F.col(PART))).write.partitionBy(PART).parquet(path)
         gone = set(replaced)
         self.valid = {x for x in self.valid if x[0] != table or x[1] not in gone}
         written = self._written(path)

@@ -101,3 +101,11 @@ def test_a_run_that_stops_early_leaves_the_table_as_it_was(spark, data_root, mon
     tables = incident_table.update_incident_table(spark, root, lines=feed_lines(spark, folder))
     added = feed.accepted_rows(feed.judge_lines(feed_lines(spark, folder))).count()
     assert incident_table.current_incidents(tables).count() == sum(before.values()) + added
+
+
+def test_rows_move_once_to_take_their_revisions(spark, data_root):
+    """The plan deals rows together with the revisions and joins nothing; revisions alone are grouped before."""
+    folder = os.path.join(data_root, "sf0.001")
+    rows = clean_incidents(raw_victims(spark, folder)).withColumns({"source": F.lit("history"), "part": incident_table.part_of("incident_key", 16)})
+    plan = incident_table._revised(rows, revisions(spark, folder), 16)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(bucket") == 1 and plan.count("Exchange") == 3 and "Join" not in plan
