@@ -16,7 +16,7 @@ from beatwise.llm.words import task_batches, text_slices
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 100_000
 COMMON_WORDS = 50_000
 # A Latin letter before ASCII signs other than the apostrophe: the signs are tokens of their own.
 WORD_AND_SIGNS = r"([a-zß-öø-ÿ])([!-&(-/:-@\[-`{-~]+(?: |$))"

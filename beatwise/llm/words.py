@@ -7,6 +7,7 @@ that put no spaces between words, each character is one.
 
 from __future__ import annotations
 
+import ctypes
 import re
 
 from collections.abc import Iterator
@@ -24,9 +25,14 @@ REMEMBERED_WORDS = 150_000
 
 
 def task_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches of a task.  Afterwards Arrow gives its free memory back, as workers wait for further tasks."""
+    """The batches of a task.  Afterwards its free memory goes back to the system, as workers wait for further tasks."""
     yield from batches
+    _fingerprints.clear()
     pa.default_memory_pool().release_unused()
+    # Python and NumPy take memory from the C library, which keeps it unless told otherwise; not every system can be.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text", most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:

@@ -7,10 +7,11 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from beatwise.llm import decontamination, host_rules, jaccard_join, language, secret_examples, secret_scan, sharding
+from beatwise.llm import decontamination, host_rules, jaccard_join, language, secret_examples, secret_scan, sharding, words
 from beatwise.llm.components import connected_components
 from beatwise.llm.words import shingles
 
@@ -278,3 +279,11 @@ def test_shards_are_even_and_stay_when_one_is_removed(spark, odd_docs, no_docs):
     assert sharding.place_documents(no_docs, ["a"]).count() == 0
     with pytest.raises(ValueError):
         sharding.fill_slots(["a"], 100)
+
+
+def test_words_are_forgotten_after_a_task():
+    """A worker that waits for its next task keeps no words of the last one."""
+    for batch in words.task_batches(iter([pa.RecordBatch.from_pydict({"text": ["one two", "three"]})])):
+        assert [len(words.word_fingerprints(text)) for text in batch.column("text").to_pylist()] == [2, 1]
+        assert len(words._fingerprints) >= 3
+    assert not words._fingerprints
