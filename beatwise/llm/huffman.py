@@ -47,30 +47,29 @@ class Codebook:
         spans = 1 << (self.bits - lengths)
         starts = np.cumsum(spans) - spans
         size = int(symbols.max()) + 1
-        self.code, self.length = np.zeros(size, np.uint64), np.zeros(size, np.int64)
-        self.code[symbols] = starts >> (self.bits - lengths)
+        # Codes stand at the top of 64 bits, so one shift brings them to their place.
+        self.code, self.length = np.zeros(size, np.uint64), np.zeros(size, np.uint64)
+        self.code[symbols] = starts.astype(np.uint64) << np.uint64(64 - self.bits)
         self.length[symbols] = lengths
         # Every value of the next `bits` bits leads to the symbol that it begins with.
         room = (1 << self.bits) - int(spans.sum())
-        self.symbol_at = np.concatenate([np.repeat(symbols, spans), np.zeros(room, np.uint32)])
-        self.length_at = np.concatenate([np.repeat(lengths, spans), np.ones(room, np.int64)])
+        # The entry has the symbol above its code's length, in the lowest 8 bits.
+        self.entry_at = np.concatenate([np.repeat(symbols.astype(np.int64) << 8 | lengths, spans), np.ones(room, np.int64)])
 
     def encode(self, ids: np.ndarray, every: int) -> tuple[bytes, np.ndarray]:
         """The coded ``ids``, first bit highest, and the bit offset of each ``every``-th id."""
-        lengths = self.length[ids]
+        if not len(ids):
+            return b"", np.empty(0, np.uint64)
+        lengths, codes = self.length[ids], self.code[ids]
         ends = np.cumsum(lengths)
         starts = ends - lengths
-        words = np.zeros(int(ends[-1]) // 64 + 2 if len(ids) else 0, np.uint64)
-        if len(ids):
-            at, shift = starts >> 6, 64 - (starts & 63) - lengths
-            codes = self.code[ids]
-            fits = shift >= 0
-            high = np.where(fits, codes << np.maximum(shift, 0).astype(np.uint64), codes >> np.maximum(-shift, 0).astype(np.uint64))
-            first = np.flatnonzero(np.diff(at, prepend=-1))
-            words[at[first]] = np.bitwise_or.reduceat(high, first)
-            over = ~fits
-            words[at[over] + 1] |= codes[over] << (64 + shift[over]).astype(np.uint64)
-        return words.astype(">u8").tobytes()[: (int(ends[-1]) + 7) // 8 if len(ids) else 0], starts[::every]
+        word, bit = (starts >> np.uint64(6)).view(np.int64), starts & np.uint64(63)
+        words = np.zeros(int(ends[-1]) // 64 + 2, np.uint64)
+        first = np.flatnonzero(np.diff(word, prepend=-1))
+        words[word[first]] = np.bitwise_or.reduceat(codes >> bit, first)
+        over = np.flatnonzero(bit + lengths > 64)
+        words[word[over] + 1] |= codes[over] << (np.uint64(64) - bit[over])
+        return words.astype(">u8").tobytes()[: (int(ends[-1]) + 7) // 8], starts[::every]
 
     def decode(self, payload: bytes, offsets: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The ids of runs that begin at bit ``offsets`` of ``payload`` and have ``counts`` ids each, in order.
@@ -82,11 +81,12 @@ class Codebook:
         out = np.empty(int(counts.sum()), np.uint32)
         place = np.cumsum(counts) - counts
         order = np.argsort(-counts, kind="stable")
-        at, place, left = offsets[order].astype(np.int64), place[order], counts[order]
-        for step in range(int(left[0]) if len(left) else 0):
-            live = int(np.searchsorted(-left, -step, side="left"))
+        at, place, left = offsets[order].astype(np.int64), place[order], -counts[order]
+        for step in range(-int(left[0]) if len(left) else 0):
+            live = int(np.searchsorted(left, -step, side="left"))
             now = at[:live]
             seen = (ahead[now >> 3] << (now & 7).astype(np.uint32)) >> np.uint32(32 - self.bits)
-            out[place[:live] + step] = self.symbol_at[seen]
-            now += self.length_at[seen]
+            entry = self.entry_at[seen]
+            out[place[:live] + step] = entry >> 8
+            now += entry & 255
         return out

@@ -7,6 +7,7 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
+from itertools import compress, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,59 +17,85 @@ from beatwise.llm.words import task_batches, text_slices
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
-REMEMBERED_WORDS = 100_000
-COMMON_WORDS = 50_000
+REMEMBERED_WORDS = 400_000
+WORDS_AT_ONCE = 1000
 # A Latin letter before ASCII signs other than the apostrophe: the signs are tokens of their own.
 WORD_AND_SIGNS = r"([a-zß-öø-ÿ])([!-&(-/:-@\[-`{-~]+(?: |$))"
+SHORT_LATIN_WORD = "^[a-zß-öø-ÿ]{1,100}$"
 
 
-def _byte_letters() -> dict[int, int]:
-    """Byte-level vocabularies write a byte without a visible character as the next one from 256 on."""
-    visible = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    hidden = [b for b in range(256) if b not in visible]
-    return {b: 256 + i for i, b in enumerate(hidden)}
+class _KnownWords:
+    """Words met before and their ids.
 
-
-class _WordIds(dict):
-    """Each word's ids as bytes, worked out when first asked for.
-
-    When there are too many, they become the older half: words still in use
-    move back, and the rest is forgotten the next time.
+    When there are too many, the half that texts have done without for longest is forgotten.
     """
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer, suffix: str):
+        from tokenizers import Tokenizer, pre_tokenizers
+
         self.tokenizer = tokenizer
-        self.letters = _byte_letters()
-        self.older: dict[str, bytes] = {}
-
-    def age(self) -> None:
-        """Make room if there are too many words."""
-        if len(self) > REMEMBERED_WORDS:
-            self.older = dict(self)
-            self.clear()
-
-    def __missing__(self, word: str) -> bytes:
-        ids = self.older.get(word)
-        if ids is not None:
-            pass
-        elif word.isalpha() and word.islower() and max(word) < "\u0100":
-            spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
-            ids = array("I", [t.id for t in self.tokenizer.model.tokenize(spelled)]).tobytes()
-        else:
-            ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
-        self[word] = ids
-        return ids
+        # For Latin words, nothing is left to normalise or split, only to spell in the vocabulary's letters for bytes.
+        self.latin = Tokenizer(tokenizer.model)
+        self.latin.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        vocabulary = tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
+        self.place: dict[str, int] = {}
+        self.ids, self.sizes, self.last_use = np.zeros(0, "<u4"), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.uses = 0
+
+    def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of ``words`` one after another, and how many each has."""
+        found = [array("I", self.tokenizer.encode(w, add_special_tokens=False).ids) for w in words]
+        return np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found))
+
+    def _encode_latin(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for short Latin words in lower case: they go to the library together, and their last ids tell them apart."""
+        ids = np.array(self.latin.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids])
+        return (ids, np.diff(ends, prepend=-1)) if len(ends) == len(words) else self._encode(words)
+
+    def _forget(self) -> None:
+        kept = np.zeros(len(self.sizes), bool)
+        kept[np.argsort(-self.last_use, kind="stable")[: REMEMBERED_WORDS // 2]] = True
+        self.place = {word: i for i, word in enumerate(compress(self.place, kept.tolist()))}
+        self.ids = self.ids[np.repeat(kept, self.sizes)]
+        self.sizes, self.last_use = self.sizes[kept], self.last_use[kept]
+
+    def places(self, words: pa.Array) -> np.ndarray:
+        """Where each of the distinct ``words`` stands in ``sizes``; new ones are encoded and added."""
+        if len(self.place) > REMEMBERED_WORDS:
+            self._forget()
+        texts = words.to_numpy(zero_copy_only=False).tolist()  # ten times as fast as to_pylist for short texts
+        place = np.fromiter(map(self.place.get, texts, repeat(-1)), np.int64, len(texts))
+        is_new = place < 0
+        latin = pc.match_substring_regex(words, SHORT_LATIN_WORD).to_numpy(zero_copy_only=False)
+        new: dict[str, int] = {}
+        ids, sizes = [self.ids], [self.sizes]
+        for chosen, encode in ((is_new & latin, self._encode_latin), (is_new & ~latin, self._encode)):
+            added = list(compress(texts, chosen.tolist()))
+            place[chosen] = len(self.place) + len(new) + np.arange(len(added))
+            new.update(zip(added, place[chosen].tolist()))
+            for first in range(0, len(added), WORDS_AT_ONCE):
+                more, counts = encode(added[first : first + WORDS_AT_ONCE])
+                ids.append(more)
+                sizes.append(counts)
+        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
+        self.place.update(new)
+        self.uses += 1
+        self.last_use = np.append(self.last_use, np.zeros(len(self.sizes) - len(self.last_use), np.int64))
+        self.last_use[place] = self.uses
+        return place
 
 
 class TextEncoder:
     """Ids of texts, equal to those of the library's ``encode`` without added special tokens.
 
     A vocabulary with an end-of-word suffix drops white space and treats the
-    words between it, and signs after a word, on their own.  Texts are then split at white space and
-    each distinct word is encoded once and remembered.  The words that were most
-    frequent when last counted are looked up all at once, which is faster.
-    Texts with special tokens, and all texts for any other vocabulary, go to the
-    library whole.
+    words between it, and signs after a word, on their own.  Texts are then split
+    at white space and each distinct word is encoded once and remembered.  Texts
+    with special tokens, and all texts for any other vocabulary, go to the library
+    whole.
     """
 
     def __init__(self, path: str):
@@ -77,12 +104,11 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         config = json.loads(self.tokenizer.to_str())
         apart, together = (self.tokenizer.encode(x, add_special_tokens=False).ids for x in ("a +", "a+"))
-        self.by_word = bool(config["model"].get("end_of_word_suffix")) and apart == together
+        suffix = config["model"].get("end_of_word_suffix")
+        self.by_word = bool(suffix) and apart == together
         self.lowers = "Lowercase" in json.dumps(config["normalizer"])
         self.special = [t["content"] for t in config["added_tokens"]]
-        self.known = _WordIds(self.tokenizer)
-        self.common = pa.array([], pa.large_string())
-        self.common_ids: list[bytes] = []
+        self.known = _KnownWords(self.tokenizer, suffix) if self.by_word else None
 
     def _plain(self, text: str) -> str:
         """``text`` with spaces for line ends, in lower case where that leaves the ids as they are: Latin text."""
@@ -94,13 +120,6 @@ class TextEncoder:
                 pass
         return text.replace("\n", " ")
 
-    def _count_again(self, words: pa.Array) -> None:
-        """Take the most frequent of ``words`` as the common ones."""
-        counts = words.value_counts()
-        most = pc.select_k_unstable(counts.field("counts"), min(COMMON_WORDS, len(counts)), [("", "descending")])
-        self.common = counts.field("values").take(most)
-        self.common_ids = [self.known[w] for w in self.common.to_pylist()]
-
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers; null counts as empty."""
         texts = [t or "" for t in texts]
@@ -112,24 +131,16 @@ class TextEncoder:
             rest = self.encode(["" if i in special else t for i, t in enumerate(texts)])
             whole = {i: self.tokenizer.encode(t, add_special_tokens=False).ids for i, t in special.items()}
             return [array("I", whole[i]).tobytes() if i in whole else ids for i, ids in enumerate(rest)]
-        self.known.age()
         plain = pa.array([self._plain(t) for t in texts], pa.large_string())
         split = pc.split_pattern(pc.replace_substring_regex(plain, WORD_AND_SIGNS, r"\1 \2"), " ")
-        words = split.flatten()
-        place = pc.fill_null(pc.index_in(words, value_set=self.common), -1).to_numpy().astype(np.int64)
-        if (place < 0).sum() > 0.4 * len(words):
-            self._count_again(words)
-            place = pc.fill_null(pc.index_in(words, value_set=self.common), -1).to_numpy().astype(np.int64)
-        rare = place < 0
-        others = words.filter(pa.array(rare)).dictionary_encode()
-        place[rare] = others.indices.to_numpy() + len(self.common_ids)
-        ids = [*self.common_ids, *map(self.known.__getitem__, others.dictionary.to_pylist())]
-
-        # Each word's ids lie together in `flat`; the texts' ids are gathered from there at once.
-        flat, sizes = np.frombuffer(b"".join(ids), "<u4"), np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        words = split.flatten().dictionary_encode()
+        place = self.known.places(words.dictionary)[words.indices.to_numpy()]
+
+        # All known words' ids lie one after another; the texts' ids are gathered from there at once.
+        sizes = self.known.sizes
         begins, counts = np.cumsum(sizes) - sizes, sizes[place]
         ends = np.cumsum(counts)
-        found = flat[np.repeat(begins[place] - ends + counts, counts) + np.arange(counts.sum())]
+        found = self.known.ids[np.repeat(begins[place] - ends + counts, counts) + np.arange(counts.sum())]
         cuts = np.concatenate([[0], ends])[split.offsets.to_numpy()]
         return [found[first:stop].tobytes() for first, stop in zip(cuts, cuts[1:])]
 

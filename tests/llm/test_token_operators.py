@@ -7,11 +7,12 @@ import random
 import sys
 import tempfile
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
 
-from beatwise.llm import lm_scores, packing, token_counts, token_files
+from beatwise.llm import lm_scores, packing, token_counts, token_files, tokens
 from beatwise.llm.huffman import Codebook, code_lengths
 from beatwise.llm.tokens import TextEncoder
 
@@ -49,6 +50,22 @@ def test_signs_after_any_letter_and_mixed_scripts(vocabulary):
     assert [t for t, a, b in zip(texts, whole, found) if np.array(a.ids, "<u4").tobytes() != b] == []
 
 
+def test_new_words_are_encoded_together_and_words_in_use_only_once(vocabulary, library, monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 60)
+    encoder, asked = TextEncoder(vocabulary), []
+    latin = encoder.known.latin
+
+    def counted(texts, **how):
+        asked.append(len(texts[0]))
+        return latin.encode_batch_fast(texts, **how)
+
+    encoder.known.latin = SimpleNamespace(encode_batch_fast=counted)
+    for turn in "abcdefghij":
+        text = " ".join([*(f"usual{c}" for c in "abcdefghij"), *(f"rare{turn}é{c}" for c in "abcdefghijklmnopqrst")])
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == library(text)
+    assert asked == [30, *[20] * 9] and len(encoder.known.place) <= 60 + 20
+
+
 @pytest.mark.parametrize(("symbols", "bits"), [(1, 4), (2, 4), (8, 3), (300, 9), (300, 16)])
 def test_codes_round_trip_and_keep_their_limit(symbols, bits):
     draw = np.random.default_rng(symbols)
